@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstat.plans import catalogue as catalogue_plans
+from reelstat.plans import genres as genre_plans
 from reelstat.plans import headline
+from reelstat.plans import ratings as rating_plans
 from reelstat.sources import read_table
 
 
@@ -70,3 +73,182 @@ def top_reviewer_favourite(spark: SparkSession, data_dir: str, fmt: str = "parqu
 def top_reviewer_ratings(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     ratings, genres, movies = _t(spark, data_dir, fmt, "ratings", "movie_genres", "movies")
     return headline.top_reviewer_ratings(ratings, genres, movies)
+
+
+# Catalogue and genre bridge --------------------------------------------------
+
+
+def movie_financials(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (movies,) = _t(spark, data_dir, fmt, "movies")
+    return catalogue_plans.movie_financials(movies)
+
+
+def valid_financial_movies(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (movies,) = _t(spark, data_dir, fmt, "movies")
+    return catalogue_plans.valid_financial_movies(movies)
+
+
+def movies_released_between(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (movies,) = _t(spark, data_dir, fmt, "movies")
+    return catalogue_plans.movies_released_between(movies)
+
+
+def genre_exact_filter(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (genres,) = _t(spark, data_dir, fmt, "movie_genres")
+    return catalogue_plans.genre_exact_filter(genres)
+
+
+def genre_contains_filter(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (genres,) = _t(spark, data_dir, fmt, "movie_genres")
+    return catalogue_plans.genre_contains_filter(genres)
+
+
+def summary_word_counts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (movies,) = _t(spark, data_dir, fmt, "movies")
+    return catalogue_plans.summary_word_counts(movies)
+
+
+def release_periods(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (movies,) = _t(spark, data_dir, fmt, "movies")
+    return catalogue_plans.release_periods(movies)
+
+
+def catalogue_one_row_per_movie(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (movies,) = _t(spark, data_dir, fmt, "movies")
+    return catalogue_plans.catalogue_one_row_per_movie(movies)
+
+
+def movies_sorted_by_release(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (movies,) = _t(spark, data_dir, fmt, "movies")
+    return catalogue_plans.movies_sorted_by_release(movies)
+
+
+def most_popular_movies(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (movies,) = _t(spark, data_dir, fmt, "movies")
+    return catalogue_plans.most_popular_movies(movies)
+
+
+def genres_by_movie(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (genres,) = _t(spark, data_dir, fmt, "movie_genres")
+    return catalogue_plans.genres_by_movie(genres)
+
+
+# Rating statistics -----------------------------------------------------------
+
+
+def generous_raters(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.generous_raters(ratings)
+
+
+def movie_rating_stats(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.movie_rating_stats(ratings)
+
+
+def user_rating_stats(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.user_rating_stats(ratings)
+
+
+def global_rating_mean(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.global_rating_mean(ratings)
+
+
+def ratings_distinct_rows(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.ratings_distinct_rows(ratings)
+
+
+def ratings_counts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.ratings_counts(ratings)
+
+
+def daily_rating_counts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.daily_rating_counts(ratings)
+
+
+def current_rating_per_user_movie(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.current_rating_per_user_movie(ratings)
+
+
+def most_rated_movies(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, movies = _t(spark, data_dir, fmt, "ratings", "movies")
+    return rating_plans.most_rated_movies(ratings, movies)
+
+
+def uncatalogued_ratings(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, movies = _t(spark, data_dir, fmt, "ratings", "movies")
+    return rating_plans.uncatalogued_ratings(ratings, movies)
+
+
+def heavy_hitter_movies(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.heavy_hitter_movies(ratings)
+
+
+# Genre-level analyses and joins ----------------------------------------------
+
+
+def user_genre_rating_counts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.user_genre_rating_counts(ratings, genres)
+
+
+def ratings_enriched(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres, movies = _t(spark, data_dir, fmt, "ratings", "movie_genres", "movies")
+    return genre_plans.ratings_enriched(ratings, genres, movies)
+
+
+def genre_rating_by_period(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres, movies = _t(spark, data_dir, fmt, "ratings", "movie_genres", "movies")
+    return genre_plans.genre_rating_by_period(ratings, genres, movies)
+
+
+def rating_distribution_by_genre(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.rating_distribution_by_genre(ratings, genres)
+
+
+def genre_rating_by_rating_year(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.genre_rating_by_rating_year(ratings, genres)
+
+
+def user_favourite_genre(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.user_favourite_genre(ratings, genres)
+
+
+def approx_distinct_raters_per_genre(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.approx_distinct_raters_per_genre(ratings, genres)
+
+
+def approx_rating_quantiles_per_genre(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.approx_rating_quantiles_per_genre(ratings, genres)
+
+
+def orphan_reference_counts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres, movies = _t(spark, data_dir, fmt, "ratings", "movie_genres", "movies")
+    return genre_plans.orphan_reference_counts(ratings, genres, movies)
+
+
+def broadcast_join_ratings_genres(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.broadcast_join_ratings_genres(ratings, genres)
+
+
+def repartition_join_ratings_genres(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.repartition_join_ratings_genres(ratings, genres)
+
+
+def ratings_genres_tagged_union(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.ratings_genres_tagged_union(ratings, genres)
