@@ -48,6 +48,14 @@ def first_per_group(
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"best.p.{p}").alias(p) for p in payload])
 
 
+def last_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """One row per distinct ``keys``: the row whose non-null ``order`` columns
+    are greatest, compared left to right (text by code point).  A partial
+    ``max`` over a struct, like ``first_per_group``."""
+    last = F.max(F.struct(*[F.col(c) for c in order], F.struct(*[F.col(p) for p in payload]).alias("p")))
+    return df.groupBy(*keys).agg(last.alias("last")).select(*keys, *[F.col(f"last.p.{p}").alias(p) for p in payload])
+
+
 def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rows whose ``value`` equals the maximum of their group; all ties kept.
 

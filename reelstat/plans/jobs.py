@@ -9,12 +9,16 @@ shared work folder from the session (``reelstat.session.work_dir``).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstat import schemas
 from reelstat.plans import catalogue as catalogue_plans
 from reelstat.plans import genres as genre_plans
-from reelstat.plans import headline
+from reelstat.plans import headline, ingest
 from reelstat.plans import ratings as rating_plans
+from reelstat.session import new_run_dir
 from reelstat.sources import read_table
 
 
@@ -252,3 +256,77 @@ def repartition_join_ratings_genres(spark: SparkSession, data_dir: str, fmt: str
 def ratings_genres_tagged_union(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
     return genre_plans.ratings_genres_tagged_union(ratings, genres)
+
+
+# Ingest, conversion and export -----------------------------------------------
+# Jobs that write take ``out_dir``; by default a fresh folder under the shared
+# work folder named by the session (``spark.checkpoint.dir``).
+
+
+def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    return out_dir.rstrip("/") if out_dir else new_run_dir(spark, job)
+
+
+def ratings_csv_to_parquet(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    (lines,) = _t(spark, data_dir, fmt, "rating_lines")
+    out = _out(spark, "ratings_csv_to_parquet", out_dir)
+    return ingest.ratings_csv_to_parquet(spark, lines, f"{out}/ratings_text", f"{out}/quarantine")
+
+
+def ratings_string_conform(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    """Convert the rating lines to the text table, then type that table."""
+    (lines,) = _t(spark, data_dir, fmt, "rating_lines")
+    out = _out(spark, "ratings_string_conform", out_dir)
+    ingest.ratings_csv_to_parquet(spark, lines, f"{out}/ratings_text", f"{out}/quarantine")
+    text = spark.read.schema(schemas.RATINGS_TEXT).parquet(f"{out}/ratings_text")
+    return ingest.conform_ratings_text(text)
+
+
+def ratings_typed_ingest(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    (lines,) = _t(spark, data_dir, fmt, "rating_lines")
+    out = _out(spark, "ratings_typed_ingest", out_dir)
+    return ingest.ratings_typed_ingest(spark, lines, f"{out}/ratings", f"{out}/quarantine")
+
+
+def movies_csv_ingest(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    (lines,) = _t(spark, data_dir, fmt, "movie_lines")
+    out = _out(spark, "movies_csv_ingest", out_dir)
+    return ingest.movies_csv_ingest(spark, lines, f"{out}/movies", f"{out}/quarantine")
+
+
+def catalogue_upsert(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    movies, lines = _t(spark, data_dir, fmt, "movies", "movie_lines")
+    out = _out(spark, "catalogue_upsert", out_dir)
+    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return ingest.catalogue_upsert(spark, movies, lines, f"{out}/movies/version={version}", f"{out}/quarantine/version={version}")
+
+
+def ingest_quality_report(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    movie_lines, rating_lines = _t(spark, data_dir, fmt, "movie_lines", "rating_lines")
+    return ingest.ingest_quality_report(movie_lines, rating_lines)
+
+
+def catalogue_csv_roundtrip(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    (movies,) = _t(spark, data_dir, fmt, "movies")
+    out = _out(spark, "catalogue_csv_roundtrip", out_dir)
+    return ingest.catalogue_csv_roundtrip(spark, movies, f"{out}/movies_csv")
+
+
+def ratings_by_year_export(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    out = _out(spark, "ratings_by_year_export", out_dir)
+    return ingest.ratings_by_year_export(spark, ratings, f"{out}/ratings_by_year")

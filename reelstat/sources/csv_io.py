@@ -14,19 +14,23 @@ empty text stay distinct and surrounding spaces are kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options shared by the writer and the reader so that a round trip is exact.
+# On disk a null is an empty field and empty text is a quoted empty field "".
 _QUOTED = {
     "header": "false",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# The reader turns a quoted empty field into this marker, which is then mapped
+# back to empty text; Spark would otherwise read it as null.
+_EMPTY_MARK = "\u0000"
 
 
 def read_csv(
@@ -44,11 +48,17 @@ def read_csv(
     huge file.
     """
     reader = spark.read.schema(schema).option("mode", mode)
-    if quoted:
-        reader = reader.options(**_QUOTED).option("emptyValue", "").option("multiLine", str(multiline).lower())
-    else:
-        reader = reader.options(header="false", quote="", escape="", nullValue="")
-    return reader.csv(path)
+    if not quoted:
+        return reader.options(header="false", quote="", escape="", nullValue="").csv(path)
+    df = reader.options(**_QUOTED).option("emptyValue", _EMPTY_MARK).option("multiLine", str(multiline).lower()).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
@@ -66,7 +76,7 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as headerless CSV that ``read_csv(quoted=True)`` restores."""
-    df.write.mode(mode).options(**_QUOTED).option("quoteAll", "false").csv(path)
+    df.write.mode(mode).options(**_QUOTED).option("emptyValue", '""').csv(path)
 
 
 def csv_to_parquet(
