@@ -19,7 +19,10 @@ from reelstat.plans import genres as genre_plans
 from reelstat.plans import headline, ingest
 from reelstat.plans import ratings as rating_plans
 from reelstat.session import new_run_dir
-from reelstat.sources import read_table
+from reelstat.sources import read_table, table_path
+from reelstat.streaming import aggregates as stream_aggs
+from reelstat.streaming import ingest as stream_ingest
+from reelstat.streaming import sources as stream_sources
 
 
 def _t(spark: SparkSession, data_dir: str, fmt: str, *names: str) -> list[DataFrame]:
@@ -330,3 +333,71 @@ def ratings_by_year_export(
     (ratings,) = _t(spark, data_dir, fmt, "ratings")
     out = _out(spark, "ratings_by_year_export", out_dir)
     return ingest.ratings_by_year_export(spark, ratings, f"{out}/ratings_by_year")
+
+
+# Streaming --------------------------------------------------------------------
+# Each job streams the ratings table (or the rating lines) as it is, processes
+# everything available, stops, and returns the result the stream maintains.
+# Checkpoints and outputs go to ``out_dir`` (default: a fresh folder under the
+# shared work folder); rerunning with the same ``out_dir`` resumes.
+
+
+def _finish(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def high_rater_share_stream(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    out = _out(spark, "high_rater_share_stream", out_dir)
+    ratings = stream_sources.rating_stream(spark, stream_sources.exact_glob(table_path(data_dir, "ratings", fmt)))
+    _finish([stream_aggs.start_user_means(ratings, out)])
+    return stream_aggs.high_rater_share_result(spark, out)
+
+
+def genre_rating_summary_stream(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    out = _out(spark, "genre_rating_summary_stream", out_dir)
+    ratings = stream_sources.rating_stream(spark, stream_sources.exact_glob(table_path(data_dir, "ratings", fmt)))
+    (genres,) = _t(spark, data_dir, fmt, "movie_genres")
+    _finish([stream_aggs.start_movie_means(ratings, out)])
+    return stream_aggs.genre_rating_summary_result(spark, out, genres)
+
+
+def top_reviewer_per_genre_stream(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    out = _out(spark, "top_reviewer_per_genre_stream", out_dir)
+    ratings = stream_sources.rating_stream(spark, stream_sources.exact_glob(table_path(data_dir, "ratings", fmt)))
+    genres, movies = _t(spark, data_dir, fmt, "movie_genres", "movies")
+    _finish([stream_aggs.start_genre_user_counts(ratings, genres, movies, out)])
+    return stream_aggs.top_reviewer_per_genre_result(spark, out)
+
+
+def daily_rating_counts_stream(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    out = _out(spark, "daily_rating_counts_stream", out_dir)
+    ratings = stream_sources.rating_stream(spark, stream_sources.exact_glob(table_path(data_dir, "ratings", fmt)))
+    _finish([stream_aggs.start_daily_user_counts(ratings, out)])
+    return stream_aggs.daily_rating_counts_result(spark, out)
+
+
+def movie_rating_stats_stream(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    out = _out(spark, "movie_rating_stats_stream", out_dir)
+    ratings = stream_sources.rating_stream(spark, stream_sources.exact_glob(table_path(data_dir, "ratings", fmt)))
+    _finish([stream_aggs.start_movie_user_stats(ratings, out)])
+    return stream_aggs.movie_rating_stats_result(spark, out)
+
+
+def rating_lines_stream_ingest(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None
+) -> DataFrame:
+    out = _out(spark, "rating_lines_stream_ingest", out_dir)
+    lines = stream_sources.line_stream(spark, stream_sources.exact_glob(table_path(data_dir, "rating_lines", fmt)))
+    _finish(stream_ingest.start_rating_ingest(lines, out))
+    return stream_ingest.ingested_ratings(spark, out)
