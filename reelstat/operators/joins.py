@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstat.operators.ranking import first_per_group
+from reelstat.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +100,22 @@ def broadcast_join(
     return joined.select(*out_cols)
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A small derived table, ready to be copied to every executor.
+
+    The table is written once to the shared checkpoint folder (cutting its
+    lineage), its rows are counted, and it is marked for broadcast only when
+    the count is within ``max_rows``; a larger table is returned unmarked and
+    joins against it shuffle instead.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    if saved.count() <= max_rows:
+        return F.broadcast(saved)
+    log.warning("derived table over %d rows; joining without broadcast", max_rows)
+    return saved
+
+
 def repartition_join(
     left: DataFrame, right: DataFrame, on: Sequence[str] | str, strategy: str = "merge"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ row per input partition in the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +40,23 @@ def first_per_group(
     keys: Sequence[str],
     order: Sequence[OrderTerm],
     payload: Sequence[str],
+    where: Column | None = None,
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per distinct ``keys``: the ``payload`` columns of the row that
     sorts first under ``order`` (ties beyond ``order`` go to the smallest
-    payload)."""
-    best = F.min(F.struct(*sort_key(order), F.struct(*[F.col(p) for p in payload]).alias("p"))).alias("best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"best.p.{p}").alias(p) for p in payload])
+    payload).
+
+    ``where`` limits the rows that may be picked (a group without such a row
+    gets null payload); ``extra`` names further aggregates over all of the
+    group's rows, computed in the same pass.
+    """
+    candidate = F.struct(*sort_key(order), F.struct(*[F.col(p) for p in payload]).alias("p"))
+    if where is not None:
+        candidate = F.when(where, candidate)
+    extra = dict(extra or {})
+    aggs = [F.min(candidate).alias("best"), *[c.alias(n) for n, c in extra.items()]]
+    return df.groupBy(*keys).agg(*aggs).select(*keys, *[F.col(f"best.p.{p}").alias(p) for p in payload], *extra)
 
 
 def last_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:

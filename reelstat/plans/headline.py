@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions import period_label, profit_pct, release_year, word_count
 from reelstat.operators.filters import released_between, valid_financials, with_genre
-from reelstat.operators.joins import catalogue_entry, catalogue_ids, genre_links
+from reelstat.operators.joins import bounded_broadcast, catalogue_entry, catalogue_ids, genre_links
 from reelstat.operators.ranking import first_per_group
 from reelstat.plans.sql_fragments import (
     CATALOGUE_ENTRY_SQL,
@@ -191,17 +191,42 @@ def counted_ratings(ratings: DataFrame, movie_genres: DataFrame, movies: DataFra
     )
 
 
+def rating_pairs(ratings: DataFrame) -> DataFrame:
+    """One row per (user, movie) with a movie id: rows ``n``, non-null
+    ratings ``k``, highest ``hi`` and lowest ``lo`` rating.
+
+    A hash aggregate on the pair spreads hot movies and hot users over many
+    tasks and shrinks the input of every genre fan-out that follows.
+    """
+    return (
+        ratings.where(F.col("movie_id").isNotNull())
+        .groupBy("user_id", "movie_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count("rating").alias("k"),
+            F.max("rating").alias("hi"),
+            F.min("rating").alias("lo"),
+        )
+    )
+
+
 def genre_user_counts(rated: DataFrame) -> DataFrame:
     return rated.groupBy("genre", "user_id").agg(F.count(F.lit(1)).alias("num_ratings"))
 
 
+def _top_reviewers(rated: DataFrame) -> DataFrame:
+    return first_per_group(
+        genre_user_counts(rated),
+        ["genre"],
+        [("num_ratings", "desc", "last"), ("user_id", "asc", "last")],
+        ["user_id", "num_ratings"],
+    )
+
+
 def top_reviewer_per_genre(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre, the user with the most ratings of catalogued movies in it
     (smallest user id on ties), and that count."""
-    counts = genre_user_counts(counted_ratings(ratings, movie_genres, movies))
-    return first_per_group(
-        counts, ["genre"], [("num_ratings", "desc", "last"), ("user_id", "asc", "last")], ["user_id", "num_ratings"]
-    )
+    return _top_reviewers(counted_ratings(ratings, movie_genres, movies))
 
 
 _COUNTED_SQL = f"""
@@ -225,8 +250,8 @@ SELECT genre, user_id, CAST(num_ratings AS BIGINT) AS num_ratings FROM w
 def top_reviewer_ratings(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
     """Every counted rating that each genre's top reviewer gave in that genre."""
     rated = counted_ratings(ratings, movie_genres, movies)
-    winners = top_reviewer_per_genre(ratings, movie_genres, movies).select("genre", "user_id")
-    # One row per genre: adaptive execution broadcasts it once its size is known.
+    # One row per genre, broadcast after its size is checked.
+    winners = bounded_broadcast(_top_reviewers(rated).select("genre", "user_id"))
     return rated.join(winners, ["genre", "user_id"], "left_semi").select(
         "user_id", "movie_id", "rating", "rated_at", "genre"
     )
@@ -244,37 +269,40 @@ def top_reviewer_best_worst(ratings: DataFrame, movie_genres: DataFrame, movies:
     in that genre.  Both rating ties go to the more popular movie (null
     popularity loses), then the smaller movie id.  Ordered by genre.
 
-    Only the winners' own ratings are joined to titles: the winners (one row
-    per genre) restrict the ratings by a semi-join first.
+    Semi-join reduction: the winners (one row per genre) cut the ratings down
+    to the winners' own rows before they are joined to genres and the
+    catalogue; best and worst are picked on numbers, and titles are attached
+    to the two chosen movies per genre at the end.
     """
-    rated = counted_ratings(ratings, movie_genres, movies)
-    winners = first_per_group(
-        genre_user_counts(rated),
-        ["genre"],
-        [("num_ratings", "desc", "last"), ("user_id", "asc", "last")],
-        ["user_id", "num_ratings"],
-    )
+    # One row per genre, broadcast after its size is checked.
+    winners = bounded_broadcast(_top_reviewers(counted_ratings(ratings, movie_genres, movies)))
+    entry = catalogue_entry(movies)
     cands = (
-        rated.where(F.col("rating").isNotNull())
+        ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+        .select("user_id", "movie_id", F.col("rating").alias("hi"), F.col("rating").alias("lo"))
+        .join(winners.select("user_id").distinct(), "user_id", "left_semi")
+        .join(genre_links(movie_genres), "movie_id")
         .join(winners.select("genre", "user_id"), ["genre", "user_id"], "left_semi")
-        .join(catalogue_entry(movies), "movie_id")
+        .join(entry.select("movie_id", "popularity"), "movie_id")
     )
-    payload = ["movie_id", "title", "rating"]
     best = first_per_group(
         cands,
         ["genre"],
-        [("rating", "desc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
-        payload,
-    ).select("genre", *[F.col(c).alias(f"best_{c}") for c in payload])
+        [("hi", "desc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
+        ["movie_id", "hi"],
+    ).select("genre", F.col("movie_id").alias("best_movie_id"), F.col("hi").alias("best_rating"))
     worst = first_per_group(
         cands,
         ["genre"],
-        [("rating", "asc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
-        payload,
-    ).select("genre", *[F.col(c).alias(f"worst_{c}") for c in payload])
+        [("lo", "asc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
+        ["movie_id", "lo"],
+    ).select("genre", F.col("movie_id").alias("worst_movie_id"), F.col("lo").alias("worst_rating"))
+    titles = entry.select("movie_id", "title")
     return (
         winners.join(best, "genre", "left")
         .join(worst, "genre", "left")
+        .join(titles.withColumnsRenamed({"movie_id": "best_movie_id", "title": "best_title"}), "best_movie_id", "left")
+        .join(titles.withColumnsRenamed({"movie_id": "worst_movie_id", "title": "worst_title"}), "worst_movie_id", "left")
         .select(
             "genre",
             "user_id",
@@ -313,32 +341,40 @@ def top_reviewer_favourite(ratings: DataFrame, movie_genres: DataFrame, movies:
     rating and popularity (all descending, nulls last), then smallest user id
     and movie id.  Counts include ratings of uncatalogued movies.
 
-    Two partial aggregates: each (genre, user)'s best catalogued rating, then
-    each genre's best (genre, user) — the order is the same at both levels.
+    Two partial aggregates on rating pairs: each (genre, user)'s count and
+    best catalogued pair in one pass, then each genre's best (genre, user);
+    the order is the same at both levels.  Titles are attached to the chosen
+    movies only.
     """
-    linked = ratings.where(F.col("movie_id").isNotNull()).join(genre_links(movie_genres), "movie_id")
-    counts = genre_user_counts(linked)
+    entry = catalogue_entry(movies)
+    linked = (
+        rating_pairs(ratings)
+        .join(genre_links(movie_genres), "movie_id")
+        .join(entry.select("movie_id", "popularity", F.lit(True).alias("catalogued")), "movie_id", "left")
+    )
     per_user = first_per_group(
-        linked.join(catalogue_entry(movies), "movie_id"),
+        linked,
         ["genre", "user_id"],
-        [("rating", "desc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
-        ["movie_id", "title", "rating", "popularity"],
+        [("hi", "desc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
+        ["movie_id", "hi", "popularity", "catalogued"],
+        where=F.col("catalogued"),
+        extra={"num_ratings": F.sum("n").cast("bigint")},
+    ).where(F.col("catalogued"))
+    best = first_per_group(
+        per_user,
+        ["genre"],
+        [
+            ("num_ratings", "desc", "last"),
+            ("hi", "desc", "last"),
+            ("popularity", "desc", "last"),
+            ("user_id", "asc", "last"),
+            ("movie_id", "asc", "last"),
+        ],
+        ["user_id", "num_ratings", "movie_id", "hi"],
     )
-    scored = per_user.join(counts, ["genre", "user_id"])
     return (
-        first_per_group(
-            scored,
-            ["genre"],
-            [
-                ("num_ratings", "desc", "last"),
-                ("rating", "desc", "last"),
-                ("popularity", "desc", "last"),
-                ("user_id", "asc", "last"),
-                ("movie_id", "asc", "last"),
-            ],
-            ["user_id", "num_ratings", "movie_id", "title", "rating"],
-        )
-        .select("genre", "user_id", "num_ratings", "movie_id", "title", "rating")
+        best.join(entry.select("movie_id", "title"), "movie_id", "left")
+        .select("genre", "user_id", "num_ratings", "movie_id", "title", F.col("hi").alias("rating"))
         .orderBy("genre")
     )
 

@@ -155,12 +155,13 @@ FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1
 def current_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
     """Each user's latest rating of each movie: greatest rating time (null is
     earliest), then greatest rating (nulls last), with the pair's row count."""
-    r = ratings.where(F.col("movie_id").isNotNull())
-    latest = first_per_group(
-        r, ["user_id", "movie_id"], [("rated_at", "desc", "last"), ("rating", "desc", "last")], ["rating", "rated_at"]
+    return first_per_group(
+        ratings.where(F.col("movie_id").isNotNull()),
+        ["user_id", "movie_id"],
+        [("rated_at", "desc", "last"), ("rating", "desc", "last")],
+        ["rating", "rated_at"],
+        extra={"num_rows": F.count(F.lit(1))},
     )
-    n = r.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("num_rows"))
-    return latest.join(n, ["user_id", "movie_id"]).select("user_id", "movie_id", "rating", "rated_at", "num_rows")
 
 
 CURRENT_RATING_PER_USER_MOVIE_SQL = """
