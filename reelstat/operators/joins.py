@@ -170,3 +170,50 @@ def explode_pairs(df: DataFrame, a: str, b: str) -> DataFrame:
     lazily by two generators, so a row's pairs are never materialised as one
     array."""
     return df.withColumn("__a", F.explode(a)).withColumn("__b", F.explode(b)).drop(a, b)
+
+
+def cogroup_chunks(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_cols: Sequence[str],
+    right_col: str,
+    left_name: str = "left_rows",
+    right_name: str = "right_values",
+    chunk_rows: int = 100_000,
+) -> DataFrame:
+    """Gather, per key, the left rows and the right values side by side.
+
+    A key's left rows are split into chunks of about ``chunk_rows`` (by a
+    hash of each row and its position), so no single row of the result, and
+    no task building it, holds an unbounded list however hot the key is.  Each
+    chunk carries the key's full list of right values; a side without the key
+    gives an empty list.  Lists are sorted ascending, nulls first, and keep
+    repeats and nulls.  Expanding every chunk into (left row, right value)
+    pairs gives exactly the inner join on ``key``.
+    """
+    lk = left.where(F.col(key).isNotNull())
+    counts = lk.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    chunked = lk.join(counts, key).withColumn(
+        "chunk",
+        F.pmod(
+            F.xxhash64(*[F.col(c) for c in left_cols], F.monotonically_increasing_id()),
+            F.ceil(F.col("__n") / F.lit(chunk_rows)),
+        ).cast("int"),
+    )
+    lg = chunked.groupBy(key, "chunk").agg(
+        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in left_cols]))).alias(left_name)
+    )
+    rg = (
+        right.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct(F.col(right_col).alias("v")))), lambda s: s["v"]).alias(right_name))
+    )
+    empty_left = F.array().cast(lg.schema[left_name].dataType)
+    empty_right = F.array().cast(rg.schema[right_name].dataType)
+    return lg.join(rg, key, "full").select(
+        key,
+        F.coalesce("chunk", F.lit(0)).alias("chunk"),
+        F.coalesce(left_name, empty_left).alias(left_name),
+        F.coalesce(right_name, empty_right).alias(right_name),
+    )

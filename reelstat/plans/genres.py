@@ -17,6 +17,8 @@ from reelstat.operators.joins import (
     broadcast_join,
     catalogue_entry,
     catalogue_ids,
+    cogroup_chunks,
+    explode_pairs,
     genre_links,
     repartition_join,
     union_tagged,
@@ -285,3 +287,36 @@ SELECT 'ratings' AS side, movie_id, user_id, rating, rated_at, CAST(NULL AS VARC
 UNION ALL
 SELECT 'genres', movie_id, CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), CAST(NULL AS BIGINT), genre FROM movie_genres
 """
+
+
+def ratings_genres_cogroup_chunked(ratings: DataFrame, movie_genres: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
+    """Per movie id and chunk: up to about ``chunk_rows`` of its ratings as
+    (user_id, rating, rated_at) and all of its genre values, side by side.
+    A movie's ratings are spread over as many chunks as needed, so a hot
+    movie never makes one unbounded row."""
+    return cogroup_chunks(
+        ratings,
+        movie_genres,
+        "movie_id",
+        ["user_id", "rating", "rated_at"],
+        "genre",
+        left_name="ratings",
+        right_name="genres",
+        chunk_rows=chunk_rows,
+    )
+
+
+def ratings_genres_pair_expand_chunked(ratings: DataFrame, movie_genres: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
+    """Expand each chunk's ratings and genres into one row per pair; the
+    result equals the inner join of ratings and genre rows on movie id."""
+    g = ratings_genres_cogroup_chunked(ratings, movie_genres, chunk_rows)
+    return explode_pairs(g, "ratings", "genres").select(
+        F.col("__a.user_id").alias("user_id"),
+        "movie_id",
+        F.col("__a.rating").alias("rating"),
+        F.col("__a.rated_at").alias("rated_at"),
+        F.col("__b").alias("genre"),
+    )
+
+
+RATINGS_GENRES_PAIR_EXPAND_CHUNKED_SQL = BROADCAST_JOIN_RATINGS_GENRES_SQL

@@ -17,6 +17,7 @@ from reelstat import schemas
 from reelstat.plans import catalogue as catalogue_plans
 from reelstat.plans import genres as genre_plans
 from reelstat.plans import headline, ingest
+from reelstat.plans import models as model_plans
 from reelstat.plans import ratings as rating_plans
 from reelstat.session import new_run_dir
 from reelstat.sources import read_table, table_path
@@ -261,6 +262,16 @@ def ratings_genres_tagged_union(spark: SparkSession, data_dir: str, fmt: str = "
     return genre_plans.ratings_genres_tagged_union(ratings, genres)
 
 
+def ratings_genres_cogroup_chunked(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.ratings_genres_cogroup_chunked(ratings, genres)
+
+
+def ratings_genres_pair_expand_chunked(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.ratings_genres_pair_expand_chunked(ratings, genres)
+
+
 # Ingest, conversion and export -----------------------------------------------
 # Jobs that write take ``out_dir``; by default a fresh folder under the shared
 # work folder named by the session (``spark.checkpoint.dir``).
@@ -401,3 +412,21 @@ def rating_lines_stream_ingest(
     lines = stream_sources.line_stream(spark, stream_sources.exact_glob(table_path(data_dir, "rating_lines", fmt)))
     _finish(stream_ingest.start_rating_ingest(lines, out))
     return stream_ingest.ingested_ratings(spark, out)
+
+
+# Models -----------------------------------------------------------------------
+
+
+def rating_bias_model(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return model_plans.rating_bias_model(ratings)
+
+
+def rating_prediction_factors(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, movies = _t(spark, data_dir, fmt, "ratings", "movies")
+    return model_plans.rating_prediction_factors(ratings, movies)
+
+
+def similar_movies(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, movies = _t(spark, data_dir, fmt, "ratings", "movies")
+    return model_plans.similar_movies(ratings, movies)

@@ -62,13 +62,16 @@ def read_csv(
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Read headerless CSV inferring column types; columns are named ``_c0..``.
+    """Read headerless CSV inferring column types; columns are named ``_c0..``
+    by position.  Quoted fields may span lines; all files under ``path`` are
+    read, without turning folder names into columns.
 
     Inference is one extra pass over the sample; use ``read_csv`` with a schema
     for production tables.
     """
     return (
-        spark.read.options(header="false", inferSchema="true", quote='"', escape='"')
+        spark.read.options(header="false", inferSchema="true", quote='"', escape='"', multiLine="true")
+        .option("recursiveFileLookup", "true")
         .option("samplingRatio", sampling_ratio)
         .csv(path)
     )
