@@ -10,8 +10,9 @@ Each result is split into a streaming part and a finishing part:
   state (``reelstat.streaming.changelog``), giving exactly the batch result.
 
 Exact distinct counts need the (group, user) grain in state; that grain is
-what the streaming part keeps.  Results keyed by time use a watermark, so
-state for days older than the allowed lateness is dropped.
+what the streaming part keeps.  The per-day result can instead run under a
+watermark, which bounds its state at the price of ignoring rows that arrive
+later than the allowed lateness.
 """
 
 from __future__ import annotations
@@ -116,23 +117,27 @@ DAY_USER_STATE = _schema(("day_start", L), ("user_id", L), ("n", L), ("k", L), (
 
 
 def start_daily_user_counts(
-    ratings_stream: DataFrame, out_dir: str, lateness: str = "60 days", **trigger
+    ratings_stream: DataFrame, out_dir: str, lateness: str | None = None, **trigger
 ) -> StreamingQuery:
     """Keep, per (UTC day, user), rows, non-null ratings and their sum.
 
-    Days are one-day event-time windows, aligned to UTC midnight.  A row up to
-    ``lateness`` behind the latest rating time seen still updates its day;
-    state of older days is dropped.
+    With ``lateness=None`` (the default) every row counts however late it
+    arrives, and state is kept for every (day, user) seen: the result equals
+    the batch answer.  With a lateness such as ``"60 days"``, days are
+    one-day event-time windows under a watermark: rows up to that far behind
+    the latest rating time still update their day, state of older days is
+    dropped, and rows arriving later than that are not counted.
     """
-    ts = F.timestamp_seconds("rated_at")
-    updates = (
-        ratings_stream.where(F.col("rated_at").isNotNull())
-        .withColumn("event_time", ts)
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day"), "user_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("k"), F.sum("rating").alias("s"))
-        .select(F.unix_seconds(F.col("window.start")).alias("day_start"), "user_id", "n", "k", "s")
-    )
+    rows = ratings_stream.where(F.col("rated_at").isNotNull())
+    if lateness is None:
+        day_start = F.floor(F.col("rated_at") / F.lit(86400)) * F.lit(86400)
+        grouped = rows.groupBy(day_start.cast("bigint").alias("day_start"), "user_id")
+    else:
+        rows = rows.withColumn("event_time", F.timestamp_seconds("rated_at")).withWatermark("event_time", lateness)
+        grouped = rows.groupBy(F.window("event_time", "1 day"), "user_id")
+    updates = grouped.agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("k"), F.sum("rating").alias("s"))
+    if lateness is not None:
+        updates = updates.select(F.unix_seconds(F.col("window.start")).alias("day_start"), "user_id", "n", "k", "s")
     return start_changelog(updates, out_dir, **trigger)
 
 
