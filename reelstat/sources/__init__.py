@@ -1,5 +1,5 @@
 """Readers and writers: typed tables from Parquet or headerless CSV."""
 
-from reelstat.sources.tables import load_tables, read_table, table_path
+from reelstat.sources.tables import conform, load_tables, read_positional_parquet, read_table, table_path
 
-__all__ = ["load_tables", "read_table", "table_path"]
+__all__ = ["conform", "load_tables", "read_positional_parquet", "read_table", "table_path"]

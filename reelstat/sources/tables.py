@@ -9,6 +9,8 @@ pushed into the scan; CSV is parsed as RFC 4180 text with doubled quotes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstat import schemas
 from reelstat.sources import csv_io
@@ -31,3 +33,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str, fmt: str = "parquet") -> list[DataFrame]:
     return [read_table(spark, data_dir, n, fmt) for n in names]
+
+
+def conform(df: DataFrame, schema, strict: bool = False) -> DataFrame:
+    """Give a positionally named table (``col1..`` or ``_c0..``, any types)
+    the names and types of ``schema``, field by field in order.
+
+    Text is cast with ``try_cast`` after trimming white space, so unreadable
+    values become null and the row stays; ``strict=True`` uses ``cast``
+    instead, which fails the job on the first unreadable value.  Release
+    dates and other text fields are kept as text.
+    """
+    if len(df.columns) < len(schema.fields):
+        raise ValueError(f"expected at least {len(schema.fields)} columns, found {len(df.columns)}")
+    out = []
+    for src, field in zip(df.columns, schema.fields):
+        c = F.col(src)
+        if not isinstance(field.dataType, T.StringType):
+            c = F.btrim(c.cast("string"), F.lit(" \t\r\n"))
+            c = c.cast(field.dataType) if strict else c.try_cast(field.dataType)
+        else:
+            c = c.cast("string")
+        out.append(c.alias(field.name))
+    return df.select(*out)
+
+
+def read_positional_parquet(spark: SparkSession, path: str, name: str, strict: bool = False) -> DataFrame:
+    """Read a Parquet table whose columns are named by position (as written
+    by a plain CSV converter) and conform it to table ``name``'s schema."""
+    return conform(spark.read.parquet(path), schemas.TABLES[name], strict=strict)
