@@ -3,10 +3,9 @@
 Two explicit strategies are offered for a many-to-many equi-join:
 
 * ``broadcast_join`` copies the side with fewer rows to every executor and
-  streams the other side through without a shuffle.  The copied side's row
-  count and text bytes are measured with a bounded job first; past the limit
-  the join falls back to the shuffle strategy instead of risking executor
-  memory.
+  streams the other side through without a shuffle.  Both sides are counted
+  and the copied side's bytes measured first; past either limit the join
+  falls back to the shuffle strategy instead of risking executor memory.
 * ``repartition_join`` hash-partitions both sides on the key (sort-merge or
   shuffled hash join).  Adaptive execution splits a skewed key's partition.
 
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstat.operators.ranking import first_per_group
-from reelstat.session import ensure_checkpoint_dir
+from reelstat.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,33 +32,23 @@ MAX_BROADCAST_ROWS = 5_000_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def _bounded_size(df: DataFrame, max_rows: int) -> tuple[int, int] | None:
-    """(rows, estimated bytes) of ``df`` if it has at most ``max_rows`` rows,
-    else None.  Reads at most ``max_rows + 1`` rows."""
-    width = 0
-    text_cols = []
+def _text_bytes(df: DataFrame) -> int:
+    """Estimated in-memory bytes of ``df``: 8 per fixed-width value plus the
+    UTF-8 length of text and the JSON length of nested values, plus a row
+    header.  One aggregate pass; call it only on a table whose row count is
+    already known to be bounded."""
+    aggs = [F.count(F.lit(1)).alias("n")]
+    fixed = 0
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StringType, T.BinaryType)):
-            text_cols.append(f.name)
-            width += 16
+            aggs.append(F.coalesce(F.sum(F.octet_length(f.name)), F.lit(0)).alias(f"b_{f.name}"))
         elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            text_cols.append(f.name)
-            width += 16
-        else:
-            width += 8
-    probe = df.limit(max_rows + 1)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for c in text_cols:
-        if isinstance(df.schema[c].dataType, (T.StringType, T.BinaryType)):
-            aggs.append(F.coalesce(F.sum(F.octet_length(c)), F.lit(0)).alias(f"b_{c}"))
+            aggs.append(F.coalesce(F.sum(F.octet_length(F.to_json(F.col(f.name)))), F.lit(0)).alias(f"b_{f.name}"))
         else:
-            aggs.append(F.coalesce(F.sum(F.octet_length(F.to_json(F.col(c)))), F.lit(0)).alias(f"b_{c}"))
-    row = probe.agg(*aggs).first()
+            fixed += 8
+    row = df.agg(*aggs).first()
     n = int(row["n"])
-    if n > max_rows:
-        return None
-    extra = sum(int(row[f"b_{c}"]) for c in text_cols)
-    return n, n * (width + 16) + extra
+    return n * (fixed + 24) + sum(int(v) for k, v in row.asDict().items() if k.startswith("b_"))
 
 
 def broadcast_join(
@@ -70,26 +59,29 @@ def broadcast_join(
     max_rows: int = MAX_BROADCAST_ROWS,
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner equi-join that copies one side whole to every executor.
+    """Inner equi-join that copies one side whole to every executor and
+    streams the other through without a shuffle.
 
     ``side``: 'left', 'right' or 'auto' (the side with fewer rows; the right
     side on a tie).  Output columns are always the join keys and the left
-    columns, then the right columns, whichever side is copied.  A side over
-    ``max_rows`` rows or ``max_bytes`` estimated bytes is never copied; the
-    join then shuffles both sides instead.
+    columns, then the right columns, whichever side is copied.
+
+    The sides are counted first (for a table scan, a Parquet count reads
+    only row-group metadata).  The chosen side is copied only if it has at
+    most ``max_rows`` rows and, measured in one pass over those rows, at
+    most ``max_bytes``; otherwise the join shuffles both sides instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    sizes = {}
-    for name, df in (("left", left), ("right", right)):
-        if side in ("auto", name):
-            s = _bounded_size(df, max_rows)
-            if s is not None and s[1] <= max_bytes:
-                sizes[name] = s
-    if side == "auto" and sizes:
-        chosen = min(sizes, key=lambda k: (sizes[k][0], 0 if k == "right" else 1))
-    elif side in sizes:
+    if side == "auto":
+        n_left, n_right = left.count(), right.count()
+        chosen, n = ("right", n_right) if n_right <= n_left else ("left", n_left)
+    elif side in ("left", "right"):
         chosen = side
+        n = (left if side == "left" else right).count()
     else:
+        raise ValueError("side must be 'auto', 'left' or 'right'")
+    small = left if chosen == "left" else right
+    if n > max_rows or _text_bytes(small) > max_bytes:
         log.warning("broadcast side over its size bound; using a shuffle join")
         return repartition_join(left, right, keys)
     out_cols = list(dict.fromkeys(keys + left.columns + [c for c in right.columns if c not in keys]))
@@ -103,13 +95,12 @@ def broadcast_join(
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A small derived table, ready to be copied to every executor.
 
-    The table is written once to the shared checkpoint folder (cutting its
-    lineage), its rows are counted, and it is marked for broadcast only when
-    the count is within ``max_rows``; a larger table is returned unmarked and
-    joins against it shuffle instead.
+    The table is written once to the shared work folder (cutting its
+    lineage), its rows are counted from the written files, and it is marked
+    for broadcast only when the count is within ``max_rows``; a larger table
+    is returned unmarked and joins against it shuffle instead.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
+    saved = materialize(df, "broadcast")
     if saved.count() <= max_rows:
         return F.broadcast(saved)
     log.warning("derived table over %d rows; joining without broadcast", max_rows)

@@ -42,9 +42,12 @@ def top_profit_per_year(movies: DataFrame, min_year: int = 2000) -> DataFrame:
     """Per release year from ``min_year``, every movie tied for the highest
     profit percentage; rows distinct on (year, id, title, profit)."""
     q = _profitable(movies, min_year).select("release_year", "movie_id", "title", "profit_pct")
+    # One row per year; years come from four-digit dates, so at most 10,000
+    # rows: a proven bound, so the maxima are copied to every executor and
+    # the movies are never shuffled by year.
     top = q.groupBy("release_year").agg(F.max("profit_pct").alias("__max"))
     return (
-        q.join(top, "release_year")
+        q.join(F.broadcast(top), "release_year")
         .where(F.col("profit_pct") == F.col("__max"))
         .select("release_year", "movie_id", "title", "profit_pct")
         .distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: UTC days and years, adaptive re-planning with skew
 # splitting, and ANSI arithmetic (bad input is handled with try_* functions).
@@ -56,3 +56,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/reelstat/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str = "derived") -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder under the shared work
+    folder and return the table read back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df``
+    only once (an RDD checkpoint recomputes its input unless it is cached),
+    and the written table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/reelstat/{label}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
