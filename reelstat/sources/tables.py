@@ -16,6 +16,10 @@ from reelstat import schemas
 from reelstat.sources import csv_io
 
 
+# Tables whose quoted text fields may span lines in CSV form.
+MULTILINE_TABLES = {"movies"}
+
+
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
@@ -27,7 +31,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return csv_io.read_csv(spark, path, schema)
+        # Only catalogue text may hold line breaks inside quotes; other
+        # tables are read line by line, so large files split across tasks.
+        return csv_io.read_csv(spark, path, schema, quoted=True, multiline=name in MULTILINE_TABLES)
     raise ValueError(f"unknown table format {fmt!r}; use 'parquet' or 'csv'")
 
 
