@@ -15,6 +15,7 @@ from reelstat import schemas
 from reelstat.plans import catalogue, ingest, jobs
 from reelstat.sources import csv_io, read_table
 from reelstat.sources.lines import parse_movie_lines, parse_rating_lines
+from tests.conftest import normalise
 
 INT = re.compile(r"[+-]?[0-9]+\Z")
 DEC = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?\Z")
@@ -216,3 +217,22 @@ def test_csv_and_parquet_inputs_agree(spark, small_dir, scratch):
     from_csv = read_table(spark, scratch, "movies", fmt="csv")
     for fn in (catalogue.movie_financials, catalogue.summary_word_counts, catalogue.catalogue_one_row_per_movie):
         assert sorted(map(tuple, fn(from_csv).collect()), key=str) == sorted(map(tuple, fn(movies).collect()), key=str)
+
+
+def test_jobs_give_the_same_answer_from_csv_tables(spark, small_dir, scratch):
+    """Format parity for whole jobs: the three tables exported as headerless
+    CSV and read back by the jobs with ``fmt='csv'``."""
+    for name in ("movies", "ratings", "movie_genres"):
+        csv_io.write_csv(read_table(spark, small_dir, name), f"{scratch}/{name}.csv")
+    for job in (
+        jobs.top_profit_per_year,
+        jobs.high_rater_share,
+        jobs.genre_rating_summary,
+        jobs.summary_length_by_period,
+        jobs.top_reviewer_best_worst,
+        jobs.top_reviewer_favourite,
+    ):
+        # Means of means may differ in the last bit with the summation order.
+        from_csv = normalise(job(spark, scratch, fmt="csv").collect(), places=9)
+        from_parquet = normalise(job(spark, small_dir).collect(), places=9)
+        assert from_csv == from_parquet, job.__name__
