@@ -187,11 +187,10 @@ def summary_length_by_period_exact(movies: DataFrame, movie_genres: DataFrame) -
 
 def counted_ratings(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings of catalogued movies, one row per (rating, linked genre)."""
-    return (
-        ratings.where(F.col("movie_id").isNotNull())
-        .join(catalogue_ids(movies), "movie_id", "left_semi")
-        .join(genre_links(movie_genres), "movie_id")
-    )
+    # Links are restricted to catalogued movies first (catalogue-sized
+    # tables), so the ratings pass through a single join.
+    links = genre_links(movie_genres).join(catalogue_ids(movies), "movie_id", "left_semi")
+    return ratings.where(F.col("movie_id").isNotNull()).join(links, "movie_id")
 
 
 def rating_pairs(ratings: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from reelstat.plans import genres as genre_plans
 from reelstat.plans import headline, ingest
 from reelstat.plans import models as model_plans
 from reelstat.plans import ratings as rating_plans
+from reelstat.functions import register_functions
 from reelstat.session import new_run_dir
 from reelstat.sources import read_table, table_path
 from reelstat.streaming import aggregates as stream_aggs
@@ -117,7 +118,10 @@ def summary_word_counts(spark: SparkSession, data_dir: str, fmt: str = "parquet"
 
 
 def release_periods(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Period labels of the catalogue; also registers ``period_label(year)``
+    for SQL text in this session."""
     (movies,) = _t(spark, data_dir, fmt, "movies")
+    register_functions(spark)
     return catalogue_plans.release_periods(movies)
 
 

@@ -96,8 +96,7 @@ def start_genre_user_counts(
     micro-batch."""
     updates = (
         ratings_stream.where(F.col("movie_id").isNotNull())
-        .join(catalogue_ids(movies), "movie_id", "left_semi")
-        .join(genre_links(movie_genres), "movie_id")
+        .join(genre_links(movie_genres).join(catalogue_ids(movies), "movie_id", "left_semi"), "movie_id")
         .groupBy("genre", "user_id")
         .agg(F.count(F.lit(1)).alias("num_ratings"))
     )
