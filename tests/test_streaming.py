@@ -106,3 +106,21 @@ def test_daily_watermark_keeps_rows_within_lateness(spark, scratch):
         agg.start_daily_user_counts(stream, out, lateness="60 days").awaitTermination()
     days = {r["day"].toordinal() - 719163: r["num_rows"] for r in agg.daily_rating_counts_result(spark, out).collect()}
     assert days == {100: 1, 70: 1}
+
+
+def test_compacted_changelog_reads_the_same(spark, small_dir, ratings_slices, scratch):
+    from reelstat.streaming.changelog import compact, current_rows
+
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land_in_order(ratings_slices, landing, 0, 2)
+    agg.start_user_means(sources.rating_stream(spark, landing, max_files_per_trigger=1), out).awaitTermination()
+    before = rows(current_rows(spark, out, agg.USER_STATE, ["user_id"]))
+    assert compact(spark, out, agg.USER_STATE, ["user_id"]) is not None
+    assert rows(current_rows(spark, out, agg.USER_STATE, ["user_id"])) == before
+    # More batches after the snapshot, then a second compaction.
+    land_in_order(ratings_slices, landing, 2, 4)
+    agg.start_user_means(sources.rating_stream(spark, landing, max_files_per_trigger=1), out).awaitTermination()
+    want = rows(headline.high_rater_share(read_table(spark, small_dir, "ratings")))
+    assert rows(agg.high_rater_share_result(spark, out)) == want
+    compact(spark, out, agg.USER_STATE, ["user_id"])
+    assert rows(agg.high_rater_share_result(spark, out)) == want
