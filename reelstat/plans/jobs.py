@@ -198,6 +198,11 @@ def uncatalogued_ratings(spark: SparkSession, data_dir: str, fmt: str = "parquet
     return rating_plans.uncatalogued_ratings(ratings, movies)
 
 
+def movie_rating_trend(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.movie_rating_trend(ratings)
+
+
 def heavy_hitter_movies(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     (ratings,) = _t(spark, data_dir, fmt, "ratings")
     return rating_plans.heavy_hitter_movies(ratings)

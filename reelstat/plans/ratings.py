@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.functions import utc_day
+from reelstat.functions import utc_day, utc_year
 from reelstat.operators.joins import catalogue_entry, catalogue_ids
 from reelstat.operators.ranking import first_per_group
 from reelstat.plans.sql_fragments import CATALOGUE_ENTRY_SQL, UTC_DAY_SQL
@@ -230,3 +230,22 @@ WITH c AS (SELECT movie_id, count(*) AS n FROM ratings WHERE movie_id IS NOT NUL
 SELECT movie_id, CAST(n AS DOUBLE) AS approx_rows FROM c
 WHERE n >= 0.01 * (SELECT count(*) FROM ratings WHERE movie_id IS NOT NULL)
 """
+
+
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per movie and UTC calendar year of rating: the number of ratings and
+    their mean, to follow how a movie's reception moves over time.  Rows with
+    a null movie id, rating or time are ignored."""
+    return (
+        ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
+        .groupBy("movie_id", utc_year("rated_at").alias("rating_year"))
+        .agg(F.count(F.lit(1)).alias("num_ratings"), F.avg("rating").alias("avg_rating"))
+    )
+
+
+MOVIE_RATING_TREND_SQL = """
+SELECT movie_id, CAST(year(DATE '1970-01-01' + CAST(floor(rated_at / 86400) AS INTEGER)) AS INTEGER) AS rating_year,
+       CAST(count(*) AS BIGINT) AS num_ratings, avg(rating) AS avg_rating
+FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL
+GROUP BY 1, 2
+"""

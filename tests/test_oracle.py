@@ -43,6 +43,7 @@ CASES = [
     ("most_rated_movies", ratings.MOST_RATED_MOVIES_SQL),
     ("uncatalogued_ratings", ratings.UNCATALOGUED_RATINGS_SQL),
     ("heavy_hitter_movies", ratings.HEAVY_HITTER_MOVIES_SQL),
+    ("movie_rating_trend", ratings.MOVIE_RATING_TREND_SQL),
     ("user_genre_rating_counts", genres.USER_GENRE_RATING_COUNTS_SQL),
     ("ratings_enriched", genres.RATINGS_ENRICHED_SQL),
     ("genre_rating_by_period", genres.GENRE_RATING_BY_PERIOD_SQL),
