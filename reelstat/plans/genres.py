@@ -320,3 +320,24 @@ def ratings_genres_pair_expand_chunked(ratings: DataFrame, movie_genres: DataFra
 
 
 RATINGS_GENRES_PAIR_EXPAND_CHUNKED_SQL = BROADCAST_JOIN_RATINGS_GENRES_SQL
+
+
+def genre_share_by_rating_year(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
+    """Per UTC year of rating and genre: the genre's counted ratings and its
+    share of all genre-linked ratings of that year (a rating counts once for
+    each distinct genre of its movie, so shares of a year sum to 1)."""
+    counts = genre_rating_by_rating_year(ratings, movie_genres).select("rating_year", "genre", "num_ratings")
+    total = F.sum("num_ratings").over(Window.partitionBy("rating_year"))
+    return counts.select("rating_year", "genre", "num_ratings", (F.col("num_ratings") / total).alias("share"))
+
+
+GENRE_SHARE_BY_RATING_YEAR_SQL = f"""
+WITH c AS (
+  SELECT CAST(year(DATE '1970-01-01' + CAST(floor(r.rated_at / 86400) AS INTEGER)) AS INTEGER) AS rating_year,
+         l.genre, count(*) AS n
+  FROM ratings r JOIN {LINKS_SQL} l ON r.movie_id = l.movie_id
+  WHERE r.rating IS NOT NULL AND r.rated_at IS NOT NULL GROUP BY 1, 2)
+SELECT rating_year, genre, CAST(n AS BIGINT) AS num_ratings,
+       CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY rating_year) AS share
+FROM c
+"""

@@ -271,6 +271,11 @@ def ratings_genres_tagged_union(spark: SparkSession, data_dir: str, fmt: str = "
     return genre_plans.ratings_genres_tagged_union(ratings, genres)
 
 
+def genre_share_by_rating_year(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.genre_share_by_rating_year(ratings, genres)
+
+
 def ratings_genres_cogroup_chunked(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
     return genre_plans.ratings_genres_cogroup_chunked(ratings, genres)
@@ -439,3 +444,8 @@ def rating_prediction_factors(spark: SparkSession, data_dir: str, fmt: str = "pa
 def similar_movies(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     ratings, movies = _t(spark, data_dir, fmt, "ratings", "movies")
     return model_plans.similar_movies(ratings, movies)
+
+
+def rating_prediction_error(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return model_plans.rating_prediction_error(ratings)

@@ -143,3 +143,10 @@ def test_recommendations_shape(spark, small_dir):
     users = read_table(spark, small_dir, "ratings").select("user_id").distinct().count()
     per_user = recs.groupBy("user_id").count().collect()
     assert len(per_user) <= users and all(r["count"] == 10 for r in per_user)
+
+
+def test_prediction_error_ranks_models(spark, medium_dir):
+    got = {r["model"]: r for r in jobs.rating_prediction_error(spark, medium_dir).collect()}
+    assert set(got) == {"global_mean", "bias_model", "factor_model"}
+    assert got["bias_model"]["rmse"] < got["global_mean"]["rmse"]
+    assert got["global_mean"]["num_predicted"] == got["bias_model"]["num_predicted"] > 0
