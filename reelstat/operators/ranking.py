@@ -67,11 +67,15 @@ def last_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], pay
     return df.groupBy(*keys).agg(last.alias("last")).select(*keys, *[F.col(f"last.p.{p}").alias(p) for p in payload])
 
 
-def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str, bounded_groups: bool = False) -> DataFrame:
     """Rows whose ``value`` equals the maximum of their group; all ties kept.
 
-    The per-group maxima are one row per group, so the join back is planned as
-    a broadcast by adaptive execution once their real size is known.
+    The maxima are one row per group.  ``bounded_groups=True`` states that
+    the number of groups has a known small bound, and the maxima are then
+    copied to every executor so ``df`` is never shuffled by group; otherwise
+    adaptive execution chooses the join once their real size is known.
     """
     top = df.groupBy(*keys).agg(F.max(value).alias("__max"))
+    if bounded_groups:
+        top = F.broadcast(top)
     return df.join(top, list(keys), "inner").where(F.col(value) == F.col("__max")).drop("__max")

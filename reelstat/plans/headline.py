@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelstat.functions import period_label, profit_pct, release_year, word_count
 from reelstat.operators.filters import released_between, valid_financials, with_genre
 from reelstat.operators.joins import bounded_broadcast, catalogue_entry, catalogue_ids, genre_links
-from reelstat.operators.ranking import first_per_group
+from reelstat.operators.ranking import first_per_group, rows_at_group_max
 from reelstat.plans.sql_fragments import (
     CATALOGUE_ENTRY_SQL,
     LINKS_SQL,
@@ -42,16 +42,10 @@ def top_profit_per_year(movies: DataFrame, min_year: int = 2000) -> DataFrame:
     """Per release year from ``min_year``, every movie tied for the highest
     profit percentage; rows distinct on (year, id, title, profit)."""
     q = _profitable(movies, min_year).select("release_year", "movie_id", "title", "profit_pct")
-    # One row per year; years come from four-digit dates, so at most 10,000
-    # rows: a proven bound, so the maxima are copied to every executor and
-    # the movies are never shuffled by year.
-    top = q.groupBy("release_year").agg(F.max("profit_pct").alias("__max"))
-    return (
-        q.join(F.broadcast(top), "release_year")
-        .where(F.col("profit_pct") == F.col("__max"))
-        .select("release_year", "movie_id", "title", "profit_pct")
-        .distinct()
-    )
+    # Years come from four-digit dates, so there are at most 10,000 groups: the
+    # per-year maxima are copied to every executor and movies never shuffle
+    # by year.
+    return rows_at_group_max(q, ["release_year"], "profit_pct", bounded_groups=True).distinct()
 
 
 _QUALIFYING_SQL = f"""

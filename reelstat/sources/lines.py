@@ -39,7 +39,6 @@ def _dec(text: Column) -> Column:
 RATING_LINE_RE = (
     rf"^ *{_INT} *, *{_INT} *, *{_DEC} *, *{_INT} *\r?\z"
 )
-RATING_FIELDS = ["user_id", "movie_id", "rating", "rated_at"]
 
 
 def rating_text_fields(line: Column) -> Column:
@@ -100,7 +99,6 @@ MOVIE_LINE_RE = (
 # Successive fields of a line prefixed with one comma: each match is a comma
 # and one field, anchored (\G) where the previous match ended.
 _NEXT_FIELD = r'\G,("(?:[^"]++|"")*+"|[^",]*+)'
-MOVIE_FIELDS = ["movie_id", "title", "summary", "release_date", "runtime", "cost", "revenue", "popularity"]
 
 
 def _text(field: Column) -> Column:
