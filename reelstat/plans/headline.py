@@ -267,8 +267,7 @@ def top_reviewer_best_worst(ratings: DataFrame, movie_genres: DataFrame, movies:
 
     Semi-join reduction: the winners (one row per genre) cut the ratings down
     to the winners' own rows before they are joined to genres and the
-    catalogue; best and worst are picked on numbers, and titles are attached
-    to the two chosen movies per genre at the end.
+    catalogue, so best and worst are picked from a small candidate set.
     """
     # One row per genre, broadcast after its size is checked.
     winners = bounded_broadcast(_top_reviewers(counted_ratings(ratings, movie_genres, movies)))
@@ -279,26 +278,35 @@ def top_reviewer_best_worst(ratings: DataFrame, movie_genres: DataFrame, movies:
         .join(winners.select("user_id").distinct(), "user_id", "left_semi")
         .join(genre_links(movie_genres), "movie_id")
         .join(winners.select("genre", "user_id"), ["genre", "user_id"], "left_semi")
-        .join(entry.select("movie_id", "popularity"), "movie_id")
+        .join(entry.select("movie_id", "popularity", "title"), "movie_id")
     )
+    # Only the winners' own ratings remain, so titles ride along in the picks.
     best = first_per_group(
         cands,
         ["genre"],
         [("hi", "desc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
-        ["movie_id", "hi"],
-    ).select("genre", F.col("movie_id").alias("best_movie_id"), F.col("hi").alias("best_rating"))
+        ["movie_id", "title", "hi"],
+    ).select(
+        "genre",
+        F.col("movie_id").alias("best_movie_id"),
+        F.col("title").alias("best_title"),
+        F.col("hi").alias("best_rating"),
+    )
     worst = first_per_group(
         cands,
         ["genre"],
         [("lo", "asc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
-        ["movie_id", "lo"],
-    ).select("genre", F.col("movie_id").alias("worst_movie_id"), F.col("lo").alias("worst_rating"))
-    titles = entry.select("movie_id", "title")
+        ["movie_id", "title", "lo"],
+    ).select(
+        "genre",
+        F.col("movie_id").alias("worst_movie_id"),
+        F.col("title").alias("worst_title"),
+        F.col("lo").alias("worst_rating"),
+    )
+    # At most one row per winner each (counted above): copied to every executor.
     return (
-        winners.join(best, "genre", "left")
-        .join(worst, "genre", "left")
-        .join(titles.withColumnsRenamed({"movie_id": "best_movie_id", "title": "best_title"}), "best_movie_id", "left")
-        .join(titles.withColumnsRenamed({"movie_id": "worst_movie_id", "title": "worst_title"}), "worst_movie_id", "left")
+        winners.join(F.broadcast(best), "genre", "left")
+        .join(F.broadcast(worst), "genre", "left")
         .select(
             "genre",
             "user_id",
