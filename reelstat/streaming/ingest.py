@@ -6,6 +6,8 @@ rows to the ratings table, the other appends invalid lines to the quarantine.
 Both write through Spark's file sink, whose commit log makes each micro-batch
 visible exactly once, and whose checkpoint records the files already taken,
 so a stopped job resumes where it left off and never reads a file twice.
+Lines of a file name already taken in are dropped even when the file arrives
+again under another path.
 """
 
 from __future__ import annotations
@@ -20,11 +22,23 @@ from reelstat.sources.lines import parse_rating_lines
 
 
 def start_rating_ingest(
-    lines_stream: DataFrame, out_dir: str, available_now: bool = True, processing_time: str | None = None
+    lines_stream: DataFrame,
+    out_dir: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    skip_redelivered: bool = True,
 ) -> list[StreamingQuery]:
     """Start the two ingest queries writing under ``out_dir``: ``ratings``
-    (typed rows) and ``quarantine`` (file_name, line_no, line)."""
+    (typed rows) and ``quarantine`` (file_name, line_no, line).
+
+    With ``skip_redelivered`` a line whose (file_name, line_no) was already
+    taken in is dropped, so a file delivered again under a new path is not
+    read twice; the streaming de-duplication keeps one key per ingested line
+    in the state store.  Without it, files are told apart by path only.
+    """
     out = out_dir.rstrip("/")
+    if skip_redelivered:
+        lines_stream = lines_stream.dropDuplicates(["file_name", "line_no"])
     parsed = parse_rating_lines(lines_stream)
     outputs = {
         "ratings": parsed.where(F.col("valid")).select(*RATING_COLUMNS),

@@ -79,7 +79,11 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, small_dir, scratch
     rest.coalesce(1).write.mode("append").parquet(landing)
     for q in stream_ingest.start_rating_ingest(sources.line_stream(spark, landing), out):
         q.awaitTermination()
-    # A run with nothing new adds nothing.
+    # A run with nothing new adds nothing; a file delivered again under a new
+    # path is not taken in again.
+    for q in stream_ingest.start_rating_ingest(sources.line_stream(spark, landing), out):
+        q.awaitTermination()
+    first.coalesce(1).write.mode("append").parquet(landing)
     for q in stream_ingest.start_rating_ingest(sources.line_stream(spark, landing), out):
         q.awaitTermination()
     got = collections.Counter(map(tuple, stream_ingest.ingested_ratings(spark, out).collect()))
