@@ -150,3 +150,18 @@ def test_prediction_error_ranks_models(spark, medium_dir):
     assert set(got) == {"global_mean", "bias_model", "factor_model"}
     assert got["bias_model"]["rmse"] < got["global_mean"]["rmse"]
     assert got["global_mean"]["num_predicted"] == got["bias_model"]["num_predicted"] > 0
+
+
+def test_similar_items_falls_back_to_hashing_beyond_its_bound(spark, small_dir):
+    model = fit_factors(read_table(spark, small_dir, "ratings"), rank=4)
+    sims = similar_items(model.itemFactors, k=3, max_bytes=1).collect()
+    assert sims
+    by_movie = collections.defaultdict(list)
+    for r in sims:
+        assert r["movie_id"] != r["similar_movie_id"]
+        assert -1.0 - 1e-9 <= r["similarity"] <= 1.0 + 1e-9
+        by_movie[r["movie_id"]].append((r["rank"], r["similarity"]))
+    for ranks in by_movie.values():
+        ranks.sort()
+        assert [k for k, _ in ranks] == list(range(1, len(ranks) + 1)) and len(ranks) <= 3
+        assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
