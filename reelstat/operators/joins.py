@@ -108,20 +108,51 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 
 def repartition_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str] | str, strategy: str = "merge"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str] | str,
+    strategy: str = "merge",
+    salt_hot_keys: bool = False,
+    hot_share: float = 0.01,
+    salt_buckets: int = 16,
 ) -> DataFrame:
     """Inner equi-join that hash-partitions both sides on the key.
 
     ``strategy`` is 'merge' (sort-merge join) or 'shuffle_hash'.  Neither side
-    is copied whole; adaptive execution splits skewed key partitions.
+    is copied whole.  Adaptive execution splits skewed partitions at run
+    time; with ``salt_hot_keys`` the join also splits hot keys itself: keys
+    holding at least ``hot_share`` of the left rows (so at most
+    ``1 / hot_share`` keys) are spread over ``salt_buckets`` partitions on the
+    left, and their right rows are repeated once per bucket.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if strategy not in ("merge", "shuffle_hash"):
         raise ValueError("strategy must be 'merge' or 'shuffle_hash'")
     out_cols = list(dict.fromkeys(keys + left.columns + [c for c in right.columns if c not in keys]))
+    if salt_hot_keys:
+        hot = hot_keys(left, keys, hot_share).withColumn("__hot", F.lit(True))
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns], F.monotonically_increasing_id()), F.lit(salt_buckets))
+        left = left.join(hot, keys, "left").withColumn(
+            "__salt", F.when(F.col("__hot"), spread).otherwise(F.lit(0)).cast("int")
+        )
+        buckets = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+        right = right.join(hot, keys, "left").withColumn(
+            "__salt", F.explode(F.when(F.col("__hot"), buckets).otherwise(F.array(F.lit(0))))
+        )
+        keys = keys + ["__salt"]
     return left.hint(strategy).join(right.hint(strategy), keys, "inner").select(*out_cols)
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
+    """Keys holding at least ``share`` of the rows with non-null keys, ready
+    to broadcast: there are at most ``1 / share`` of them, and the written
+    list is counted before it is copied."""
+    present = df.where(F.coalesce(*[F.col(k).isNotNull() for k in keys]))
+    total = present.agg(F.count(F.lit(1)))
+    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    return bounded_broadcast(counts.where(F.col("__n") >= total.scalar() * F.lit(share)).select(*keys), int(1 / share) + 1)
+
+
 def genre_links(movie_genres: DataFrame) -> DataFrame:
     """Distinct (movie_id, genre) links with a non-null genre, compared exactly
     as stored (case and spaces matter)."""

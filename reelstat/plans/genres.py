@@ -271,8 +271,11 @@ REPARTITION_JOIN_RATINGS_GENRES_SQL = BROADCAST_JOIN_RATINGS_GENRES_SQL
 
 def repartition_join_ratings_genres(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Every rating paired with every genre row of its movie, by hash
-    partitioning both inputs on movie id (sort-merge join)."""
-    return repartition_join(ratings, movie_genres, "movie_id", strategy="merge").select(*_PAIR_COLS)
+    partitioning both inputs on movie id (sort-merge join).  Movies holding
+    at least 1% of the ratings are salted over several partitions."""
+    return repartition_join(ratings, movie_genres, "movie_id", strategy="merge", salt_hot_keys=True).select(
+        *_PAIR_COLS
+    )
 
 
 def ratings_genres_tagged_union(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:

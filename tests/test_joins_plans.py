@@ -115,3 +115,19 @@ def test_partition_count_does_not_change_answers(spark, small_dir):
         ]
 
     assert run(1) == run(7)
+
+
+def test_salted_repartition_join_spreads_hot_keys(spark, small_dir):
+    from reelstat.operators.joins import hot_keys
+
+    r = read_table(spark, small_dir, "ratings")
+    g = read_table(spark, small_dir, "movie_genres")
+    hot = {row[0] for row in hot_keys(r, ["movie_id"], 0.01).collect()}
+    counts = dict(r.where("movie_id IS NOT NULL").groupBy("movie_id").count().collect())
+    total = sum(counts.values())
+    assert hot == {m for m, c in counts.items() if c >= 0.01 * total} and hot
+    salted = repartition_join(r, g, "movie_id", salt_hot_keys=True, salt_buckets=5)
+    assert pairs(salted) == pairs(repartition_join(r, g, "movie_id"))
+    salted.collect()
+    text = plan_text(salted)
+    assert "SortMergeJoin" in text
