@@ -7,7 +7,8 @@ Two explicit strategies are offered for a many-to-many equi-join:
   and the copied side's bytes measured first; past either limit the join
   falls back to the shuffle strategy instead of risking executor memory.
 * ``repartition_join`` hash-partitions both sides on the key (sort-merge or
-  shuffled hash join).  Adaptive execution splits a skewed key's partition.
+  shuffled hash join).  Adaptive execution splits a skewed key's partition,
+  and hot keys can also be salted explicitly over several partitions.
 
 The other helpers express gather/expand patterns (tagged union, cogroup,
 pair expansion) with built-in operators.
