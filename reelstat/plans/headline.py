@@ -188,21 +188,16 @@ def counted_ratings(ratings: DataFrame, movie_genres: DataFrame, movies: DataFra
 
 
 def rating_pairs(ratings: DataFrame) -> DataFrame:
-    """One row per (user, movie) with a movie id: rows ``n``, non-null
-    ratings ``k``, highest ``hi`` and lowest ``lo`` rating.
+    """One row per (user, movie) with a movie id: its rows ``n`` and its
+    highest rating ``hi`` (null when all are null).
 
     A hash aggregate on the pair spreads hot movies and hot users over many
-    tasks and shrinks the input of every genre fan-out that follows.
+    tasks and shrinks the input of the genre fan-out that follows.
     """
     return (
         ratings.where(F.col("movie_id").isNotNull())
         .groupBy("user_id", "movie_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count("rating").alias("k"),
-            F.max("rating").alias("hi"),
-            F.min("rating").alias("lo"),
-        )
+        .agg(F.count(F.lit(1)).alias("n"), F.max("rating").alias("hi"))
     )
 
 
