@@ -101,22 +101,27 @@ RATINGS_DISTINCT_ROWS_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at
 
 def ratings_counts(ratings: DataFrame) -> DataFrame:
     """Whole-table exact counts: rows, users, movies, user-movie pairs and null
-    ratings.  Each distinct count is its own partial aggregate on its own key
-    before a final one-row aggregate."""
-    users = ratings.select("user_id").distinct().agg(F.count(F.lit(1)))
-    with_movie = ratings.where(F.col("movie_id").isNotNull())
-    movies = with_movie.select("movie_id").distinct().agg(F.count(F.lit(1)))
-    pairs = with_movie.select("user_id", "movie_id").distinct().agg(F.count(F.lit(1)))
-    # Each distinct count is a scalar subquery over its own partial aggregate.
-    return ratings.agg(
-        F.count(F.lit(1)).alias("num_rows"),
-        F.count_if(F.col("rating").isNull()).alias("null_ratings"),
+    ratings.
+
+    Ratings are reduced once to (user, movie) pairs with their row and
+    null-rating counts; every count is then taken over that pair table, whose
+    shuffle the three aggregates share.
+    """
+    pairs = ratings.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("rating").isNull()).alias("z")
+    )
+    users = pairs.select("user_id").distinct().agg(F.count(F.lit(1)))
+    movies = pairs.where(F.col("movie_id").isNotNull()).select("movie_id").distinct().agg(F.count(F.lit(1)))
+    return pairs.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("num_rows"),
+        F.count_if(F.col("movie_id").isNotNull()).cast("bigint").alias("num_pairs"),
+        F.coalesce(F.sum("z"), F.lit(0)).cast("bigint").alias("null_ratings"),
     ).select(
-        F.col("num_rows").cast("bigint"),
+        "num_rows",
         users.scalar().cast("bigint").alias("num_users"),
         movies.scalar().cast("bigint").alias("num_movies"),
-        pairs.scalar().cast("bigint").alias("num_pairs"),
-        F.col("null_ratings").cast("bigint"),
+        "num_pairs",
+        "null_ratings",
     )
 
 
