@@ -174,12 +174,20 @@ ORDER BY rank LIMIT 20
 
 def genres_by_movie(movie_genres: DataFrame) -> DataFrame:
     """Per movie id in the bridge, its non-null genres (repeats kept, sorted
-    by code point) and the number of distinct genres.  A movie's list is
-    bounded by its own bridge rows."""
-    return movie_genres.groupBy("movie_id").agg(
-        F.sort_array(F.collect_list("genre")).alias("genres"),
-        F.count_distinct("genre").cast("int").alias("num_genres"),
+    by code point) and the number of distinct genres.
+
+    Rows are first counted per (movie, genre), so the per-movie aggregate
+    holds one entry per distinct genre however often a row repeats; the
+    repeats are restored with ``array_repeat`` when the list is built.
+    """
+    per = movie_genres.groupBy("movie_id", "genre").agg(F.count(F.lit(1)).alias("n"))
+    entry = F.when(F.col("genre").isNotNull(), F.struct("genre", "n"))
+    lists = per.groupBy("movie_id").agg(
+        F.sort_array(F.collect_list(entry)).alias("g"),
+        F.count("genre").cast("int").alias("num_genres"),
     )
+    expanded = F.flatten(F.transform("g", lambda x: F.array_repeat(x["genre"], x["n"].cast("int"))))
+    return lists.select("movie_id", expanded.alias("genres"), "num_genres")
 
 
 GENRES_BY_MOVIE_SQL = """
