@@ -227,10 +227,16 @@ def cogroup_chunks(
     lg = chunked.groupBy(key, "chunk").agg(
         F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in left_cols]))).alias(left_name)
     )
+    # Right values are counted per (key, value) first, so each key's
+    # aggregate holds one entry per distinct value; repeats are restored
+    # with array_repeat.  Null values sort first.
     rg = (
         right.where(F.col(key).isNotNull())
+        .groupBy(key, F.col(right_col).alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy(key)
-        .agg(F.transform(F.sort_array(F.collect_list(F.struct(F.col(right_col).alias("v")))), lambda s: s["v"]).alias(right_name))
+        .agg(F.sort_array(F.collect_list(F.struct("v", "n"))).alias("__vals"))
+        .select(key, F.flatten(F.transform("__vals", lambda x: F.array_repeat(x["v"], x["n"].cast("int")))).alias(right_name))
     )
     empty_left = F.array().cast(lg.schema[left_name].dataType)
     empty_right = F.array().cast(rg.schema[right_name].dataType)
