@@ -240,11 +240,14 @@ SELECT genre, user_id, CAST(num_ratings AS BIGINT) AS num_ratings FROM w
 
 def top_reviewer_ratings(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
     """Every counted rating that each genre's top reviewer gave in that genre."""
-    rated = counted_ratings(ratings, movie_genres, movies)
     # One row per genre, broadcast after its size is checked.
-    winners = bounded_broadcast(_top_reviewers(rated).select("genre", "user_id"))
-    return rated.join(winners, ["genre", "user_id"], "left_semi").select(
-        "user_id", "movie_id", "rating", "rated_at", "genre"
+    winners = bounded_broadcast(_top_reviewers(counted_ratings(ratings, movie_genres, movies)).select("genre", "user_id"))
+    # Second pass: keep the winners' own ratings before the genre fan-out.
+    mine = ratings.join(F.broadcast(winners.select("user_id").distinct()), "user_id", "left_semi")
+    return (
+        counted_ratings(mine, movie_genres, movies)
+        .join(winners, ["genre", "user_id"], "left_semi")
+        .select("user_id", "movie_id", "rating", "rated_at", "genre")
     )
 
 
