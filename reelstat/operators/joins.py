@@ -145,13 +145,15 @@ def repartition_join(
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
-    """Keys holding at least ``share`` of the rows with non-null keys, ready
-    to broadcast: there are at most ``1 / share`` of them, and the written
-    list is counted before it is copied."""
+    """Keys holding at least ``share`` of the rows with non-null keys, marked
+    for broadcast.  At most ``1 / share`` keys can each hold that share, so
+    the list is bounded by construction; it is written once (so the joins
+    that use it do not recompute it) and counted before it is copied."""
     present = df.where(F.coalesce(*[F.col(k).isNotNull() for k in keys]))
     total = present.agg(F.count(F.lit(1)))
     counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    return bounded_broadcast(counts.where(F.col("__n") >= total.scalar() * F.lit(share)).select(*keys), int(1 / share) + 1)
+    hot = counts.where(F.col("__n") >= total.scalar() * F.lit(share)).select(*keys)
+    return bounded_broadcast(hot, int(1 / share) + 1)
 
 
 def genre_links(movie_genres: DataFrame) -> DataFrame:
