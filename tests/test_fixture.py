@@ -121,3 +121,31 @@ def test_equal_rating_and_popularity_goes_to_lower_movie_id(spark):
     ratings = spark.createDataFrame([(1, 12, 4.0, 1), (1, 11, 4.0, 2)], schemas.RATINGS)
     (row,) = rows(headline.top_reviewer_best_worst(ratings, genres, movies))
     assert row[3] == 11 and row[6] == 11
+
+
+def test_winner_without_rated_candidates_gets_null_picks(spark):
+    from reelstat import schemas
+
+    # Made-up rows: user 1 leads Horror with two null ratings; user 2 rates once.
+    movies = spark.createDataFrame(
+        [(1, "One", None, "2001-01-01", 1.0, 1, 2, 1.0), (2, "Two", None, "2001-01-01", 1.0, 1, 2, 2.0)],
+        schemas.MOVIES,
+    )
+    genres = spark.createDataFrame([(1, "Horror"), (2, "Horror")], schemas.MOVIE_GENRES)
+    ratings = spark.createDataFrame([(1, 1, None, 1), (1, 2, None, 2), (2, 2, 4.0, 3)], schemas.RATINGS)
+    assert rows(headline.top_reviewer_best_worst(ratings, genres, movies)) == [
+        ("Horror", 1, 2, None, None, None, None, None, None)
+    ]
+
+
+def test_favourite_skips_top_counter_without_catalogued_movie(spark):
+    from reelstat import schemas
+
+    # Made-up rows: user 1 rates the uncatalogued movie 9 three times; user 2
+    # rates catalogued movie 1 twice, so user 2's rating is the favourite.
+    movies = spark.createDataFrame([(1, "One", None, "2001-01-01", 1.0, 1, 2, 1.0)], schemas.MOVIES)
+    genres = spark.createDataFrame([(1, "Drama"), (9, "Drama")], schemas.MOVIE_GENRES)
+    ratings = spark.createDataFrame(
+        [(1, 9, 5.0, 1), (1, 9, 5.0, 2), (1, 9, 4.0, 3), (2, 1, 3.0, 4), (2, 1, 3.5, 5)], schemas.RATINGS
+    )
+    assert rows(headline.top_reviewer_favourite(ratings, genres, movies)) == [("Drama", 2, 2, 1, "One", 3.5)]
