@@ -246,7 +246,7 @@ def top_reviewer_ratings(ratings: DataFrame, movie_genres: DataFrame, movies: Da
     mine = ratings.join(F.broadcast(winners.select("user_id").distinct()), "user_id", "left_semi")
     return (
         counted_ratings(mine, movie_genres, movies)
-        .join(winners, ["genre", "user_id"], "left_semi")
+        .join(F.broadcast(winners), ["genre", "user_id"], "left_semi")
         .select("user_id", "movie_id", "rating", "rated_at", "genre")
     )
 
@@ -273,9 +273,9 @@ def top_reviewer_best_worst(ratings: DataFrame, movie_genres: DataFrame, movies:
     cands = (
         ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
         .select("user_id", "movie_id", F.col("rating").alias("hi"), F.col("rating").alias("lo"))
-        .join(winners.select("user_id").distinct(), "user_id", "left_semi")
+        .join(F.broadcast(winners.select("user_id").distinct()), "user_id", "left_semi")
         .join(genre_links(movie_genres), "movie_id")
-        .join(winners.select("genre", "user_id"), ["genre", "user_id"], "left_semi")
+        .join(F.broadcast(winners.select("genre", "user_id")), ["genre", "user_id"], "left_semi")
         .join(entry.select("movie_id", "popularity", "title"), "movie_id")
     )
     # Only the winners' own ratings remain, so titles ride along in the picks.
