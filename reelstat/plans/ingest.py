@@ -13,6 +13,8 @@ sees exactly what was stored.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,23 @@ from reelstat.schemas import MOVIE_COLUMNS, RATING_COLUMNS
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line"]
 
 
+def new_version_name() -> str:
+    """A sortable, unique version folder name: ``version=<UTC timestamp>``."""
+    return "version=" + datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+
+
+def latest_catalogue_version(spark: SparkSession, root: str) -> DataFrame:
+    """The newest catalogue version under ``root`` (folders ``version=...``).
+
+    Only folder names are compared; the filter on the version column prunes
+    every other version's files from the scan.
+    """
+    schema = T.StructType([*schemas.MOVIES.fields, T.StructField("version", T.StringType())])
+    versions = spark.read.schema(schema).parquet(root)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).select(*MOVIE_COLUMNS)
+
+
 def _write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 

@@ -9,8 +9,6 @@ shared work folder from the session (``reelstat.session.work_dir``).
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat import schemas
@@ -335,8 +333,8 @@ def catalogue_upsert(
 ) -> DataFrame:
     movies, lines = _t(spark, data_dir, fmt, "movies", "movie_lines")
     out = _out(spark, "catalogue_upsert", out_dir)
-    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return ingest.catalogue_upsert(spark, movies, lines, f"{out}/movies/version={version}", f"{out}/quarantine/version={version}")
+    version = ingest.new_version_name()
+    return ingest.catalogue_upsert(spark, movies, lines, f"{out}/movies/{version}", f"{out}/quarantine/{version}")
 
 
 def ingest_quality_report(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -236,3 +236,16 @@ def test_jobs_give_the_same_answer_from_csv_tables(spark, small_dir, scratch):
         from_csv = normalise(job(spark, scratch, fmt="csv").collect(), places=9)
         from_parquet = normalise(job(spark, small_dir).collect(), places=9)
         assert from_csv == from_parquet, job.__name__
+
+
+def test_latest_catalogue_version_is_read(spark, small_dir, scratch):
+    import time
+
+    movies = read_table(spark, small_dir, "movies")
+    lines = read_table(spark, small_dir, "movie_lines")
+    root = f"{scratch}/catalogue"
+    first = ingest.catalogue_upsert(spark, movies, lines.where("line_no <= 10"), f"{root}/{ingest.new_version_name()}", f"{scratch}/q1")
+    time.sleep(0.01)
+    second = ingest.catalogue_upsert(spark, first, lines, f"{root}/{ingest.new_version_name()}", f"{scratch}/q2")
+    got = ingest.latest_catalogue_version(spark, root)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, second.collect()), key=str)
