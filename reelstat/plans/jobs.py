@@ -201,6 +201,11 @@ def movie_rating_trend(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     return rating_plans.movie_rating_trend(ratings)
 
 
+def user_activity_sessions(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.user_activity_sessions(ratings)
+
+
 def heavy_hitter_movies(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     (ratings,) = _t(spark, data_dir, fmt, "ratings")
     return rating_plans.heavy_hitter_movies(ratings)

@@ -8,7 +8,7 @@ task holding a group's whole set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions import utc_day, utc_year
@@ -254,3 +254,73 @@ SELECT movie_id, CAST(year(DATE '1970-01-01' + CAST(floor(rated_at / 86400) AS I
 FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def user_activity_sessions(ratings: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 86400) -> DataFrame:
+    """Per user, each run of ratings with no gap longer than ``gap_seconds``
+    between consecutive rating times: start, end, duration, rows and mean
+    non-null rating.  Rows without a rating time are ignored.
+
+    Sessions are first found inside (user, time bucket) groups, so a very
+    active user is spread over many tasks by time.  Only a bucket's first and
+    last session can continue into a neighbouring bucket (buckets are longer
+    than the gap), so only those, at most two per user and bucket, are merged
+    across buckets with a per-user window.
+    """
+    if bucket_seconds <= gap_seconds:
+        raise ValueError("bucket_seconds must exceed gap_seconds")
+    gap, width = F.lit(gap_seconds), F.lit(bucket_seconds)
+    r = (
+        ratings.where(F.col("rated_at").isNotNull())
+        .select("user_id", "rated_at", "rating")
+        .withColumn("bucket", F.floor(F.col("rated_at") / width))
+    )
+    w = Window.partitionBy("user_id", "bucket").orderBy("rated_at")
+    prev = F.lag("rated_at").over(w)
+    starts = r.withColumn("new", F.when(prev.isNull() | (F.col("rated_at") - prev > gap), 1).otherwise(0))
+    local = (
+        starts.withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("user_id", "bucket", "sid")
+        .agg(
+            F.min("rated_at").alias("first"),
+            F.max("rated_at").alias("last"),
+            F.count(F.lit(1)).alias("n"),
+            F.count("rating").alias("k"),
+            F.sum("rating").alias("s"),
+        )
+    )
+    lo = F.col("bucket") * width
+    edge = ((F.col("first") - lo) <= gap) | ((lo + width - F.col("last")) <= gap)
+    local = local.withColumn("edge", edge)
+    inner = local.where(~F.col("edge")).drop("edge", "bucket", "sid")
+    # At most two edge sessions per user and bucket reach this window.
+    wu = Window.partitionBy("user_id").orderBy("first", "last")
+    prev_last = F.lag("last").over(wu)
+    edges = local.where(F.col("edge")).withColumn(
+        "new", F.when(prev_last.isNull() | (F.col("first") - prev_last > gap), 1).otherwise(0)
+    )
+    merged = (
+        edges.withColumn("grp", F.sum("new").over(wu.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("user_id", "grp")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("k").alias("k"), F.sum("s").alias("s"))
+        .drop("grp")
+    )
+    return inner.unionByName(merged).select(
+        "user_id",
+        F.col("first").alias("session_start"),
+        F.col("last").alias("session_end"),
+        (F.col("last") - F.col("first")).alias("duration_seconds"),
+        F.col("n").cast("bigint").alias("num_rows"),
+        F.try_divide(F.col("s"), F.col("k").cast("double")).alias("avg_rating"),
+    )
+
+
+USER_ACTIVITY_SESSIONS_SQL = """
+WITH r AS (SELECT user_id, rated_at, rating FROM ratings WHERE rated_at IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(rated_at) OVER w IS NULL OR rated_at - lag(rated_at) OVER w > 1800 THEN 1 ELSE 0 END AS new_
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)),
+g AS (SELECT *, sum(new_) OVER (PARTITION BY user_id ORDER BY rated_at ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end,
+       max(rated_at) - min(rated_at) AS duration_seconds, CAST(count(*) AS BIGINT) AS num_rows, avg(rating) AS avg_rating
+FROM g GROUP BY user_id, sid
+"""

@@ -44,6 +44,7 @@ CASES = [
     ("uncatalogued_ratings", ratings.UNCATALOGUED_RATINGS_SQL),
     ("heavy_hitter_movies", ratings.HEAVY_HITTER_MOVIES_SQL),
     ("movie_rating_trend", ratings.MOVIE_RATING_TREND_SQL),
+    ("user_activity_sessions", ratings.USER_ACTIVITY_SESSIONS_SQL),
     ("user_genre_rating_counts", genres.USER_GENRE_RATING_COUNTS_SQL),
     ("ratings_enriched", genres.RATINGS_ENRICHED_SQL),
     ("genre_rating_by_period", genres.GENRE_RATING_BY_PERIOD_SQL),
