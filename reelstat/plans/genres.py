@@ -344,3 +344,38 @@ SELECT rating_year, genre, CAST(n AS BIGINT) AS num_ratings,
        CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY rating_year) AS share
 FROM c
 """
+
+
+def user_genre_drift(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
+    """Per user, UTC year of rating and genre: the user's ratings in the genre
+    that year and their share of the user's genre-linked ratings that year,
+    to follow how tastes shift.  A rating counts once for each distinct genre
+    of its movie; rows without a movie id or time are ignored.
+
+    Counted per (user, movie, year) before the genre join; the share is a
+    window over the already aggregated genres of one user-year.
+    """
+    per = (
+        ratings.where(F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull())
+        .groupBy("user_id", "movie_id", utc_year("rated_at").alias("rating_year"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = (
+        per.join(genre_links(movie_genres), "movie_id")
+        .groupBy("user_id", "rating_year", "genre")
+        .agg(F.sum("n").cast("bigint").alias("num_ratings"))
+    )
+    total = F.sum("num_ratings").over(Window.partitionBy("user_id", "rating_year"))
+    return counts.select("user_id", "rating_year", "genre", "num_ratings", (F.col("num_ratings") / total).alias("share"))
+
+
+USER_GENRE_DRIFT_SQL = f"""
+WITH c AS (
+  SELECT r.user_id, CAST(year(DATE '1970-01-01' + CAST(floor(r.rated_at / 86400) AS INTEGER)) AS INTEGER) AS rating_year,
+         l.genre, count(*) AS n
+  FROM ratings r JOIN {LINKS_SQL} l ON r.movie_id = l.movie_id
+  WHERE r.rated_at IS NOT NULL GROUP BY 1, 2, 3)
+SELECT user_id, rating_year, genre, CAST(n AS BIGINT) AS num_ratings,
+       CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY user_id, rating_year) AS share
+FROM c
+"""

@@ -279,6 +279,11 @@ def genre_share_by_rating_year(spark: SparkSession, data_dir: str, fmt: str = "p
     return genre_plans.genre_share_by_rating_year(ratings, genres)
 
 
+def user_genre_drift(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
+    return genre_plans.user_genre_drift(ratings, genres)
+
+
 def ratings_genres_cogroup_chunked(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
     return genre_plans.ratings_genres_cogroup_chunked(ratings, genres)

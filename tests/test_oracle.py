@@ -56,6 +56,7 @@ CASES = [
     ("repartition_join_ratings_genres", genres.REPARTITION_JOIN_RATINGS_GENRES_SQL),
     ("ratings_genres_tagged_union", genres.RATINGS_GENRES_TAGGED_UNION_SQL),
     ("genre_share_by_rating_year", genres.GENRE_SHARE_BY_RATING_YEAR_SQL),
+    ("user_genre_drift", genres.USER_GENRE_DRIFT_SQL),
     ("ratings_csv_to_parquet", ingest.RATINGS_CSV_TO_PARQUET_SQL),
     ("ratings_string_conform", ingest.RATINGS_STRING_CONFORM_SQL),
     ("ratings_typed_ingest", ingest.RATINGS_TYPED_INGEST_SQL),
