@@ -1,9 +1,12 @@
-"""Per-user, per-movie, per-day and whole-table rating statistics.
-
-All are single aggregates with map-side partial aggregation.  Exact distinct
-counts are computed by first reducing to the distinct (group, user) grain and
-then counting, which Spark plans as two partial aggregates rather than one
-task holding a group's whole set.
+"""Per-user, per-movie, per-day and whole-table rating statistics, the
+latest rating per pair, top-k reports, yearly trends and rating sessions.
+
+Most are single aggregates with map-side partial aggregation.  Exact
+distinct counts are computed by first reducing to the distinct (group, user)
+grain and then counting, which Spark plans as two partial aggregates rather
+than one task holding a group's whole set.  Sessions are built per (user,
+day) and merged only at day boundaries, so no user is processed whole in one
+task.
 """
 
 from __future__ import annotations
