@@ -93,7 +93,7 @@ def genre_rating_by_period(ratings: DataFrame, movie_genres: DataFrame, movies:
 
 _ENTRY_WITH_DATE_SQL = """(SELECT movie_id, release_date FROM (
     SELECT *, row_number() OVER (PARTITION BY movie_id
-        ORDER BY popularity DESC NULLS LAST, title ASC NULLS LAST) AS rn_
+        ORDER BY popularity DESC NULLS LAST, title ASC NULLS LAST, release_date ASC NULLS FIRST) AS rn_
     FROM movies) WHERE rn_ = 1)"""
 
 GENRE_RATING_BY_PERIOD_SQL = f"""

@@ -73,7 +73,9 @@ def top_profit_per_year_single(movies: DataFrame, min_year: int = 2000) -> DataF
 
 TOP_PROFIT_PER_YEAR_SINGLE_SQL = f"""
 WITH q AS ({_QUALIFYING_SQL}),
-r AS (SELECT *, row_number() OVER (PARTITION BY release_year ORDER BY profit_pct DESC, movie_id ASC) AS rn_ FROM q)
+r AS (SELECT *, row_number() OVER (PARTITION BY release_year ORDER BY profit_pct DESC, movie_id ASC,
+        title ASC NULLS FIRST, summary ASC NULLS FIRST, release_date ASC NULLS FIRST, runtime ASC NULLS FIRST,
+        cost ASC NULLS FIRST, revenue ASC NULLS FIRST, popularity ASC NULLS FIRST) AS rn_ FROM q)
 SELECT release_year, movie_id, title, summary, release_date, runtime, cost, revenue, popularity, profit_pct
 FROM r WHERE rn_ = 1 ORDER BY release_year DESC
 """

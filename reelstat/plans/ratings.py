@@ -282,7 +282,8 @@ def user_activity_sessions(ratings: DataFrame, gap_seconds: int = 1800, bucket_s
     prev = F.lag("rated_at").over(w)
     starts = r.withColumn("new", F.when(prev.isNull() | (F.col("rated_at") - prev > gap), 1).otherwise(0))
     local = (
-        starts.withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        # A range frame gives rows with equal times the same running count.
+        starts.withColumn("sid", F.sum("new").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy("user_id", "bucket", "sid")
         .agg(
             F.min("rated_at").alias("first"),
@@ -322,7 +323,8 @@ USER_ACTIVITY_SESSIONS_SQL = """
 WITH r AS (SELECT user_id, rated_at, rating FROM ratings WHERE rated_at IS NOT NULL),
 f AS (SELECT *, CASE WHEN lag(rated_at) OVER w IS NULL OR rated_at - lag(rated_at) OVER w > 1800 THEN 1 ELSE 0 END AS new_
       FROM r WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)),
-g AS (SELECT *, sum(new_) OVER (PARTITION BY user_id ORDER BY rated_at ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+g AS (SELECT *, sum(new_) OVER (PARTITION BY user_id ORDER BY rated_at
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
 SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end,
        max(rated_at) - min(rated_at) AS duration_seconds, CAST(count(*) AS BIGINT) AS num_rows, avg(rating) AS avg_rating
 FROM g GROUP BY user_id, sid
