@@ -379,3 +379,39 @@ SELECT user_id, rating_year, genre, CAST(n AS BIGINT) AS num_ratings,
        CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY user_id, rating_year) AS share
 FROM c
 """
+
+
+def popularity_rating_correlation(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre: the Pearson correlation between catalogue popularity and
+    mean rating over its rated catalogued movies with a popularity (each
+    movie weighing once), with the number of such movies.  Null when fewer
+    than two movies or no spread."""
+    means = (
+        ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("movie_id")
+        .agg(F.avg("rating").alias("movie_mean"))
+    )
+    pops = catalogue_entry(movies, ["popularity"]).where(F.col("popularity").isNotNull())
+    return (
+        means.join(pops, "movie_id")
+        .join(genre_links(movie_genres), "movie_id")
+        .groupBy("genre")
+        .agg(F.count(F.lit(1)).alias("num_movies"), F.corr("popularity", "movie_mean").alias("c"))
+        .select(
+            "genre",
+            "num_movies",
+            F.when(F.col("num_movies") >= 2, F.nanvl("c", F.lit(None).cast("double"))).alias("correlation"),
+        )
+    )
+
+
+POPULARITY_RATING_CORRELATION_SQL = f"""
+WITH m AS (SELECT movie_id, avg(rating) AS mm FROM ratings
+           WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id)
+SELECT l.genre, CAST(count(*) AS BIGINT) AS num_movies,
+       CASE WHEN count(*) >= 2 AND NOT isnan(corr(e.popularity, m.mm)) THEN corr(e.popularity, m.mm) END AS correlation
+FROM m JOIN {CATALOGUE_ENTRY_SQL} e ON m.movie_id = e.movie_id
+JOIN {LINKS_SQL} l ON m.movie_id = l.movie_id
+WHERE e.popularity IS NOT NULL
+GROUP BY l.genre
+"""

@@ -206,6 +206,11 @@ def user_activity_sessions(spark: SparkSession, data_dir: str, fmt: str = "parqu
     return rating_plans.user_activity_sessions(ratings)
 
 
+def rater_agreement(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.rater_agreement(ratings)
+
+
 def heavy_hitter_movies(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     (ratings,) = _t(spark, data_dir, fmt, "ratings")
     return rating_plans.heavy_hitter_movies(ratings)
@@ -284,6 +289,11 @@ def user_genre_drift(spark: SparkSession, data_dir: str, fmt: str = "parquet") -
     return genre_plans.user_genre_drift(ratings, genres)
 
 
+def popularity_rating_correlation(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    ratings, genres, movies = _t(spark, data_dir, fmt, "ratings", "movie_genres", "movies")
+    return genre_plans.popularity_rating_correlation(ratings, genres, movies)
+
+
 def ratings_genres_cogroup_chunked(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
     return genre_plans.ratings_genres_cogroup_chunked(ratings, genres)

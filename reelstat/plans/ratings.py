@@ -329,3 +329,32 @@ SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end,
        max(rated_at) - min(rated_at) AS duration_seconds, CAST(count(*) AS BIGINT) AS num_rows, avg(rating) AS avg_rating
 FROM g GROUP BY user_id, sid
 """
+
+
+def rater_agreement(ratings: DataFrame, high: float = 4.0, low: float = 2.0) -> DataFrame:
+    """Per movie with at least two non-null ratings: how much raters agree.
+    The count, mean and sample standard deviation of its ratings, and the
+    shares of ratings at or above ``high`` and at or below ``low``; a high
+    spread with both shares large marks a divisive movie."""
+    return (
+        ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("movie_id")
+        .agg(
+            F.count(F.lit(1)).alias("num_ratings"),
+            F.avg("rating").alias("avg_rating"),
+            F.stddev_samp("rating").alias("stddev_rating"),
+            F.avg((F.col("rating") >= F.lit(high)).cast("double")).alias("share_high"),
+            F.avg((F.col("rating") <= F.lit(low)).cast("double")).alias("share_low"),
+        )
+        .where(F.col("num_ratings") >= 2)
+    )
+
+
+RATER_AGREEMENT_SQL = """
+SELECT movie_id, CAST(count(*) AS BIGINT) AS num_ratings, avg(rating) AS avg_rating,
+       stddev_samp(rating) AS stddev_rating,
+       avg(CASE WHEN rating >= 4.0 THEN 1.0 ELSE 0.0 END) AS share_high,
+       avg(CASE WHEN rating <= 2.0 THEN 1.0 ELSE 0.0 END) AS share_low
+FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL
+GROUP BY movie_id HAVING count(*) >= 2
+"""

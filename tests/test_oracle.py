@@ -45,6 +45,7 @@ CASES = [
     ("heavy_hitter_movies", ratings.HEAVY_HITTER_MOVIES_SQL),
     ("movie_rating_trend", ratings.MOVIE_RATING_TREND_SQL),
     ("user_activity_sessions", ratings.USER_ACTIVITY_SESSIONS_SQL),
+    ("rater_agreement", ratings.RATER_AGREEMENT_SQL),
     ("user_genre_rating_counts", genres.USER_GENRE_RATING_COUNTS_SQL),
     ("ratings_enriched", genres.RATINGS_ENRICHED_SQL),
     ("genre_rating_by_period", genres.GENRE_RATING_BY_PERIOD_SQL),
@@ -57,6 +58,7 @@ CASES = [
     ("ratings_genres_tagged_union", genres.RATINGS_GENRES_TAGGED_UNION_SQL),
     ("genre_share_by_rating_year", genres.GENRE_SHARE_BY_RATING_YEAR_SQL),
     ("user_genre_drift", genres.USER_GENRE_DRIFT_SQL),
+    ("popularity_rating_correlation", genres.POPULARITY_RATING_CORRELATION_SQL),
     ("ratings_csv_to_parquet", ingest.RATINGS_CSV_TO_PARQUET_SQL),
     ("ratings_string_conform", ingest.RATINGS_STRING_CONFORM_SQL),
     ("ratings_typed_ingest", ingest.RATINGS_TYPED_INGEST_SQL),
