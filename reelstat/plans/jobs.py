@@ -211,6 +211,11 @@ def rater_agreement(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
     return rating_plans.rater_agreement(ratings)
 
 
+def rating_value_drift(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    (ratings,) = _t(spark, data_dir, fmt, "ratings")
+    return rating_plans.rating_value_drift(ratings)
+
+
 def heavy_hitter_movies(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     (ratings,) = _t(spark, data_dir, fmt, "ratings")
     return rating_plans.heavy_hitter_movies(ratings)

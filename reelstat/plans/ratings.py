@@ -358,3 +358,28 @@ SELECT movie_id, CAST(count(*) AS BIGINT) AS num_ratings, avg(rating) AS avg_rat
 FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL
 GROUP BY movie_id HAVING count(*) >= 2
 """
+
+
+def rating_value_drift(ratings: DataFrame) -> DataFrame:
+    """Per UTC year of rating and rating value: the number of ratings and
+    their share of that year's non-null ratings, to see whether the rating
+    scale is used differently over time.  The share is a window over the few
+    values of one year, after aggregation."""
+    counts = (
+        ratings.where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
+        .groupBy(utc_year("rated_at").alias("rating_year"), "rating")
+        .agg(F.count(F.lit(1)).alias("num_ratings"))
+    )
+    total = F.sum("num_ratings").over(Window.partitionBy("rating_year"))
+    return counts.select("rating_year", "rating", "num_ratings", (F.col("num_ratings") / total).alias("share"))
+
+
+RATING_VALUE_DRIFT_SQL = """
+WITH c AS (
+  SELECT CAST(year(DATE '1970-01-01' + CAST(floor(rated_at / 86400) AS INTEGER)) AS INTEGER) AS rating_year,
+         rating, count(*) AS n
+  FROM ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL GROUP BY 1, 2)
+SELECT rating_year, rating, CAST(n AS BIGINT) AS num_ratings,
+       CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY rating_year) AS share
+FROM c
+"""

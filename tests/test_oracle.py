@@ -46,6 +46,7 @@ CASES = [
     ("movie_rating_trend", ratings.MOVIE_RATING_TREND_SQL),
     ("user_activity_sessions", ratings.USER_ACTIVITY_SESSIONS_SQL),
     ("rater_agreement", ratings.RATER_AGREEMENT_SQL),
+    ("rating_value_drift", ratings.RATING_VALUE_DRIFT_SQL),
     ("user_genre_rating_counts", genres.USER_GENRE_RATING_COUNTS_SQL),
     ("ratings_enriched", genres.RATINGS_ENRICHED_SQL),
     ("genre_rating_by_period", genres.GENRE_RATING_BY_PERIOD_SQL),
