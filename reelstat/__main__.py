@@ -19,6 +19,7 @@ from reelstat.plans import jobs
 
 
 def available() -> dict:
+    """Job name to job function, for every job in ``reelstat.plans.jobs``."""
     return {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -27,6 +28,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the chosen job, write or show its result."""
     p = argparse.ArgumentParser(prog="reelstat")
     p.add_argument("query", nargs="?")
     p.add_argument("--data", help="folder holding <table>.parquet or <table>.csv")

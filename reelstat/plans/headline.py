@@ -204,6 +204,7 @@ def rating_pairs(ratings: DataFrame) -> DataFrame:
 
 
 def genre_user_counts(rated: DataFrame) -> DataFrame:
+    """Counted rows per (genre, user), reduced map-side before the shuffle."""
     return rated.groupBy("genre", "user_id").agg(F.count(F.lit(1)).alias("num_ratings"))
 
 

@@ -106,6 +106,7 @@ def typed_movie_records(lines: DataFrame) -> DataFrame:
 
 
 def invalid_movie_lines(lines: DataFrame) -> DataFrame:
+    """Catalogue lines that fail validation, unchanged, for the quarantine."""
     return parse_movie_lines(lines).where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
 
 

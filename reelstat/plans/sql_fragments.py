@@ -13,6 +13,7 @@ RELEASE_YEAR_SQL = f"CAST(year({RELEASE_DATE_SQL}) AS INTEGER)"
 
 
 def period_sql(year_expr: str, start: int = 2000, end: int = 2019, width: int = 5) -> str:
+    """DuckDB expression of the period label of ``year_expr``."""
     lo = f"({year_expr} - (({year_expr} - {start}) % {width} + {width}) % {width})"
     return (
         f"(CASE WHEN {year_expr} BETWEEN {start} AND {end} "
@@ -21,6 +22,7 @@ def period_sql(year_expr: str, start: int = 2000, end: int = 2019, width: int =
 
 
 def word_count_sql(col: str, empty: int) -> str:
+    """DuckDB expression of the space-plus-one word count of ``col``."""
     return (
         f"(CASE WHEN {col} IS NULL OR length({col}) = 0 THEN {empty} "
         f"ELSE length({col}) - length(replace({col}, ' ', '')) + 1 END)"

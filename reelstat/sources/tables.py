@@ -21,6 +21,7 @@ MULTILINE_TABLES = {"movies"}
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` in ``data_dir``: ``<data_dir>/<name>.<fmt>``."""
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
@@ -38,6 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str, fmt: str = "parquet") -> list[DataFrame]:
+    """Several typed tables from one directory, in the order named."""
     return [read_table(spark, data_dir, n, fmt) for n in names]
 
 

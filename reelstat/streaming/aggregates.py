@@ -46,6 +46,7 @@ def start_user_means(ratings_stream: DataFrame, out_dir: str, **trigger) -> Stre
 
 
 def high_rater_share_result(spark: SparkSession, out_dir: str, threshold: float = 3.0) -> DataFrame:
+    """The high-rater share from the current per-user state."""
     u = current_rows(spark, out_dir, USER_STATE, ["user_id"])
     mean = F.try_divide(F.col("s"), F.col("k").cast("double"))
     counts = u.agg(F.count_if(mean > F.lit(threshold)).alias("users_above"), F.count(F.lit(1)).alias("users_total"))
@@ -74,6 +75,7 @@ def start_movie_means(ratings_stream: DataFrame, out_dir: str, **trigger) -> Str
 
 
 def genre_rating_summary_result(spark: SparkSession, out_dir: str, movie_genres: DataFrame) -> DataFrame:
+    """The genre summary from the current per-movie state and the bridge."""
     m = current_rows(spark, out_dir, MOVIE_MEAN_STATE, ["movie_id"])
     return (
         m.select("movie_id", (F.col("s") / F.col("k")).alias("movie_mean"))
@@ -104,6 +106,7 @@ def start_genre_user_counts(
 
 
 def top_reviewer_per_genre_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each genre's top reviewer from the current (genre, user) counts."""
     counts = current_rows(spark, out_dir, GENRE_USER_STATE, ["genre", "user_id"])
     return first_per_group(
         counts, ["genre"], [("num_ratings", "desc", "last"), ("user_id", "asc", "last")], ["user_id", "num_ratings"]
@@ -141,6 +144,7 @@ def start_daily_user_counts(
 
 
 def daily_rating_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per-day counts from the current (day, user) state."""
     d = current_rows(spark, out_dir, DAY_USER_STATE, ["day_start", "user_id"])
     return (
         d.groupBy(utc_day("day_start").alias("day"))
@@ -179,6 +183,7 @@ def start_movie_user_stats(ratings_stream: DataFrame, out_dir: str, **trigger) -
 
 
 def movie_rating_stats_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per-movie statistics from the current (movie, user) state."""
     m = current_rows(spark, out_dir, MOVIE_USER_STATE, ["movie_id", "user_id"])
     return m.groupBy("movie_id").agg(
         F.sum("n").cast("bigint").alias("num_rows"),

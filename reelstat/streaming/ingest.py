@@ -62,4 +62,5 @@ def ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The invalid lines committed so far, with file name and line number."""
     return spark.read.schema(schemas.LINES).parquet(f"{out_dir.rstrip('/')}/quarantine")
