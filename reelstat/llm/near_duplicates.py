@@ -5,9 +5,12 @@ circularly shifted by 1, 2, 3, ... places, gives every coordinate of its
 signature.  Documents that agree on all coordinates of a band become
 candidates, and a link counts only after the full shingle sets are compared.
 
-A bucket with many documents is never expanded into all its pairs: its members
-are first compared with its smallest id, and only documents that are still in
-different components afterwards are compared with each other.
+A bucket with many documents is never expanded into all its pairs.  Its members
+are compared with its hub, the most central of them.  That comparison also
+bounds how much two members can have in common: shingles of the hub that both
+kept, and shingles outside the hub that other members have too.  Only members
+still in different components, whose bound reaches the threshold, are compared
+with each other, so no link is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm.components import connected_components
 from reelstat.llm.text import LOWER_ASCII, WordHashes, keep_rows, mix, shingle_set, small_batches, utf8
-from reelstat.session import discard, materialize
+from reelstat.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -104,25 +107,34 @@ def sketch(docs: DataFrame, shingle: int = SHINGLE_WORDS, bands: int = BANDS, ro
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("body")).mapInArrow(run, schema)
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets reach the similarity."""
+def _compare(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Compare the full shingle sets of document pairs (``a``, ``b``).
+
+    Adds ``size_b``, the number of shingles in ``both``, and whether the pair is
+    ``similar``; ``extra`` lists those of ``b`` alone where half or more agree.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = WordHashes()
         words = lambda body: shingle_set(memo.of(body.translate(LOWER_ASCII).split()), shingle)
         last, left = None, None
         for batch in small_batches(batches, "body_b"):
-            keep = []
+            rows = []
             for a, body_a, body_b in zip(*(batch.column(c) for c in ("a", "body_a", "body_b")), strict=True):
                 if a.as_py() != last:  # pairs arrive sorted by a
                     last, left = a.as_py(), words(body_a.as_py())
                 right = words(body_b.as_py())
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(100 * both >= percent * (len(left) + len(right) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep))
+                extra = right[~np.isin(right, left, assume_unique=True)]
+                both = len(right) - len(extra)
+                either = len(left) + len(extra)
+                rows.append((len(right), both, 100 * both >= percent * either, extra.view(np.int64) if 2 * both >= either else None))
+            types = [pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns], names=["a", "b", "size_b", "both", "similar", "extra"])
 
     side = lambda c: texts.select(F.col("id").alias(c), F.col("body").alias(f"body_{c}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "body_a", "body_b").mapInArrow(run, "a long, b long")
+    joined = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "body_a", "body_b")
+    return joined.mapInArrow(run, "a long, b long, size_b long, both long, similar boolean, extra array<long>")
 
 
 def near_duplicates(
@@ -146,45 +158,46 @@ def near_duplicates(
     set_key = ["n_shingles", "set_a", "set_b"]
     nodes = materialize(linked.groupBy(*set_key).agg(F.min(F.struct("doc_id", "bands")).alias("m")).select(*set_key, "m.*"), "nodes")
     entries = nodes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    hubs = materialize(
-        entries.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1"), "hubs"
-    )
-    members = materialize(entries.join(hubs.select("band", "hub"), "band"), "bucket_members")
+    shared = materialize(entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shared_bands")
+    found = materialize(entries.join(shared, "band"), "bucket_members")
+    # The hub of a bucket is the member that shares most bands with others: the original among its edited copies.
+    weights = found.groupBy("id").agg((-F.sum("members")).alias("place"))
+    weighed = materialize(found.drop("members").join(weights, "id"), "bucket_members")
+    first = weighed.groupBy("band").agg(F.min(F.struct("place", "id", "n")).alias("h"))
+    hubs = materialize(first.select("band", F.col("h.id").alias("hub"), F.col("h.n").alias("hub_n")), "hubs")
+    members = materialize(weighed.drop("place").join(hubs, "band"), "bucket_members")
     involved = members.select("id").distinct()
     bodies = docs.select(F.col("doc_id").cast("long").alias("id"), utf8().alias("body"))
     texts = materialize(bodies.join(involved, "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
 
-    sizes = nodes.select(F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_n"))
     reach = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
-    stars = materialize(
-        members.where("id != hub").select("id", "n", "hub").distinct().join(sizes, "hub").where(reach(F.col("n"), F.col("hub_n"))),
-        "bucket_stars",
-    )
-    nearest = stars.groupBy("id").agg(F.min("hub").alias("hub"))
-    links = materialize(_similar_pairs(nearest.select(F.col("hub").alias("a"), F.col("id").alias("b")), texts, shingle, percent), "links")
+    stars = members.where((F.col("id") != F.col("hub")) & reach(F.col("n"), F.col("hub_n"))).select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    compared = materialize(_compare(stars.distinct(), texts, shingle, percent), "hub_pairs")
+    links = compared.where("similar").select("a", "b")
     groups = materialize(connected_components(links), "groups")
 
-    # Whatever two documents of one bucket are not yet in one group is compared now: hubs first, then the rest.
-    for step in ("hubs", "members"):
-        if step == "hubs":
-            pairs = stars.select(F.col("hub").alias("a"), F.col("id").alias("b"))
-            pairs = _labelled(_labelled(pairs, groups, "a"), groups, "b").where("group_a != group_b").select("a", "b")
-        else:
-            labelled = _labelled(members.select("band", "n", F.col("id").alias("a")), groups, "a")
-            split = labelled.groupBy("band").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high")).where("low != high")
-            open_members = materialize(labelled.join(split.select("band"), "band"), "open_buckets")
-            other = open_members.select("band", F.col("n").alias("m"), F.col("a").alias("b"), F.col("group_a").alias("group_b"))
-            pairs = (
-                open_members.join(other, "band")
-                .where((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & reach(F.col("n"), F.col("m")))
-                .select("a", "b")
-                .distinct()
-            )
-        more = _similar_pairs(pairs, texts, shingle, percent)
-        joined = materialize(links.unionByName(more), "links")
-        discard(links, groups)
-        links = joined
-        groups = materialize(connected_components(links), "groups")
+    # Of each member: what it shares with its hub, and what else it may share with another member.
+    extra = compared.select("a", "b", F.explode("extra").alias("shingle"))
+    repeated = materialize(extra.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared_extras")
+    counted = extra.join(repeated, ["a", "shingle"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("others"))
+    others = F.when(F.col("extra").isNull(), F.col("size_b") - F.col("both")).otherwise(F.coalesce("others", F.lit(0)))
+    facts = materialize(compared.join(counted, ["a", "b"], "left").select(F.col("a").alias("hub"), F.col("b").alias("id"), "both", others.alias("others")), "hub_facts")
+
+    labelled = _labelled(members.where("id != hub").select("band", "hub", "n", "id"), groups, "id")
+    split = labelled.groupBy("band").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low != high")
+    unsettled = materialize(
+        labelled.join(split.select("band"), "band")
+        .join(facts, ["hub", "id"], "left")
+        .select("band", "id", "n", F.col("group_id").alias("group"), F.coalesce("both", "n").alias("both"), F.coalesce("others", "n").alias("others")),
+        "unsettled_members",
+    )
+    x, y = unsettled.alias("x"), unsettled.alias("y")
+    most = F.least("x.both", "y.both") + F.least("x.others", "y.others")
+    possible = (100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)) & reach(F.col("x.n"), F.col("y.n"))
+    open_pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group")) & possible)
+    open_pairs = open_pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    more = _compare(open_pairs, texts, shingle, percent).where("similar").select("a", "b")
+    groups = materialize(connected_components(links.unionByName(more)), "groups")
 
     named = _labelled(nodes.select(*set_key, F.col("doc_id").alias("a")), groups, "a")
     by_set = materialize(named.select(*set_key, F.col("group_a").alias("component")), "set_groups")

@@ -30,7 +30,7 @@ from reelstat.session import discard, materialize
 MATCH = 100
 ANCHOR = 24
 _CHUNK = 1 << 20
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 SHARD_SEGMENTS = 2000  # most different segments of one anchor in a shard
 _ODD = 0x9E3779B97F4A7C15
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
