@@ -31,7 +31,7 @@ from reelstat.session import materialize
 
 WINDOW = 2048
 PACKET = 256
-_MEMO_WORDS = 600_000
+_MEMO_WORDS = 1_000_000
 
 _PACKETS = """part int, number long, source string, before long, doc_id long, start long, length long,
     doc_tokens long, ids binary"""
@@ -52,7 +52,7 @@ class WordEncoder(dict):
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def encode(self, words: list[bytes]) -> bytes:
-        new = list(set(words).difference(self))
+        new = [w for w in set(words) if w not in self]
         if len(self) + len(new) > _MEMO_WORDS:
             self.clear()
             new = list(set(words))

@@ -154,11 +154,11 @@ class PieceModel:
         cuts = [_CUTS.findall(self.processor.normalize(text)) if text else [] for text in texts]
         if len(self.memo) > _MEMO_CUTS:
             self.memo.clear()
-        new = {c for row in cuts for c in row}.difference(self.memo)
+        new = {c for row in cuts for c in row if c not in self.memo}
         indented = [c for c in new if c.startswith(SPACE_MARK * 2)]
         new.update(SPACE_MARK + word for c in indented if (word := c.lstrip(SPACE_MARK)))
         block, held = [], 0
-        for cut in new.difference(indented, self.memo, ["\n"]):
+        for cut in (c for c in new if c not in self.memo and c != "\n" and not c.startswith(SPACE_MARK * 2)):
             block.append(cut)
             held += len(cut)
             if held >= _BLOCK_CHARS:
