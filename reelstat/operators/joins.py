@@ -4,8 +4,8 @@ Two explicit strategies are offered for a many-to-many equi-join:
 
 * ``broadcast_join`` copies the side with fewer rows to every executor and
   streams the other side through without a shuffle.  Both sides are counted
-  and the copied side's bytes measured first; past either limit the join
-  falls back to the shuffle strategy instead of risking executor memory.
+  and the copied side's bytes measured first; past either limit the call
+  fails instead of risking executor memory.
 * ``repartition_join`` hash-partitions both sides on the key (sort-merge or
   shuffled hash join).  Adaptive execution splits a skewed key's partition,
   and hot keys can also be salted explicitly over several partitions.
@@ -16,7 +16,6 @@ pair expansion) with built-in operators.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -24,9 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstat.operators.ranking import first_per_group
-from reelstat.session import materialize
-
-log = logging.getLogger(__name__)
 
 # Upper bounds for a side copied to every executor.
 MAX_BROADCAST_ROWS = 5_000_000
@@ -70,7 +66,7 @@ def broadcast_join(
     The sides are counted first (for a table scan, a Parquet count reads
     only row-group metadata).  The chosen side is copied only if it has at
     most ``max_rows`` rows and, measured in one pass over those rows, at
-    most ``max_bytes``; otherwise the join shuffles both sides instead.
+    most ``max_bytes``; otherwise the call fails and names ``repartition_join``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if side == "auto":
@@ -83,8 +79,7 @@ def broadcast_join(
         raise ValueError("side must be 'auto', 'left' or 'right'")
     small = left if chosen == "left" else right
     if n > max_rows or _text_bytes(small) > max_bytes:
-        log.warning("broadcast side over its size bound; using a shuffle join")
-        return repartition_join(left, right, keys)
+        raise ValueError(f"the {chosen} side has {n} rows, over the bound for copying it to every executor; use repartition_join")
     out_cols = list(dict.fromkeys(keys + left.columns + [c for c in right.columns if c not in keys]))
     if chosen == "right":
         joined = left.join(F.broadcast(right), keys, "inner")
@@ -93,21 +88,6 @@ def broadcast_join(
     return joined.select(*out_cols)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A small derived table, ready to be copied to every executor.
-
-    The table is written once to the shared work folder (cutting its
-    lineage), its rows are counted from the written files, and it is marked
-    for broadcast only when the count is within ``max_rows``; a larger table
-    is returned unmarked and joins against it shuffle instead.
-    """
-    saved = materialize(df, "broadcast")
-    if saved.count() <= max_rows:
-        return F.broadcast(saved)
-    log.warning("derived table over %d rows; joining without broadcast", max_rows)
-    return saved
-
-
 def repartition_join(
     left: DataFrame,
     right: DataFrame,
@@ -148,12 +128,12 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """Keys holding at least ``share`` of the rows with non-null keys, marked
     for broadcast.  At most ``1 / share`` keys can each hold that share, so
     the list is bounded by construction; it is written once (so the joins
-    that use it do not recompute it) and counted before it is copied."""
+    that use it do not recompute it)."""
     present = df.where(F.coalesce(*[F.col(k).isNotNull() for k in keys]))
     total = present.agg(F.count(F.lit(1)))
     counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     hot = counts.where(F.col("__n") >= total.scalar() * F.lit(share)).select(*keys)
-    return bounded_broadcast(hot, int(1 / share) + 1)
+    return F.broadcast(materialize(hot, "hot_keys"))
 
 
 def genre_links(movie_genres: DataFrame) -> DataFrame:
@@ -210,7 +190,7 @@ def cogroup_chunks(
     """Gather, per key, the left rows and the right values side by side.
 
     A key's left rows are split into chunks of about ``chunk_rows`` (by a
-    hash of each row and its position), so no single row of the result, and
+    hash of each row's values, so a retried task chunks alike), so no single row of the result, and
     no task building it, holds an unbounded list however hot the key is.  Each
     chunk carries the key's full list of right values; a side without the key
     gives an empty list.  Lists are sorted ascending, nulls first, and keep
@@ -222,7 +202,7 @@ def cogroup_chunks(
     chunked = lk.join(counts, key).withColumn(
         "chunk",
         F.pmod(
-            F.xxhash64(*[F.col(c) for c in left_cols], F.monotonically_increasing_id()),
+            F.xxhash64(*[F.col(c) for c in left_cols]),
             F.ceil(F.col("__n") / F.lit(chunk_rows)),
         ).cast("int"),
     )

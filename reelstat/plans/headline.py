@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reelstat.functions import period_label, profit_pct, release_year, word_count
 from reelstat.operators.filters import released_between, valid_financials, with_genre
-from reelstat.operators.joins import bounded_broadcast, catalogue_entry, catalogue_ids, genre_links
-from reelstat.operators.ranking import first_per_group, rows_at_group_max
+from reelstat.operators.joins import catalogue_entry, catalogue_ids, genre_links
+from reelstat.operators.ranking import first_per_group, rows_at_group_max, sort_key
 from reelstat.plans.sql_fragments import (
     CATALOGUE_ENTRY_SQL,
     LINKS_SQL,
@@ -28,6 +28,7 @@ from reelstat.plans.sql_fragments import (
     word_count_sql,
 )
 from reelstat.schemas import MOVIE_COLUMNS
+from reelstat.session import materialize
 
 
 def _profitable(movies: DataFrame, min_year: int) -> DataFrame:
@@ -243,13 +244,13 @@ SELECT genre, user_id, CAST(num_ratings AS BIGINT) AS num_ratings FROM w
 
 def top_reviewer_ratings(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
     """Every counted rating that each genre's top reviewer gave in that genre."""
-    # One row per genre, broadcast after its size is checked.
-    winners = bounded_broadcast(_top_reviewers(counted_ratings(ratings, movie_genres, movies)).select("genre", "user_id"))
+    # One row per genre, written once: its real size then decides how it is joined.
+    winners = materialize(_top_reviewers(counted_ratings(ratings, movie_genres, movies)).select("genre", "user_id"))
     # Second pass: keep the winners' own ratings before the genre fan-out.
-    mine = ratings.join(F.broadcast(winners.select("user_id").distinct()), "user_id", "left_semi")
+    mine = ratings.join(winners.select("user_id").distinct(), "user_id", "left_semi")
     return (
         counted_ratings(mine, movie_genres, movies)
-        .join(F.broadcast(winners), ["genre", "user_id"], "left_semi")
+        .join(winners, ["genre", "user_id"], "left_semi")
         .select("user_id", "movie_id", "rating", "rated_at", "genre")
     )
 
@@ -270,44 +271,31 @@ def top_reviewer_best_worst(ratings: DataFrame, movie_genres: DataFrame, movies:
     to the winners' own rows before they are joined to genres and the
     catalogue, so best and worst are picked from a small candidate set.
     """
-    # One row per genre, broadcast after its size is checked.
-    winners = bounded_broadcast(_top_reviewers(counted_ratings(ratings, movie_genres, movies)))
+    # One row per genre, written once: its real size then decides how it is joined.
+    winners = materialize(_top_reviewers(counted_ratings(ratings, movie_genres, movies)))
     entry = catalogue_entry(movies)
     cands = (
         ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
         .select("user_id", "movie_id", F.col("rating").alias("hi"), F.col("rating").alias("lo"))
-        .join(F.broadcast(winners.select("user_id").distinct()), "user_id", "left_semi")
+        .join(winners.select("user_id").distinct(), "user_id", "left_semi")
         .join(genre_links(movie_genres), "movie_id")
-        .join(F.broadcast(winners.select("genre", "user_id")), ["genre", "user_id"], "left_semi")
+        .join(winners.select("genre", "user_id"), ["genre", "user_id"], "left_semi")
         .join(entry.select("movie_id", "popularity", "title"), "movie_id")
     )
-    # Only the winners' own ratings remain, so titles ride along in the picks.
-    best = first_per_group(
-        cands,
-        ["genre"],
-        [("hi", "desc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
-        ["movie_id", "title", "hi"],
-    ).select(
+    # Only the winners' own ratings remain, so titles ride along in the picks; one pass makes both.
+    tie = [("popularity", "desc", "last"), ("movie_id", "asc", "last")]
+    worst = F.min(F.struct(*sort_key([("lo", "asc", "last"), *tie]), F.struct("movie_id", "title", "lo").alias("p")))
+    picks = first_per_group(cands, ["genre"], [("hi", "desc", "last"), *tie], ["movie_id", "title", "hi"], extra={"worst": worst}).select(
         "genre",
         F.col("movie_id").alias("best_movie_id"),
         F.col("title").alias("best_title"),
         F.col("hi").alias("best_rating"),
+        F.col("worst.p.movie_id").alias("worst_movie_id"),
+        F.col("worst.p.title").alias("worst_title"),
+        F.col("worst.p.lo").alias("worst_rating"),
     )
-    worst = first_per_group(
-        cands,
-        ["genre"],
-        [("lo", "asc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
-        ["movie_id", "title", "lo"],
-    ).select(
-        "genre",
-        F.col("movie_id").alias("worst_movie_id"),
-        F.col("title").alias("worst_title"),
-        F.col("lo").alias("worst_rating"),
-    )
-    # At most one row per winner each (counted above): copied to every executor.
     return (
-        winners.join(F.broadcast(best), "genre", "left")
-        .join(F.broadcast(worst), "genre", "left")
+        winners.join(picks, "genre", "left")
         .select(
             "genre",
             "user_id",

@@ -227,8 +227,10 @@ SELECT {_conform_int_sql('col1')} AS user_id, {_conform_int_sql('col2')} AS movi
 _TEXT_RE2 = '(?:"(?:[^"]|"")*"|[^",]*)'
 _INT_RE2 = "[+-]?[0-9]+"
 _DEC_RE2 = "[+-]?[0-9]+(?:\\.[0-9]+)?"
+_OPT_INT_RE2, _OPT_DEC_RE2 = (f'(?:"(?:{n})?"|(?:{n})?)' for n in (_INT_RE2, _DEC_RE2))
 _MOVIE_LINE_RE2 = (
-    f"{_INT_RE2},{_TEXT_RE2},{_TEXT_RE2},{_TEXT_RE2},(?:{_DEC_RE2})?,(?:{_INT_RE2})?,(?:{_INT_RE2})?,(?:{_DEC_RE2})?"
+    f'(?:"{_INT_RE2}"|{_INT_RE2}),{_TEXT_RE2},{_TEXT_RE2},{_TEXT_RE2},'
+    f"{_OPT_DEC_RE2},{_OPT_INT_RE2},{_OPT_INT_RE2},{_OPT_DEC_RE2}"
 )
 
 
@@ -238,10 +240,11 @@ def _unquote_sql(c: str) -> str:
 
 _MOVIE_PARSED_CTE = f"""
   SELECT file_name, line_no, line, ok,
-         TRY_CAST(f[1] AS BIGINT) AS movie_id, {_unquote_sql('f[2]')} AS title, {_unquote_sql('f[3]')} AS summary,
-         {_unquote_sql('f[4]')} AS release_date, TRY_CAST(nullif(f[5], '') AS DOUBLE) AS runtime,
-         TRY_CAST(nullif(f[6], '') AS BIGINT) AS cost, TRY_CAST(nullif(f[7], '') AS BIGINT) AS revenue,
-         TRY_CAST(nullif(f[8], '') AS DOUBLE) AS popularity, f[6] <> '' AS has_cost, f[7] <> '' AS has_revenue
+         TRY_CAST({_unquote_sql('f[1]')} AS BIGINT) AS movie_id, {_unquote_sql('f[2]')} AS title, {_unquote_sql('f[3]')} AS summary,
+         {_unquote_sql('f[4]')} AS release_date, TRY_CAST({_unquote_sql('f[5]')} AS DOUBLE) AS runtime,
+         TRY_CAST({_unquote_sql('f[6]')} AS BIGINT) AS cost, TRY_CAST({_unquote_sql('f[7]')} AS BIGINT) AS revenue,
+         TRY_CAST({_unquote_sql('f[8]')} AS DOUBLE) AS popularity, {_unquote_sql('f[6]')} IS NOT NULL AS has_cost,
+         {_unquote_sql('f[7]')} IS NOT NULL AS has_revenue
   FROM (SELECT *, regexp_full_match(line, '{_MOVIE_LINE_RE2}') AS ok,
                regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^",]*)', 1) AS f FROM movie_lines)"""
 _MOVIE_VALID_SQL = (

@@ -27,6 +27,8 @@ _QUOTED = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # Fixed, or the first line break of a file would decide, even one within a quoted field.
+    "lineSep": "\n",
 }
 # The reader turns a quoted empty field into this marker, which is then mapped
 # back to empty text; Spark would otherwise read it as null.
@@ -70,7 +72,7 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
     for production tables.
     """
     return (
-        spark.read.options(header="false", inferSchema="true", quote='"', escape='"', multiLine="true")
+        spark.read.options(header="false", inferSchema="true", quote='"', escape='"', multiLine="true", lineSep="\n")
         .option("recursiveFileLookup", "true")
         .option("samplingRatio", sampling_ratio)
         .csv(path)

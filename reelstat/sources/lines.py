@@ -91,10 +91,11 @@ def conform_decimal(text: Column) -> Column:
 # long quoted summaries.
 _TEXT = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 # Eight fields: id, title, summary, release date, runtime, cost, revenue,
-# popularity; numbers unquoted, money integral, runtime and popularity
-# decimal, every field but the id may be empty.
+# popularity; money integral, runtime and popularity decimal, any field may be
+# quoted and every field but the id may be empty.
+_OPT_INT, _OPT_DEC = (rf'(?:"(?:{n})?"|(?:{n})?)' for n in (_INT, _DEC))
 MOVIE_LINE_RE = (
-    rf"^{_INT},{_TEXT},{_TEXT},{_TEXT},(?:{_DEC})?,(?:{_INT})?,(?:{_INT})?,(?:{_DEC})?\z"
+    rf'^(?:"{_INT}"|{_INT}),{_TEXT},{_TEXT},{_TEXT},{_OPT_DEC},{_OPT_INT},{_OPT_INT},{_OPT_DEC}\z'
 )
 # Successive fields of a line prefixed with one comma: each match is a comma
 # and one field, anchored (\G) where the previous match ended.
@@ -112,7 +113,7 @@ def _text(field: Column) -> Column:
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """``lines`` plus the eight typed catalogue fields and ``valid``.
 
-    Valid: one CSV record of exactly eight fields (quoted fields may hold
+    Valid: one CSV record of exactly eight fields (any may be quoted, and then hold
     commas and doubled quotes; an unclosed quote fails), a 64-bit integer id,
     integer or empty cost and revenue, decimal or empty runtime and
     popularity.  Text fields are kept exactly, untrimmed.
@@ -124,16 +125,16 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     typed = staged.select(
         *lines.columns,
         "__ok",
-        f[0].try_cast("bigint").alias("movie_id"),
+        _text(f[0]).try_cast("bigint").alias("movie_id"),
         _text(f[1]).alias("title"),
         _text(f[2]).alias("summary"),
         _text(f[3]).alias("release_date"),
-        F.nullif(f[4], F.lit("")).try_cast("double").alias("runtime"),
-        F.nullif(f[5], F.lit("")).try_cast("bigint").alias("cost"),
-        F.nullif(f[6], F.lit("")).try_cast("bigint").alias("revenue"),
-        F.nullif(f[7], F.lit("")).try_cast("double").alias("popularity"),
-        (F.length(f[5]) > 0).alias("__has_cost"),
-        (F.length(f[6]) > 0).alias("__has_revenue"),
+        _text(f[4]).try_cast("double").alias("runtime"),
+        _text(f[5]).try_cast("bigint").alias("cost"),
+        _text(f[6]).try_cast("bigint").alias("revenue"),
+        _text(f[7]).try_cast("double").alias("popularity"),
+        _text(f[5]).isNotNull().alias("__has_cost"),
+        _text(f[6]).isNotNull().alias("__has_revenue"),
     )
     # Integers of more than 18 digits may overflow 64 bits: try_cast gives null.
     valid = (

@@ -249,3 +249,22 @@ def test_latest_catalogue_version_is_read(spark, small_dir, scratch):
     second = ingest.catalogue_upsert(spark, first, lines, f"{root}/{ingest.new_version_name()}", f"{scratch}/q2")
     got = ingest.latest_catalogue_version(spark, root)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, second.collect()), key=str)
+
+
+@pytest.mark.parametrize("line_break", ["\r", "\r\n", "\n"])
+def test_line_breaks_in_the_first_title_lose_no_rows(spark, scratch, line_break):
+    titles = [f"one{line_break}two", "three", f"four{line_break}", "", None, "six"]
+    df = spark.createDataFrame([*enumerate(titles)], "movie_id long, title string").coalesce(1)
+    csv_io.write_csv(df, f"{scratch}/titles")
+    back = csv_io.read_csv(spark, f"{scratch}/titles", df.schema)
+    assert sorted(map(tuple, back.collect())) == [*enumerate(titles)]
+    assert csv_io.read_csv_inferred(spark, f"{scratch}/titles").count() == 6
+
+
+def test_quoted_numbers_are_valid(spark):
+    lines = ['"15","T",s,2001-01-01,"90","1","2","3.5"', '16,T,s,,"","",,""', '"",T,s,,,,,', '"1x",T,s,,,,,', '17,T,s,,,"1.5",,']
+    table = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_name string, line_no long, line string")
+    got = {r.line_no: r for r in parse_movie_lines(table).collect()}
+    assert [got[i].valid for i in range(5)] == [True, True, False, False, False]
+    assert (got[0].movie_id, got[0].runtime, got[0].cost, got[0].revenue, got[0].popularity) == (15, 90.0, 1, 2, 3.5)
+    assert (got[1].runtime, got[1].cost, got[1].popularity) == (None, None, None)

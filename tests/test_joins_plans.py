@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
-from reelstat.operators.joins import broadcast_join, bounded_broadcast, cogroup_chunks, explode_pairs, repartition_join
+from reelstat.operators.joins import broadcast_join, cogroup_chunks, explode_pairs, repartition_join
 from reelstat.plans import genres, headline, jobs
 from reelstat.sources import read_table
 
@@ -53,23 +54,18 @@ def test_broadcast_join_plans(spark, small_dir):
     m.collect()
     text = plan_text(m)
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
-    # Over its bound the broadcast falls back to a shuffle join, same rows.
-    f = broadcast_join(r, g, "movie_id", max_rows=10)
-    f.collect()
-    assert "BroadcastHashJoin" not in plan_text(f)
-    assert pairs(f.select("user_id", "movie_id", "rating", "rated_at", "genre")) == pairs(b)
+    # Over its bound the call fails and names the other join.
+    with pytest.raises(ValueError, match="repartition_join"):
+        broadcast_join(r, g, "movie_id", max_rows=10)
     # Left columns come first whichever side is copied.
     assert broadcast_join(r, g, "movie_id", side="left").columns == b.columns
 
 
-def test_bounded_broadcast_checks_its_size(spark, small_dir):
+def test_chunks_do_not_depend_on_partitioning(spark, small_dir):
+    r = read_table(spark, small_dir, "ratings").where("movie_id = 2")
     g = read_table(spark, small_dir, "movie_genres")
-    small = bounded_broadcast(g.select("genre").distinct())
-    joined = g.join(small, "genre")
-    joined.collect()
-    assert "BroadcastHashJoin" in plan_text(joined)
-    big = bounded_broadcast(g, max_rows=5)
-    assert big.count() == g.count()
+    chunks = lambda df: sorted(map(str, cogroup_chunks(df, g, "movie_id", ["user_id", "rating", "rated_at"], "genre", chunk_rows=50).where("movie_id = 2").collect()))
+    assert chunks(r) == chunks(r.repartition(7))
 
 
 def test_headline_plans_stay_in_the_jvm(spark, small_dir):
