@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         df.show(a.show, truncate=False)
     else:
         df.write.mode("errorifexists").parquet(a.out)
+    session.discard_all(spark)
     return 0
 
 
