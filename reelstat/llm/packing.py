@@ -32,6 +32,9 @@ from reelstat.session import materialize
 WINDOW = 2048
 PACKET = 256
 _MEMO_WORDS = 1_000_000
+# Unseen words are encoded this many to a call, with a control character between them.
+_JOINED_WORDS = 100
+_MARK = "\x01"
 
 _PACKETS = """part int, number long, source string, before long, doc_id long, start long, length long,
     doc_tokens long, ids binary"""
@@ -39,7 +42,7 @@ _PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id
     source string, ids binary"""
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Token ids of white-space separated words, as packed integers, remembered per word.
 
     Only for tokenizers that drop white space and never join text across it:
@@ -50,17 +53,35 @@ class WordEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def encode(self, words: list[bytes]) -> bytes:
-        new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > _MEMO_WORDS:
-            self.clear()
-            new = list(set(words))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False), strict=True):
-                self[word] = np.array(found.ids, self.dtype).tobytes()
-        return b"".join(map(self.__getitem__, words))
+        (self.mark,) = self._ids([_MARK])
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, self.dtype) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words together and cut the ids at the marks; one by one where the marks do not add up."""
+        texts = [w.decode() for w in words]
+        (ids,) = self._ids([f" {_MARK} ".join(texts)])
+        cuts = np.flatnonzero(ids == self.mark[0]) * ids.itemsize if len(self.mark) == 1 else ids[:0]
+        if len(cuts) == len(words) - 1:
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(words, [*cuts.tolist(), len(raw)], strict=True):
+                self.known[word] = raw[start:end]
+                start = end + ids.itemsize
+        else:
+            self.known.update(zip(words, (found.tobytes() for found in self._ids(texts)), strict=True))
+
+    def encode(self, texts: list[list[bytes]]) -> list[bytes]:
+        """The ids of each text, given as its words."""
+        words = set().union(*texts)
+        new = [*words.difference(self.known)]
+        if len(self.known) + len(new) > _MEMO_WORDS:
+            self.known.clear()
+            new = [*words]
+        for at in range(0, len(new), _JOINED_WORDS):
+            self._learn(new[at : at + _JOINED_WORDS])
+        return [b"".join(map(self.known.__getitem__, text)) for text in texts]
 
 
 @functools.cache
@@ -78,10 +99,11 @@ def token_packets(docs: DataFrame, tokenizer: str, source: str = "source", end_i
         encoder = _encoder(tokenizer)
         size, end = encoder.dtype.itemsize, np.array([end_id], encoder.dtype).tobytes()
         part, number, before = TaskContext.get().partitionId(), 0, {}
-        for batch in small_batches(batches, "body"):
+        for batch in small_batches(batches, "body", 2 << 20):
             rows = []
-            for doc_id, origin, body in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "source", "body")), strict=True):
-                ids = encoder.encode(body.split()) + end
+            encoded = encoder.encode([body.split() for body in batch.column("body").to_pylist()])
+            for doc_id, origin, ids in zip(batch.column("doc_id").to_pylist(), batch.column("source").to_pylist(), encoded, strict=True):
+                ids += end
                 total = len(ids) // size
                 for start in range(0, total, packet):
                     length = min(packet, total - start)

@@ -173,6 +173,17 @@ def test_packing_is_gapless_and_exact(docs, rows):
     assert all(n & (n - 1) == 0 and n <= 2048 for n in lengths)
 
 
+def test_words_encode_alike_together_and_alone():
+    path = vocabulary("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    # Made-up words: a control character, a lone combining accent, a no-break space, punctuation, digits.
+    odd = ["a\x01b", "\x01", "\u0301e", "\u00a0", "it's", "'s", "x,y;", "1234", "\U0001f600", "Ärger"]
+    plain = [f"w{i}rd{i * i}" for i in range(250)]
+    for words in (plain, odd, odd[2:], plain + odd, []):
+        (ids,) = packing.WordEncoder(path).encode([[w.encode() for w in words]])
+        assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+
+
 def test_mixture_weights_fill_windows(spark):
     pick = random.Random(2)
     text = lambda: " ".join(pick.choice(["red", "green", "blue"]) for _ in range(200))
