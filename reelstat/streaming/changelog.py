@@ -78,9 +78,10 @@ def start_changelog(
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        # Nothing written there yet.
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing written there yet
 
 
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, str] | None:

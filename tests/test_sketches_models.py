@@ -152,16 +152,19 @@ def test_prediction_error_ranks_models(spark, medium_dir):
     assert got["global_mean"]["num_predicted"] == got["bias_model"]["num_predicted"] > 0
 
 
-def test_similar_items_falls_back_to_hashing_beyond_its_bound(spark, small_dir):
-    model = fit_factors(read_table(spark, small_dir, "ratings"), rank=4)
-    sims = similar_items(model.itemFactors, k=3, max_bytes=1).collect()
-    assert sims
-    by_movie = collections.defaultdict(list)
-    for r in sims:
-        assert r["movie_id"] != r["similar_movie_id"]
-        assert -1.0 - 1e-9 <= r["similarity"] <= 1.0 + 1e-9
-        by_movie[r["movie_id"]].append((r["rank"], r["similarity"]))
-    for ranks in by_movie.values():
-        ranks.sort()
-        assert [k for k, _ in ranks] == list(range(1, len(ranks) + 1)) and len(ranks) <= 3
-        assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
+def test_similar_items_recall_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr("reelstat.operators.models._BLOCK", 500)  # several blocks a cell
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(4000, 8)) + 2 * rng.normal(size=(20, 8))[rng.integers(0, 20, 4000)]
+    # Ids beyond 32 bits, as the tables allow.
+    ids = np.arange(4000) + 2**40
+    factors = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "id long, features array<float>")
+    got = collections.defaultdict(set)
+    for r in similar_items(factors, k=10).collect():
+        got[r["movie_id"]].add(r["similar_movie_id"])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    np.fill_diagonal(cosine, -np.inf)
+    best = ids[np.argsort(-cosine, axis=1)[:, :10]]
+    assert all(len(got[int(i)]) == 10 for i in ids)
+    assert np.mean([len(got[int(i)] & set(row.tolist())) / 10 for i, row in zip(ids, best)]) >= 0.9
