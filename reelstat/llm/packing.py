@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import functools
 import os
+import string
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +37,7 @@ _MEMO_WORDS = 1_000_000
 # Unseen words are encoded this many to a call, with a control character between them.
 _JOINED_WORDS = 100
 _MARK = "\x01"
+_PUNCTUATION = string.punctuation.encode()
 
 _PACKETS = """part int, number long, source string, before long, doc_id long, start long, length long,
     doc_tokens long, ids binary"""
@@ -42,6 +45,11 @@ _PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id
     source string, ids binary"""
 
 
+def _is_latin(text: str) -> bool:
+    """Whether ``text`` is Latin letters that stay letters when composed and lower-cased."""
+    return text.lower().isalpha() and max(text) < "\u0250"
+
+
 class WordEncoder:
     """Token ids of white-space separated words, as packed integers, remembered per word.
 
@@ -54,12 +62,19 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         (self.mark,) = self._ids([_MARK])
-        self.known: dict[bytes, bytes] = {}
+        # Whether letters are lower-cased and kept apart from punctuation, so that words can share a stem.
+        word, stem, stop = self._ids(["Stems.", "stems", "."])
+        self.stems = [*word] == [*stem, *stop] and self._letters("stems") == stem.tobytes()
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, self.dtype) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _letters(self, stem: str) -> bytes:
+        """The ids of lower-case ASCII letters, which need no normalising or splitting."""
+        return array("H" if self.dtype.itemsize == 2 else "I", [token.id for token in self.tokenizer.model.tokenize(stem)]).tobytes()
+
+    def _learn_joined(self, words: list[bytes]) -> None:
         """Encode new words together and cut the ids at the marks; one by one where the marks do not add up."""
         texts = [w.decode() for w in words]
         (ids,) = self._ids([f" {_MARK} ".join(texts)])
@@ -72,15 +87,37 @@ class WordEncoder:
         else:
             self.known.update(zip(words, (found.tobytes() for found in self._ids(texts)), strict=True))
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words, those that end in letters and punctuation by their stem and the rest."""
+        parts, split = set(), []
+        for word in words:
+            stem = word.rstrip(_PUNCTUATION)
+            if self.stems and (stem.isalnum() or _is_latin(stem.decode())):
+                # Lower case first would change what other than ASCII letters compose to.
+                split.append((word, stem.lower() if stem.isascii() else stem, word[len(stem) :]))
+                parts.update(split[-1][1:])
+            else:
+                parts.add(word)
+        parts = parts.difference(self.known)
+        others = []
+        for part in parts:
+            if self.stems and part.isalpha():
+                self.known[part] = self._letters(part.decode())
+            else:
+                others.append(part)
+        for at in range(0, len(others), _JOINED_WORDS):
+            self._learn_joined(others[at : at + _JOINED_WORDS])
+        for word, stem, tail in split:
+            self.known[word] = self.known[stem] + self.known[tail]
+
     def encode(self, texts: list[list[bytes]]) -> list[bytes]:
         """The ids of each text, given as its words."""
         words = set().union(*texts)
-        new = [*words.difference(self.known)]
+        new = words.difference(self.known)
         if len(self.known) + len(new) > _MEMO_WORDS:
-            self.known.clear()
-            new = [*words]
-        for at in range(0, len(new), _JOINED_WORDS):
-            self._learn(new[at : at + _JOINED_WORDS])
+            self.known = {b"": b""}
+            new = words
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, text)) for text in texts]
 
 

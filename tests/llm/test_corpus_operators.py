@@ -176,8 +176,10 @@ def test_packing_is_gapless_and_exact(docs, rows):
 def test_words_encode_alike_together_and_alone():
     path = vocabulary("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    # Made-up words: a control character, a lone combining accent, a no-break space, punctuation, digits.
+    # Made-up words: a control character, combining accents, a no-break space, punctuation, digits, letters whose
+    # lower case or composed form holds a mark, and the name of a special token in capitals.
     odd = ["a\x01b", "\x01", "\u0301e", "\u00a0", "it's", "'s", "x,y;", "1234", "\U0001f600", "Ärger"]
+    odd += ["H\u0331.", "\u0130.", "\u0958.", "Été!!", "Stem's.", "STEM'", "a1B2...", "<|ENDOFTEXT|>", "x<|endoftext|>."]
     plain = [f"w{i}rd{i * i}" for i in range(250)]
     for words in (plain, odd, odd[2:], plain + odd, []):
         (ids,) = packing.WordEncoder(path).encode([[w.encode() for w in words]])
