@@ -150,6 +150,15 @@ def catalogue_ids(movies: DataFrame) -> DataFrame:
     return movies.where(F.col("movie_id").isNotNull()).select("movie_id").distinct()
 
 
+def unmatched(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Rows with a non-null ``key`` that the distinct keys ``known`` lack.
+
+    A left join to the written keys, marked, rather than an anti-join: there
+    adaptive execution splits the rows of a hot key over several tasks."""
+    marked = materialize(known.select(key, F.lit(True).alias("__known")), "known_keys")
+    return rows.where(F.col(key).isNotNull()).join(marked, key, "left").where(F.col("__known").isNull()).drop("__known")
+
+
 def catalogue_entry(movies: DataFrame, columns: Sequence[str] = ("title", "popularity")) -> DataFrame:
     """One row per movie id: the catalogue row with the greatest popularity
     (nulls last), then the smallest title (nulls last)."""
@@ -199,7 +208,7 @@ def cogroup_chunks(
     pairs gives exactly the inner join on ``key``.
     """
     lk = left.where(F.col(key).isNotNull())
-    counts = lk.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    counts = materialize(lk.groupBy(key).agg(F.count(F.lit(1)).alias("__n")), "key_counts")
     chunked = lk.join(counts, key).withColumn(
         "chunk",
         F.pmod(
@@ -207,7 +216,8 @@ def cogroup_chunks(
             F.ceil(F.col("__n") / F.lit(chunk_rows)),
         ).cast("int"),
     )
-    lg = chunked.groupBy(key, "chunk").agg(
+    # Dealt anew by chunk: after a join on the key alone a hot key would stay in one task.
+    lg = chunked.repartition(key, "chunk").groupBy(key, "chunk").agg(
         F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in left_cols]))).alias(left_name)
     )
     # Right values are counted per (key, value) first, so each key's

@@ -22,9 +22,11 @@ from reelstat.operators.joins import (
     genre_links,
     repartition_join,
     union_tagged,
+    unmatched,
 )
 from reelstat.operators.ranking import first_per_group
 from reelstat.plans.sql_fragments import CATALOGUE_ENTRY_SQL, LINKS_SQL, RELEASE_YEAR_SQL, period_sql
+from reelstat.session import materialize
 
 _PAIR_COLS = ["user_id", "movie_id", "rating", "rated_at", "genre"]
 
@@ -53,11 +55,14 @@ FROM ratings r JOIN {LINKS_SQL} l ON r.movie_id = l.movie_id GROUP BY r.user_id,
 
 def ratings_enriched(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rating of a catalogued movie, once per distinct genre of the movie,
-    with the movie's title and popularity."""
+    with the movie's title and popularity.
+
+    The two catalogue-sized tables are joined and written first: ratings then
+    pass through one join, in which a hot movie's ratings can be split."""
+    details = materialize(genre_links(movie_genres).join(catalogue_entry(movies), "movie_id"), "movie_details")
     return (
         ratings.where(F.col("movie_id").isNotNull())
-        .join(catalogue_entry(movies), "movie_id")
-        .join(genre_links(movie_genres), "movie_id")
+        .join(details, "movie_id")
         .select("user_id", "movie_id", "rating", "rated_at", "genre", "title", "popularity")
     )
 
@@ -225,9 +230,7 @@ def orphan_reference_counts(ratings: DataFrame, movie_genres: DataFrame, movies:
     """One row per reference check between catalogue, bridge and ratings,
     with the exact number of violations (0 when clean)."""
     ids = catalogue_ids(movies)
-    unknown_rating = (
-        ratings.where(F.col("movie_id").isNotNull()).join(ids, "movie_id", "left_anti").agg(F.count(F.lit(1)))
-    )
+    unknown_rating = unmatched(ratings, ids, "movie_id").agg(F.count(F.lit(1)))
     unknown_genre_row = movie_genres.join(ids, "movie_id", "left_anti").agg(F.count(F.lit(1)))
     linked = movie_genres.where(F.col("genre").isNotNull()).select("movie_id").distinct()
     without_genre = ids.join(linked, "movie_id", "left_anti").agg(F.count(F.lit(1)))

@@ -185,8 +185,9 @@ def summary_length_by_period_exact(movies: DataFrame, movie_genres: DataFrame) -
 def counted_ratings(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings of catalogued movies, one row per (rating, linked genre)."""
     # Links are restricted to catalogued movies first (catalogue-sized
-    # tables), so the ratings pass through a single join.
-    links = genre_links(movie_genres).join(catalogue_ids(movies), "movie_id", "left_semi")
+    # tables), so the ratings pass through a single join.  They are written,
+    # because a hot movie's ratings are only split when joined to a plain table.
+    links = materialize(genre_links(movie_genres).join(catalogue_ids(movies), "movie_id", "left_semi"), "links")
     return ratings.where(F.col("movie_id").isNotNull()).join(links, "movie_id")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions import utc_day, utc_year
-from reelstat.operators.joins import catalogue_entry, catalogue_ids
+from reelstat.operators.joins import catalogue_entry, catalogue_ids, unmatched
 from reelstat.operators.ranking import first_per_group
 from reelstat.plans.sql_fragments import CATALOGUE_ENTRY_SQL, UTC_DAY_SQL
 
@@ -209,10 +209,8 @@ ORDER BY rank LIMIT 100
 
 
 def uncatalogued_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings whose non-null movie id has no catalogue row (an anti-join)."""
-    return ratings.where(F.col("movie_id").isNotNull()).join(catalogue_ids(movies), "movie_id", "left_anti").select(
-        "user_id", "movie_id", "rating", "rated_at"
-    )
+    """Ratings whose non-null movie id has no catalogue row."""
+    return unmatched(ratings, catalogue_ids(movies), "movie_id").select("user_id", "movie_id", "rating", "rated_at")
 
 
 UNCATALOGUED_RATINGS_SQL = """

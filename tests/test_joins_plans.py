@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.joins import broadcast_join, cogroup_chunks, explode_pairs, repartition_join
 from reelstat.plans import genres, headline, jobs
+from reelstat.plans import ratings as rating_plans
 from reelstat.sources import read_table
 
 
@@ -127,3 +128,44 @@ def test_salted_repartition_join_spreads_hot_keys(spark, small_dir):
     salted.collect()
     text = plan_text(salted)
     assert "SortMergeJoin" in text
+
+
+def test_hot_movie_is_split_over_tasks(spark):
+    # Made-up tables: half of the ratings are of movie 1, movies from 40 on are not in the catalogue.
+    n = 60_000
+    ratings = spark.range(0, n, 1, 12).select(
+        (F.col("id") % 5000).alias("user_id"),
+        F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 60).cast("long").alias("movie_id"),
+        (F.col("id") % 5 + 1).cast("double").alias("rating"),
+        F.xxhash64("id").alias("rated_at"),
+    )
+    movies = spark.range(2, 40).select(F.col("id").alias("movie_id"), F.lit("t").alias("title"), F.lit(1.0).alias("popularity"))
+    hot = spark.range(1, 2).select(F.col("id").alias("movie_id"), F.lit("t").alias("title"), F.lit(1.0).alias("popularity"))
+    links = spark.range(1, 40).select(F.col("id").alias("movie_id"), F.lit("Drama").alias("genre"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        full = movies.union(hot)
+        results = {
+            "top reviewer": (headline.top_reviewer_per_genre(ratings, links, full), 1),
+            "enriched": (genres.ratings_enriched(ratings, links, full), ratings.where("movie_id BETWEEN 1 AND 39").count()),
+            "uncatalogued": (rating_plans.uncatalogued_ratings(ratings, movies), ratings.where("movie_id NOT BETWEEN 2 AND 39").count()),
+            "chunks": (genres.ratings_genres_pair_expand_chunked(ratings, links, chunk_rows=1000), ratings.where("movie_id BETWEEN 1 AND 39").count()),
+        }
+        for name, (df, count) in results.items():
+            assert len(df.collect()) == count, name
+            assert "skew=true" in plan_text(df), name
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
