@@ -16,7 +16,7 @@ from reelstat.session import materialize
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents that are too short, repeat themselves or hold only boilerplate."""
+    """Cut out boilerplate lines; reject documents that are too short, repeat themselves or hold nothing else."""
     return line_quality.keep_good_documents(docs)
 
 

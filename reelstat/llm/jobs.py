@@ -34,7 +34,7 @@ def _vocabulary(name: str) -> str:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality measures of every document and whether it is kept."""
+    """Quality measures of every document, whether it is kept, and its text without boilerplate lines."""
     return line_quality.judge_documents(_table(spark, data_dir, "documents"))
 
 

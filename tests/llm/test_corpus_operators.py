@@ -220,6 +220,18 @@ def test_boilerplate_only_documents_are_rejected_but_one(spark):
     assert kept == {0, 8, 9, 10}
 
 
+def test_lines_above_the_limit_are_cut_out(spark):
+    menu, own = "Home  products", "thése are more than ten words that no other document has: "
+    texts = [f"{menu}\n{own}{i}\n\n{menu.upper() if i % 2 else menu}" for i in range(6)]
+    rows = [(i, t, "host", len(t)) for i, t in enumerate([*texts, texts[0]])] + [(9, texts[1], "other", len(texts[1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    expected = {i: t for i, t, _, _ in rows} | {i: f"{own}{i}\n" for i in range(1, 6)}
+    kept = line_quality.keep_good_documents(docs, max_documents=4)
+    assert kept.schema == docs.schema
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {i: (t, len(t)) for i, t in expected.items()}
+    assert {r.doc_id: r.text for r in line_quality.judge_documents(docs, max_documents=4).collect()} == expected
+
+
 def test_secrets_have_exact_positions(docs, rows):
     got = {r.doc_id: r for r in secrets.secret_digest(secrets.find_secrets(docs)).collect()}
     named = re.compile(secrets.ASSIGN.replace("(?i:", "(?:"), re.IGNORECASE | re.ASCII)
