@@ -8,7 +8,7 @@ candidates, and a link counts only after the full shingle sets are compared.
 A bucket with many documents is never expanded into all its pairs.  Its members
 are compared with its hub, the most central of them.  That comparison also
 bounds how much two members can have in common: shingles of the hub that both
-kept, and shingles outside the hub that other members have too.  Only members
+kept, and shingles outside the hub that other members may have too.  Only members
 still in different components, whose bound reaches the threshold, are compared
 with each other, so no link is lost.
 """
@@ -180,19 +180,23 @@ def near_duplicates(
     extra = compared.select("a", "b", F.explode("extra").alias("shingle"))
     repeated = materialize(extra.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared_extras")
     counted = extra.join(repeated, ["a", "shingle"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("others"))
-    others = F.when(F.col("extra").isNull(), F.col("size_b") - F.col("both")).otherwise(F.coalesce("others", F.lit(0)))
-    facts = materialize(compared.join(counted, ["a", "b"], "left").select(F.col("a").alias("hub"), F.col("b").alias("id"), "both", others.alias("others")), "hub_facts")
+    others = F.when(F.col("extra").isNotNull(), F.coalesce("others", F.lit(0)))
+    outside = F.col("size_b") - F.col("both")
+    facts = compared.join(counted, ["a", "b"], "left").select(F.col("a").alias("hub"), F.col("b").alias("id"), "both", outside.alias("outside"), others.alias("others"))
+    facts = materialize(facts, "hub_facts")
 
     labelled = _labelled(members.where("id != hub").select("band", "hub", "n", "id"), groups, "id")
     split = labelled.groupBy("band").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low != high")
     unsettled = materialize(
         labelled.join(split.select("band"), "band")
         .join(facts, ["hub", "id"], "left")
-        .select("band", "id", "n", F.col("group_id").alias("group"), F.coalesce("both", "n").alias("both"), F.coalesce("others", "n").alias("others")),
+        .select("band", "id", "n", F.col("group_id").alias("group"), F.coalesce("both", "n").alias("both"), F.coalesce("outside", "n").alias("outside"), "others"),
         "unsettled_members",
     )
     x, y = unsettled.alias("x"), unsettled.alias("y")
-    most = F.least("x.both", "y.both") + F.least("x.others", "y.others")
+    # What repeats among listed extras says nothing of a member whose extras are not listed.
+    listed = F.col("x.others").isNotNull() & F.col("y.others").isNotNull()
+    most = F.least("x.both", "y.both") + F.when(listed, F.least("x.others", "y.others")).otherwise(F.least("x.outside", "y.outside"))
     possible = (100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)) & reach(F.col("x.n"), F.col("y.n"))
     open_pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group")) & possible)
     open_pairs = open_pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()

@@ -28,6 +28,7 @@ from reelstat.llm import (
     url_rules,
 )
 from reelstat.llm.components import connected_components
+from reelstat.llm.text import WordHashes, shingle_set
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, kept string, component_id int, text_key int"
@@ -91,6 +92,20 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert len(set(group.values())) < len(group) - 10
 
 
+def test_members_far_from_their_hub_are_linked(spark):
+    # x and y share 70 of 80 words, but only 60 and 50 of them with the hub, which has 100.
+    for seed in range(1000):
+        w = [f"w{seed}x{i}" for i in range(120)]
+        texts = [" ".join(t) for t in (w[:100], w[40:], w[50:])]
+        memo = WordHashes()
+        sets = [shingle_set(memo.of(t.encode().split()), 1) for t in texts]
+        if len(set(near_duplicates.signatures(sets, 1).ravel().tolist())) == 1:
+            break
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs, shingle=1, bands=1, rows=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 1}
+
+
 def test_circulant_signatures_estimate_similarity():
     pick = np.random.default_rng(3)
     shared, left, right = (pick.integers(0, 2**63, n).astype(np.uint64) for n in (600, 200, 200))
