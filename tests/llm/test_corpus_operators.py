@@ -247,6 +247,14 @@ def test_lines_above_the_limit_are_cut_out(spark):
     assert {r.doc_id: r.text for r in line_quality.judge_documents(docs, max_documents=4).collect()} == expected
 
 
+def test_repeats_of_a_line_do_not_count_as_left_words(spark):
+    # Each text holds the same notice in two letter cases, which no repeated window covers whole.
+    notice = "all rights reserved by the makers of this fine site"
+    docs = spark.createDataFrame([(i, f"{notice}\n{i}\n{notice.upper()}", "host") for i in range(6)], "doc_id long, text string, source string")
+    got = {r.doc_id: (r.base_failed, r.n_left, r.kept) for r in line_quality.judge_documents(docs, max_documents=4).collect()}
+    assert got == {0: (False, 21, True)} | {i: (False, 1, False) for i in range(1, 6)}
+
+
 def test_secrets_have_exact_positions(docs, rows):
     got = {r.doc_id: r for r in secrets.secret_digest(secrets.find_secrets(docs)).collect()}
     named = re.compile(secrets.ASSIGN.replace("(?i:", "(?:"), re.IGNORECASE | re.ASCII)
