@@ -10,7 +10,8 @@ are compared with its hub, the most central of them.  That comparison also
 bounds how much two members can have in common: shingles of the hub that both
 kept, and shingles outside the hub that other members may have too.  Only members
 still in different components, whose bound reaches the threshold, are compared
-with each other, so no link is lost.
+with each other, so no link is lost.  Such pairs are formed from the members
+outside a bucket's largest component, so one large component costs no square.
 """
 
 from __future__ import annotations
@@ -193,13 +194,14 @@ def near_duplicates(
         .select("band", "id", "n", F.col("group_id").alias("group"), F.coalesce("both", "n").alias("both"), F.coalesce("outside", "n").alias("outside"), "others"),
         "unsettled_members",
     )
-    x, y = unsettled.alias("x"), unsettled.alias("y")
+    x, y = _outsiders(unsettled).alias("x"), unsettled.alias("y")
     # What repeats among listed extras says nothing of a member whose extras are not listed.
     listed = F.col("x.others").isNotNull() & F.col("y.others").isNotNull()
     most = F.least("x.both", "y.both") + F.when(listed, F.least("x.others", "y.others")).otherwise(F.least("x.outside", "y.outside"))
     possible = (100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)) & reach(F.col("x.n"), F.col("y.n"))
-    open_pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group")) & possible)
-    open_pairs = open_pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    once = (F.col("y.group") == F.col("x.largest")) | (F.col("x.id") < F.col("y.id"))
+    open_pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.group") != F.col("y.group")) & once & possible)
+    open_pairs = open_pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     more = _compare(open_pairs, texts, shingle, percent).where("similar").select("a", "b")
     groups = materialize(connected_components(links.unionByName(more)), "groups")
 
@@ -213,6 +215,13 @@ def near_duplicates(
     )
 
 
+def _outsiders(members: DataFrame) -> DataFrame:
+    """The members (``band``, ``group``) outside the ``largest`` group of their band: one of them is in every pair of two groups."""
+    sizes = members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("band").agg(F.max(F.struct("size", "group")).alias("m")).select("band", F.col("m.group").alias("largest"))
+    return members.join(largest, "band").where(F.col("group") != F.col("largest"))
+
+
 def _labelled(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:
     """``rows`` with the group of the id in ``column``; an id without links is its own group."""
     names = groups.select(F.col("id").alias(column), F.col("component").alias("found"))

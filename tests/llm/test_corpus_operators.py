@@ -106,6 +106,12 @@ def test_members_far_from_their_hub_are_linked(spark):
     assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 1}
 
 
+def test_pairs_start_outside_the_largest_group(spark):
+    members = [(1, 7, i) for i in range(5)] + [(1, 9, 5), (2, 7, 0), (2, 9, 5), (2, 9, 6)]
+    found = near_duplicates._outsiders(spark.createDataFrame(members, "band long, group long, id long")).collect()
+    assert {(r.band, r.id, r.largest) for r in found} == {(1, 5, 7), (2, 0, 9)}
+
+
 def test_circulant_signatures_estimate_similarity():
     pick = np.random.default_rng(3)
     shared, left, right = (pick.integers(0, 2**63, n).astype(np.uint64) for n in (600, 200, 200))
