@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelstat.llm import (
     chat,
     exact_duplicates,
+    fill_in_middle,
     line_quality,
     near_duplicates,
     packing,
@@ -92,3 +93,10 @@ def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     decoded = sentence_pieces.decode_ids(sentence_pieces.encode_texts(docs, model), model)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged for infilling, and of the text restored from that."""
+    made = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
