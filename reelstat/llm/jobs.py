@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm import (
+    byte_pairs,
     chat,
     exact_duplicates,
     fill_in_middle,
@@ -19,6 +20,7 @@ from reelstat.llm import (
     sentence_pieces,
     token_counts,
     url_rules,
+    whitening,
 )
 
 # Hosts and paths that may or may not be crawled; the longest fitting rule decides.
@@ -100,3 +102,17 @@ def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     made = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
     digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")]
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def byte_pair_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text decoded from them."""
+    tokenizer = tokenizer or _vocabulary("byte_bpe_50k.json")
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest components, whitened."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
