@@ -32,8 +32,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CHUNK_BYTES = 512
 _WINDOW = 16  # bytes under the rolling hash
 _SHORTEST_CHUNK = 64
-_MEMO_BYTES = 64 << 20
-_MEMO_WORDS = 500_000
+_MEMO_BYTES = 32 << 20
+_MEMO_WORDS = 400_000
 _FACTOR = 0x9E3779B97F4A7C15
 _BORDER = re.compile(r" (?=\S)")
 
@@ -180,23 +180,27 @@ def similar_together(docs: DataFrame) -> DataFrame:
     return hashed.repartitionByRange("lowest", "doc_id").sortWithinPartitions("lowest").drop("lowest")
 
 
-def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row of ``docs`` (``doc_id``, ``text``).
 
     ``tokenizer`` is the path of a byte-level BPE file of the ``tokenizers``
     library; special tokens that a text spells out get their own ids, as there.
     A missing or empty text has no ids; repeated rows each have their row.
+    ``decoded`` adds the ``text`` that the ids spell, from the same worker.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
-        for batch in small_batches(batches, "body", 2 << 20):
+        for batch in small_batches(batches, "body", 1 << 20):
             ids = encoder.encode(batch.column("body").to_pylist())
             ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
             flat = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, flat)], names=["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, flat)}
+            if decoded:
+                columns["text"] = pa.array((encoder.decode(np.frombuffer(one, "<i4")) for one in ids), pa.string())
+            yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
-    return similar_together(docs).mapInArrow(run, "doc_id long, ids array<int>")
+    return similar_together(docs).mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:

@@ -107,7 +107,7 @@ def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of every document's byte-pair ids and of the text decoded from them."""
     tokenizer = tokenizer or _vocabulary("byte_bpe_50k.json")
-    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    decoded = byte_pairs.encode_texts(_table(spark, data_dir, "documents"), tokenizer, decoded=True)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )

@@ -38,6 +38,8 @@ def test_ids_equal_the_library(spark, path):
     expected = Tokenizer.from_file(path).encode_batch([t or "" for _, t, *_ in rows], add_special_tokens=False)
     want = sorted((str(i), t or "", e.ids) for (i, t, *_), e in zip(rows, expected, strict=True))
     assert sorted((str(r.doc_id), r.text, r.ids) for r in found) == want
+    found = byte_pairs.encode_texts(docs, path, decoded=True).collect()
+    assert sorted((str(r.doc_id), r.text, r.ids) for r in found) == want
 
 
 def test_decoding_equals_the_library(spark, path):
