@@ -92,8 +92,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids, and whether decoding them gives the text back."""
     model = model or _vocabulary("piece_bpe_32k.model")
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = sentence_pieces.decode_ids(sentence_pieces.encode_texts(docs, model), model)
+    decoded = sentence_pieces.encode_texts(_table(spark, data_dir, "documents"), model, decoded=True)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), F.sha2("text", 256).alias("decoded_sha256"))
 
 

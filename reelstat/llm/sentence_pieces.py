@@ -3,9 +3,9 @@
 Texts are cut where no piece can reach across, and the distinct cuts of a batch
 are joined into one text.  A suffix array over it finds all occurrences of
 every piece by binary search; the occurrences, sorted by position, are the
-edges of a lattice.  Relaxing the edges from left to right keeps at each
-position the one last piece that byte-pair merging would leave there, so the
-result equals that of merging pair by pair.
+edges of a lattice.  Relaxing the edges from left to right, in all cuts at once,
+keeps at each position the one last piece that byte-pair merging would leave
+there, so the result equals that of merging pair by pair.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ SPACE_MARK = "▁"
 # Marks open a piece and never follow another character within one; no piece holds a line feed.
 _CUTS = re.compile(f"\n|{SPACE_MARK}*[^{SPACE_MARK}\n]+|{SPACE_MARK}+")
 _MEMO_CUTS = 400_000
-_BLOCK_CHARS = 250_000
+_BLOCK_CHARS = 100_000
+_LONG_CUT = 200  # characters from which a cut is relaxed by itself
 
 
 class PieceModel:
@@ -47,15 +48,30 @@ class PieceModel:
         self.longest = max(map(len, self.names))
         # How merging builds each piece: the two pieces of its last merge, or none for a single character.
         self.parts = {i: self._last_merge(name) for name, i in self.names.items() if len(name) > 1}
-        codes = np.zeros((len(self.names), self.longest), ">u4")
+        # Characters by their place among those of all pieces; 0 stands for every other one.
+        self.places = np.zeros(0x110000, ">u2")
+        letters = sorted({ord(c) for name in self.names for c in name})
+        self.places[letters] = np.arange(1, len(letters) + 1)
+        codes = np.zeros((len(self.names), self.longest), ">u2")
         for row, name in enumerate(self.names):
-            codes[row, : len(name)] = [ord(c) + 1 for c in name]
-        self.first = codes.copy().view(f"S{4 * self.longest}").ravel()
-        codes[codes == 0] = 0xFFFFFFFF
-        self.last = codes.view(f"S{4 * self.longest}").ravel()
+            codes[row, : len(name)] = self.places[[*map(ord, name)]]
+        self.first = codes.copy().view(f"S{2 * self.longest}").ravel()
+        codes[codes == 0] = 0xFFFF
+        self.last = codes.view(f"S{2 * self.longest}").ravel()
         self.ids = np.array(list(self.names.values()))
         self.lengths = np.array([len(name) for name in self.names])
         self.fits: dict[tuple[int, int], bool] = {}
+        # The same as arrays: when each piece is merged, of what, and which two pieces make a third.
+        self.time = np.array([3 * int(-score) if i in self.parts else -1 for i, score in enumerate(self.score)])
+        self.left, self.right = (np.array([(self.parts.get(i) or (0, 0))[side] for i in range(size)]) for side in (0, 1))
+        pairs = {
+            self.names[name[:cut]] * size + self.names[name[cut:]]: i
+            for name, i in self.names.items()
+            for cut in range(1, len(name))
+            if name[:cut] in self.names and name[cut:] in self.names
+        }
+        self.pairs = np.array(sorted(pairs))
+        self.pair_time = np.array([3 * int(-self.score[pairs[key]]) + 1 for key in self.pairs.tolist()])
         self.memo: dict[str, bytes] = {}
 
     def _last_merge(self, name: str) -> tuple[int, int] | None:
@@ -103,15 +119,33 @@ class PieceModel:
         self.fits[left, right] = answer
         return answer
 
+    def all_stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``stay_apart`` for many pairs."""
+        pairs, again = np.unique(left * len(self.time) + right, return_inverse=True)
+        a, b = np.divmod(pairs, len(self.time))
+        answer, live, before = np.ones(len(pairs), bool), np.arange(len(pairs)), np.full(len(pairs), np.iinfo(np.int64).max)
+        while len(live):
+            key = a * len(self.time) + b
+            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+            merged = (self.pairs[at] == key) & (self.pair_time[at] < before)
+            answer[live[merged]] = False
+            # Merges are counted in threes: one in ``a`` comes before an equal one across the border, one in ``b`` after it.
+            time_a, time_b = self.time[a], np.where(self.time[b] < 0, -1, self.time[b] + 2)
+            in_a = time_a > time_b
+            before = np.maximum(time_a, time_b)
+            a, b = np.where(in_a, self.right[a], a), np.where(in_a, b, self.left[b])
+            more = ~merged & (before >= 0)
+            a, b, before, live = a[more], b[more], before[more], live[more]
+        return answer[again]
+
     def _name(self, piece: int) -> str:
         return self.text[piece].decode().replace(" ", SPACE_MARK)
 
     def edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and id of every occurrence of every piece, by start; line feeds separate cuts."""
-        codes = np.frombuffer((text + "\n" * self.longest).encode("utf-32-be", "surrogatepass"), ">u4") + np.uint32(1)
-        codes[codes == ord("\n") + 1] = 0
-        suffixes = np.lib.stride_tricks.sliding_window_view(codes.astype(">u4"), self.longest)[: len(text)]
-        suffixes = np.ascontiguousarray(suffixes).view(f"S{4 * self.longest}").ravel()
+        codes = self.places[np.frombuffer((text + "\n" * self.longest).encode("utf-32-le"), "<u4")]
+        suffixes = np.lib.stride_tricks.sliding_window_view(codes, self.longest)[: len(text)]
+        suffixes = np.ascontiguousarray(suffixes).view(f"S{2 * self.longest}").ravel()
         order = np.argsort(suffixes)
         suffixes = suffixes[order]
         low, high = np.searchsorted(suffixes, self.first), np.searchsorted(suffixes, self.last, side="right")
@@ -122,32 +156,56 @@ class PieceModel:
         return start[by_start], np.repeat(self.lengths, counts)[by_start], np.repeat(self.ids, counts)[by_start]
 
     def _learn(self, cuts: list[str]) -> None:
-        """Encode cuts that are not known yet."""
+        """Encode cuts that are not known yet, one character position of all of them after the other."""
         text = "\n".join(cuts) + "\n"
-        starts, lengths, ids = (x.tolist() for x in self.edges(text))
-        last: list = [None] * (len(text) + 1)  # the piece that ends here, its start
-        edge = base = 0
-        for cut in cuts:
-            end = base + len(cut)
-            for at in range(base, end):
-                before = last[at][0] if at > base else None
-                covered = False
-                while edge < len(starts) and starts[edge] == at:
-                    piece, stop = ids[edge], at + lengths[edge]
-                    edge += 1
-                    covered |= lengths[edge - 1] == 1
-                    if before is None or before < 0 or self.stay_apart(before, piece):
-                        last[stop] = (piece, at)
-                if not covered:  # a character outside the vocabulary never merges
-                    last[at + 1] = (-1, at)
-            found: list[int] = []
-            at = end
-            while at > base:
-                piece, start = last[at]
-                found[:0] = [piece] if piece >= 0 else [self.bytes[b] for b in text[start:at].encode()]
-                at = start
-            self.memo[cut] = np.array(found, "<i4").tobytes()
-            base = end + 1
+        start, length, piece = self.edges(text)
+        sizes = np.array([*map(len, cuts)])
+        base = np.cumsum(sizes + 1) - sizes - 1
+        offset = start - np.repeat(base, sizes + 1)[start]
+        order = np.argsort(offset, kind="stable")
+        start, stop, piece = start[order], (start + length)[order], piece[order]
+        # The piece that ends at each place and its start; characters outside the vocabulary never merge.
+        last, since = np.full(len(text) + 1, -1), np.arange(-1, len(text))
+        steps = np.searchsorted(offset[order], np.arange(sizes.max() + 1)).tolist()
+        for low, high in zip(steps, steps[1:], strict=False):
+            before, here = last[start[low:high]], piece[low:high]
+            fits = np.ones(high - low, bool)
+            if low:
+                known = np.flatnonzero(before >= 0)
+                fits[known] = self.all_stay_apart(before[known], here[known])
+            ends = stop[low:high][fits]
+            last[ends], since[ends] = here[fits], start[low:high][fits]
+
+        used = np.zeros(len(text) + 1, bool)
+        at, first = base + sizes, base
+        while len(at):
+            used[at] = True
+            at = since[at]
+            at, first = at[at > first], first[at > first]
+        (places,) = np.nonzero(used)
+        found = last[places]
+        raw, ends = found.astype("<i4").tobytes(), (4 * np.searchsorted(places, base + sizes, side="right")).tolist()
+        for cut, low, high in zip(cuts, [0, *ends], ends, strict=False):
+            self.memo[cut] = raw[low:high]
+        for i in np.unique(np.searchsorted(base, places[found < 0]) - 1).tolist():
+            low, high = ([0, *ends][i] // 4, ends[i] // 4)
+            spelt = [[p] if p >= 0 else [self.bytes[b] for b in text[at - 1].encode()] for p, at in zip(found[low:high].tolist(), places[low:high].tolist(), strict=True)]
+            self.memo[cuts[i]] = np.array(sum(spelt, []), "<i4").tobytes()
+
+    def _learn_long(self, cut: str) -> None:
+        """Encode one long cut, character by character."""
+        starts, lengths, ids = (x.tolist() for x in self.edges(cut))
+        last = [(-1, at - 1) for at in range(len(cut) + 1)]
+        for start, length, piece in zip(starts, lengths, ids, strict=True):
+            before = last[start][0]
+            if before < 0 or self.stay_apart(before, piece):
+                last[start + length] = (piece, start)
+        found, at = [], len(cut)
+        while at:
+            piece, start = last[at]
+            found += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(cut[start:at].encode())]
+            at = start
+        self.memo[cut] = np.array(found[::-1], "<i4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text, equal to those of the SentencePiece library."""
@@ -159,6 +217,9 @@ class PieceModel:
         new.update(SPACE_MARK + word for c in indented if (word := c.lstrip(SPACE_MARK)))
         block, held = [], 0
         for cut in (c for c in new if c not in self.memo and c != "\n" and not c.startswith(SPACE_MARK * 2)):
+            if len(cut) >= _LONG_CUT:
+                self._learn_long(cut)
+                continue
             block.append(cut)
             held += len(cut)
             if held >= _BLOCK_CHARS:
@@ -202,23 +263,28 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_texts(docs: DataFrame, model: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and the piece ``ids`` of every row of ``docs`` (``doc_id``, ``text``).
 
-    A missing or empty text has no pieces.  ``model`` is the path of a
-    byte-pair SentencePiece model with byte fallback.
+    A missing or empty text has no pieces; repeated rows each have their row.  A
+    very long text, or a word of a million characters, is encoded whole.
+    ``model`` is the path of a byte-pair SentencePiece model with byte fallback.
+    ``decoded`` adds the ``text`` that the ids spell, from the same worker.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_model(model)
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", 1 << 20):
             ids = pieces.encode(batch.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
             flat = pa.array(np.concatenate(ids), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], names=["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)}
+            if decoded:
+                columns["text"] = pa.array((pieces.decode(one.tolist()) for one in ids), pa.string())
+            yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return text.mapInArrow(run, "doc_id long, ids array<int>")
+    return text.mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -330,6 +331,22 @@ def test_sentence_pieces_equal_the_library(docs, rows):
     pick, model = random.Random(4), sentence_pieces.load_model(path)
     odd = ["".join(pick.choice(["a", "  ", "the", "\n", "é", "ﬁ", "▁", "執", "ing", "\0", "=="]) for _ in range(30)) for _ in range(300)]
     assert [x.tolist() for x in model.encode(odd)] == library.encode(odd)
+    assert [(r.doc_id, r.ids, r.text) for r in sentence_pieces.encode_texts(docs, path, decoded=True).orderBy("doc_id").collect()] == [
+        (i, library.encode(t or ""), t or "") for i, t, _ in rows
+    ]
+
+
+def test_very_long_words_are_encoded_in_linear_time():
+    path = vocabulary("piece_bpe_32k.model")
+    pick, model = random.Random(6), sentence_pieces.load_model(path)
+    word = "".join(pick.choice("abcdefghijé🙂") for _ in range(20_000))
+    assert model.encode([word])[0].tolist() == sentencepiece.SentencePieceProcessor(model_file=path).encode(word)
+    seconds = []
+    for times in (5, 40):
+        start = time.process_time()
+        model.encode([word * times + str(times)])
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 30 * seconds[0]
 
 
 def test_only_maximal_conversations_are_rendered(spark):
