@@ -26,7 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.llm.text import small_batches, utf8
+from reelstat.llm.text import bytes_to_characters, small_batches, utf8
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_BYTES = 512
@@ -72,10 +72,7 @@ class ChunkEncoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        # The vocabulary writes bytes as visible characters: those that are visible as themselves, the rest from 256 on.
-        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = [b for b in range(256) if b not in visible]
-        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        byte_of = {c: b for b, c in bytes_to_characters().items()}
         vocabulary = {bytes(byte_of[c] for c in name): i for name, i in content["model"]["vocab"].items()}
         self.special = {t["content"].encode(): t["id"] for t in content["added_tokens"]}
         self.tokens = {i: name for name, i in (vocabulary | self.special).items()}

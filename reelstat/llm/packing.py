@@ -16,19 +16,20 @@ cut every ``window`` tokens.
 from __future__ import annotations
 
 import functools
+import json
 import os
-import string
-from array import array
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstat.llm.text import small_batches, utf8
+from reelstat.llm.text import bytes_to_characters, small_batches, utf8
 from reelstat.session import materialize
 
 WINDOW = 2048
@@ -37,7 +38,7 @@ _MEMO_WORDS = 1_000_000
 # Unseen words are encoded this many to a call, with a control character between them.
 _JOINED_WORDS = 100
 _MARK = "\x01"
-_PUNCTUATION = string.punctuation.encode()
+_UNLIKE_TEXT = (b"\x01", b"<|")  # the mark itself, and what special tokens begin with
 
 _PACKETS = """part int, number long, source string, before long, doc_id long, start long, length long,
     doc_tokens long, ids binary"""
@@ -45,9 +46,30 @@ _PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id
     source string, ids binary"""
 
 
-def _is_latin(text: str) -> bool:
-    """Whether ``text`` is Latin letters that stay letters when composed and lower-cased."""
-    return text.lower().isalpha() and max(text) < "\u0250"
+def _latin_words(path: str) -> tuple[re.Pattern, tiktoken.Encoding] | None:
+    """The word pattern and the merges of a lower-casing tokenizer file, for Latin text; none for other kinds.
+
+    Such a file writes the last byte of a word with a suffix.  Here a mark behind
+    the word takes its place, and merging it with that byte comes first.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    try:
+        steps = [step["type"] for step in content["normalizer"]["normalizers"]]
+        pattern = content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        suffix = content["model"]["end_of_word_suffix"]
+        byte_of = {c: b for b, c in bytes_to_characters().items()}
+        ranks = {}
+        for name, i in content["model"]["vocab"].items():
+            word = name.removesuffix(suffix)
+            ranks[bytes(map(byte_of.__getitem__, word)) + _MARK.encode() * (word != name)] = i
+    except (KeyError, TypeError):
+        return None
+    if steps != ["NFC", "Replace", "Lowercase"] or len(ranks) != len(content["model"]["vocab"]):
+        return None
+    for name, letters in ((r"\p{L}", "a-zªµºß-öø-ɏ"), (r"\p{N}", "0-9²³¹¼½¾"), (r"\s", " \t-\r\x85\xa0")):
+        pattern = pattern.replace(name, letters)
+    return re.compile(f"({pattern})"), tiktoken.Encoding("words", pat_str=rf"\n|[^\n{_MARK}]*{_MARK}", mergeable_ranks=ranks, special_tokens={})
 
 
 class WordEncoder:
@@ -62,60 +84,53 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         (self.mark,) = self._ids([_MARK])
-        # Whether letters are lower-cased and kept apart from punctuation, so that words can share a stem.
-        word, stem, stop = self._ids(["Stems.", "stems", "."])
-        self.stems = [*word] == [*stem, *stop] and self._letters("stems") == stem.tobytes()
-        self.known: dict[bytes, bytes] = {b"": b""}
+        self.latin = _latin_words(path)
+        self.known: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, self.dtype) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _letters(self, stem: str) -> bytes:
-        """The ids of lower-case ASCII letters, which need no normalising or splitting."""
-        return array("H" if self.dtype.itemsize == 2 else "I", [token.id for token in self.tokenizer.model.tokenize(stem)]).tobytes()
+    def _remember(self, words: list[bytes], ids: np.ndarray, between: int) -> bool:
+        """Cut ``ids`` where ``between`` stands and keep them by word, if they add up."""
+        cuts = np.flatnonzero(ids == between) * ids.itemsize
+        if len(cuts) != len(words) - 1:
+            return False
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(words, [*cuts.tolist(), len(raw)], strict=True):
+            self.known[word] = raw[start:end]
+            start = end + ids.itemsize
+        return True
 
     def _learn_joined(self, words: list[bytes]) -> None:
-        """Encode new words together and cut the ids at the marks; one by one where the marks do not add up."""
+        """Encode new words together; one by one where the marks between them do not add up."""
         texts = [w.decode() for w in words]
         (ids,) = self._ids([f" {_MARK} ".join(texts)])
-        cuts = np.flatnonzero(ids == self.mark[0]) * ids.itemsize if len(self.mark) == 1 else ids[:0]
-        if len(cuts) == len(words) - 1:
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(words, [*cuts.tolist(), len(raw)], strict=True):
-                self.known[word] = raw[start:end]
-                start = end + ids.itemsize
-        else:
+        if len(self.mark) != 1 or not self._remember(words, ids, self.mark[0]):
             self.known.update(zip(words, (found.tobytes() for found in self._ids(texts)), strict=True))
 
+    def _learn_latin(self, words: list[bytes]) -> None:
+        """Encode new words of Latin letters, numbers and signs in one call."""
+        pattern, merges = self.latin
+        text = pattern.sub(rf"\1{_MARK}", b"\n".join(words).decode().lower()).replace("\xa0", "").replace("\x85", "")
+        ids = np.array(merges.encode_ordinary(text), self.dtype)
+        self._remember(words, ids, merges.encode_single_token(b"\n"))
+
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words, those that end in letters and punctuation by their stem and the rest."""
-        parts, split = set(), []
-        for word in words:
-            stem = word.rstrip(_PUNCTUATION)
-            if self.stems and (stem.isalnum() or _is_latin(stem.decode())):
-                # Lower case first would change what other than ASCII letters compose to.
-                split.append((word, stem.lower() if stem.isascii() else stem, word[len(stem) :]))
-                parts.update(split[-1][1:])
-            else:
-                parts.add(word)
-        parts = parts.difference(self.known)
-        others = []
-        for part in parts:
-            if self.stems and part.isalpha():
-                self.known[part] = self._letters(part.decode())
-            else:
-                others.append(part)
+        latin = [w for w in words if w.isascii() or max(w.decode()) < "\u0250"] if self.latin else []
+        if any(sign in b" ".join(latin) for sign in _UNLIKE_TEXT):
+            latin = [w for w in latin if not any(sign in w for sign in _UNLIKE_TEXT)]
+        if latin:
+            self._learn_latin(latin)
+        others = [*words.difference(latin)] if len(latin) < len(words) else []
         for at in range(0, len(others), _JOINED_WORDS):
             self._learn_joined(others[at : at + _JOINED_WORDS])
-        for word, stem, tail in split:
-            self.known[word] = self.known[stem] + self.known[tail]
 
     def encode(self, texts: list[list[bytes]]) -> list[bytes]:
         """The ids of each text, given as its words."""
         words = set().union(*texts)
         new = words.difference(self.known)
         if len(self.known) + len(new) > _MEMO_WORDS:
-            self.known = {b"": b""}
+            self.known = {}
             new = words
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, text)) for text in texts]
@@ -182,9 +197,10 @@ def pack(
 
     ``mixture`` gives target weights by source, as fractions of a window; a
     source it leaves out, and every source by default, aims at its own share of
-    the tokens.  When a source runs dry the others fill the windows.  A missing
-    text is empty and yields only ``end_id``; a missing source is a queue of
-    its own; repeated rows are packed as often as they occur.
+    the tokens.  When a source runs dry the others fill the windows; a source of
+    weight 0 is packed after all others.  A missing text is empty and yields only
+    ``end_id``; a missing source counts as the source ``""``; repeated rows are
+    packed as often as they occur.
     """
     packets = materialize(token_packets(docs, tokenizer, source, end_id), "packets")
     here = packets.groupBy("part", "source").agg(F.sum("length").alias("tokens"))
@@ -201,12 +217,14 @@ def pack(
     queued = materialize(
         packets.drop("ids").join(queues, ["part", "source"]).select(
             "part", "number", "source", "length", (F.col("base") + F.col("before")).alias("queued"),
-            F.ceil((F.col("base") + F.col("before") + F.col("length")) / F.col("quantum")).alias("round"),
+            F.ceil(F.try_divide(F.col("base") + F.col("before") + F.col("length"), "quantum")).alias("round"),
         ),
         "queued_packets",
     )
 
     # The stream position of each (round, source): totals within blocks of rounds, then over the blocks.
+    last = F.lit(queued.agg(F.max("round")).first()[0] or 0)
+    queued = queued.withColumn("round", F.coalesce("round", last + F.ceil((F.col("queued") + F.col("length")) / window)))
     rounds = queued.agg(F.max("round")).first()[0] or 1
     served = queued.groupBy("round", "source").agg(F.sum("length").alias("tokens"), F.min("queued").alias("first"))
     served = materialize(served.withColumn("block", F.floor(F.col("round") / F.ceil(F.sqrt(F.lit(rounds))))), "served")

@@ -24,6 +24,13 @@ _PLACES = np.array([(0x9E3779B97F4A7C15 * (2 * i + 1) + (i << 33)) % 2**64 | 1 f
 _MEMO_WORDS = 400_000
 
 
+def bytes_to_characters() -> dict[int, str]:
+    """How byte-level tokenizer files write bytes: visible ones as themselves, the rest from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered because a few words make up most text.
 

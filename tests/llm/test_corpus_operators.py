@@ -217,6 +217,14 @@ def test_mixture_weights_fill_windows(spark):
     assert abs(share - 0.75) < 0.02
 
 
+def test_a_source_of_weight_zero_comes_last(spark):
+    docs = spark.createDataFrame([(i, "one two three " * 300, "ab"[i % 2]) for i in range(60)], "doc_id long, text string, source string")
+    pieces = packing.pack(docs, vocabulary("word_bpe_49k.json"), mixture={"a": 1.0, "b": 0.0}).collect()
+    place = lambda source: [(p.sequence_id, p.offset) for p in pieces if p.source == source]
+    assert max(place("a")) < min(place("b"))
+    assert sum(p.length for p in pieces) == 60 * 901
+
+
 def test_quality_measures(docs, rows):
     got = {r.doc_id: r for r in line_quality.judge_documents(docs).collect()}
     for i, t, _ in rows:
