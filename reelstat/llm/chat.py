@@ -34,7 +34,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     like any other.
     """
     rows = _clean(turns)
-    seeds = [F.xxhash64("turn", "role", "text", F.lit(seed), F.isnull("role"), F.isnull("text")).alias(k) for seed, k in enumerate(_KEY)]
+    # The seed comes first, so that texts which agree in one hash need not agree in the other.
+    seeds = [F.xxhash64(F.lit(seed), "turn", F.isnull("role"), F.isnull("text"), "role", "text").alias(k) for seed, k in enumerate(_KEY)]
     hashed = rows.select("conv_id", "turn", *seeds)
     steps = hashed.groupBy("conv_id", "turn").agg(*map(_xor, _KEY))
     steps = steps.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
@@ -72,7 +73,8 @@ def render_conversations(turns: DataFrame, opening: str = "<|{role}|>\n", closin
     Every turn becomes ``opening`` with its role, the text, and ``closing``.  A
     conversation is one row, or one per ``BLOCK_TURNS`` turn numbers (``part``
     0, 1, ...) so that no row grows without bound.  A missing role reads
-    ``unknown`` and a missing text is empty.
+    ``unknown`` and a missing text is empty.  Rows with one turn number count as
+    one turn and stand in order of role.
     """
     before, after = opening.split("{role}")
     line = F.concat(F.lit(before), F.coalesce("role", F.lit("unknown")), F.lit(after), F.coalesce("text", F.lit("")), F.lit(closing))
@@ -80,6 +82,6 @@ def render_conversations(turns: DataFrame, opening: str = "<|{role}|>\n", closin
         _clean(turns)
         .join(maximal_conversations(turns), "conv_id", "left_semi")
         .groupBy("conv_id", F.floor(F.col("turn") / BLOCK_TURNS).alias("part"))
-        .agg(F.count(F.lit(1)).alias("n_turns"), F.sort_array(F.collect_list(F.struct("turn", "role", line.alias("line")))).alias("lines"))
-        .select("conv_id", "part", "n_turns", F.array_join("lines.line", "").alias("text"))
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", line.alias("line")))).alias("lines"))
+        .select("conv_id", "part", F.size(F.array_distinct("lines.turn")).cast("long").alias("n_turns"), F.array_join("lines.line", "").alias("text"))
     )

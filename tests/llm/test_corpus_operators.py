@@ -368,6 +368,19 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert got[2, 0] == "<|user|>\nhi<|end|>\n<|assistant|>\nhello<|end|>\n<|user|>\n<|end|>\n"
 
 
+def test_maximal_conversations_match_all_pairs(spark):
+    # Random talk made up for the test; many conversations begin alike, and some repeat.
+    pick = random.Random(8)
+    logs = {c: tuple((pick.choice("ua"), pick.choice("xy")) for _ in range(pick.randrange(1, 6))) for c in range(300)}
+    rows = [(c, t, *turn, "x") for c, log in logs.items() for t, turn in enumerate(log)] + [(0, 0, *logs[0][0], "x"), (900, 1, "u", "p", "x"), (900, 1, "a", "p", "x")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, h1 string")
+    first = {log: min(c for c in logs if logs[c] == log) for log in logs.values()}
+    want = {c for log, c in first.items() if not any(len(other) > len(log) and other[: len(log)] == log for other in first)}
+    found = chat.render_conversations(table).collect()
+    assert {r.conv_id for r in found} == want | {900}
+    assert all(r.n_turns == (1 if r.conv_id == 900 else len(logs[r.conv_id])) for r in found)
+
+
 def test_empty_tables(spark, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
     assert exact_duplicates.exact_duplicates(empty).count() == 0
