@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstat import schemas
 from reelstat.plans import catalogue as catalogue_plans
 from reelstat.plans import genres as genre_plans
-from reelstat.plans import headline, ingest
+from reelstat.plans import deliveries, headline, ingest, profiles, raters
 from reelstat.plans import models as model_plans
 from reelstat.plans import ratings as rating_plans
 from reelstat.functions import register_functions
@@ -224,6 +224,22 @@ def heavy_hitter_movies(spark: SparkSession, data_dir: str, fmt: str = "parquet"
 # Genre-level analyses and joins ----------------------------------------------
 
 
+def ratings_with_history(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return raters.ratings_with_history(*_t(spark, data_dir, fmt, "ratings"))
+
+
+def rater_retention(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return raters.rater_retention(*_t(spark, data_dir, fmt, "ratings"))
+
+
+def genre_words(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return profiles.genre_words(*_t(spark, data_dir, fmt, "movies", "movie_genres"))
+
+
+def release_month_profile(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return profiles.release_month_profile(*_t(spark, data_dir, fmt, "movies"))
+
+
 def user_genre_rating_counts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
     return genre_plans.user_genre_rating_counts(ratings, genres)
@@ -362,6 +378,20 @@ def catalogue_upsert(
     return ingest.catalogue_upsert(spark, movies, lines, f"{out}/movies/{version}", f"{out}/quarantine/{version}")
 
 
+def split_movie_records(spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None) -> DataFrame:
+    (lines,) = _t(spark, data_dir, fmt, "movie_lines")
+    return deliveries.split_movie_records(spark, lines, f"{_out(spark, 'split_movie_records', out_dir)}/quarantine")
+
+
+def catalogue_history(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return deliveries.catalogue_history(*_t(spark, data_dir, fmt, "movies", "movie_lines"))
+
+
+def delivery_genre_impact(spark: SparkSession, data_dir: str, fmt: str = "parquet", out_dir: str | None = None) -> DataFrame:
+    tables = _t(spark, data_dir, fmt, "movies", "movie_genres", "ratings", "movie_lines", "rating_lines")
+    return deliveries.delivery_genre_impact(spark, *tables, _out(spark, "delivery_genre_impact", out_dir))
+
+
 def ingest_quality_report(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     movie_lines, rating_lines = _t(spark, data_dir, fmt, "movie_lines", "rating_lines")
     return ingest.ingest_quality_report(movie_lines, rating_lines)

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from reelstat.plans import catalogue, genres, headline, ingest, jobs, ratings
+from reelstat.plans import catalogue, genres, headline, ingest, jobs, profiles, raters, ratings
 from tests.conftest import duck_over, normalise
 
 CASES = [
@@ -68,6 +68,10 @@ CASES = [
     ("ingest_quality_report", ingest.INGEST_QUALITY_REPORT_SQL),
     ("catalogue_csv_roundtrip", ingest.CATALOGUE_CSV_ROUNDTRIP_SQL),
     ("ratings_by_year_export", ingest.RATINGS_BY_YEAR_EXPORT_SQL),
+    ("ratings_with_history", raters.RATINGS_WITH_HISTORY_SQL),
+    ("rater_retention", raters.RATER_RETENTION_SQL),
+    ("genre_words", profiles.GENRE_WORDS_SQL),
+    ("release_month_profile", profiles.RELEASE_MONTH_PROFILE_SQL),
     ("high_rater_share_stream", headline.HIGH_RATER_SHARE_SQL),
     ("genre_rating_summary_stream", headline.GENRE_RATING_SUMMARY_SQL),
     ("top_reviewer_per_genre_stream", headline.TOP_REVIEWER_PER_GENRE_SQL),
