@@ -489,6 +489,10 @@ def rating_bias_model(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     return model_plans.rating_bias_model(ratings)
 
 
+def unseen_movie_recommendations(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return model_plans.unseen_movie_recommendations(*_t(spark, data_dir, fmt, "ratings", "movies"))
+
+
 def rating_prediction_factors(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     ratings, movies = _t(spark, data_dir, fmt, "ratings", "movies")
     return model_plans.rating_prediction_factors(ratings, movies)
