@@ -97,6 +97,7 @@ def repartition_join(
     salt_hot_keys: bool = False,
     hot_share: float = 0.01,
     salt_buckets: int = 16,
+    bucket_rows: int = 1_000_000,
 ) -> DataFrame:
     """Inner equi-join that hash-partitions both sides on the key.
 
@@ -104,36 +105,34 @@ def repartition_join(
     is copied whole.  Adaptive execution splits skewed partitions at run
     time; with ``salt_hot_keys`` the join also splits hot keys itself: keys
     holding at least ``hot_share`` of the left rows (so at most
-    ``1 / hot_share`` keys) are spread over ``salt_buckets`` partitions on the
-    left, and their right rows are repeated once per bucket.
+    ``1 / hot_share`` keys) are spread over at least ``salt_buckets`` partitions
+    on the left, more where these would hold over ``bucket_rows`` rows each, and
+    their right rows are repeated once per bucket.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if strategy not in ("merge", "shuffle_hash"):
         raise ValueError("strategy must be 'merge' or 'shuffle_hash'")
     out_cols = list(dict.fromkeys(keys + left.columns + [c for c in right.columns if c not in keys]))
     if salt_hot_keys:
-        hot = hot_keys(left, keys, hot_share).withColumn("__hot", F.lit(True))
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns], F.monotonically_increasing_id()), F.lit(salt_buckets))
-        left = left.join(hot, keys, "left").withColumn(
-            "__salt", F.when(F.col("__hot"), spread).otherwise(F.lit(0)).cast("int")
-        )
-        buckets = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-        right = right.join(hot, keys, "left").withColumn(
-            "__salt", F.explode(F.when(F.col("__hot"), buckets).otherwise(F.array(F.lit(0))))
-        )
+        needed = F.greatest(F.lit(salt_buckets), F.ceil(F.col("__n") / bucket_rows)).alias("__buckets")
+        hot = hot_keys(left, keys, hot_share).select(*keys, needed)
+        row = F.xxhash64(*[F.col(c) for c in left.columns], F.monotonically_increasing_id())
+        left = left.join(hot, keys, "left").withColumn("__salt", F.coalesce(F.pmod(row, F.col("__buckets")), F.lit(0)))
+        buckets = F.sequence(F.lit(0).cast("long"), F.coalesce("__buckets", F.lit(1)) - 1)
+        right = right.join(hot, keys, "left").withColumn("__salt", F.explode(buckets))
         keys = keys + ["__salt"]
     return left.hint(strategy).join(right.hint(strategy), keys, "inner").select(*out_cols)
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
-    """Keys holding at least ``share`` of the rows with non-null keys, marked
-    for broadcast.  At most ``1 / share`` keys can each hold that share, so
+    """Keys holding at least ``share`` of the rows with non-null keys, with
+    their row counts ``__n``, marked for broadcast.  At most ``1 / share`` keys can each hold that share, so
     the list is bounded by construction; it is written once (so the joins
     that use it do not recompute it)."""
-    present = df.where(F.coalesce(*[F.col(k).isNotNull() for k in keys]))
+    present = df.dropna(subset=list(keys))
     total = present.agg(F.count(F.lit(1)))
     counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") >= total.scalar() * F.lit(share)).select(*keys)
+    hot = counts.where(F.col("__n") >= total.scalar() * F.lit(share))
     return F.broadcast(materialize(hot, "hot_keys"))
 
 
@@ -231,11 +230,11 @@ def cogroup_chunks(
         .agg(F.sort_array(F.collect_list(F.struct("v", "n"))).alias("__vals"))
         .select(key, F.flatten(F.transform("__vals", lambda x: F.array_repeat(x["v"], x["n"].cast("int")))).alias(right_name))
     )
+    # The right list goes with each chunk, so the join deals a hot key's chunks to several tasks.
+    chunks = F.sequence(F.lit(0), F.ceil(F.col("__n") / F.lit(chunk_rows)).cast("int") - 1)
+    repeated = rg.join(counts, key).withColumn("chunk", F.explode(chunks)).drop("__n")
     empty_left = F.array().cast(lg.schema[left_name].dataType)
     empty_right = F.array().cast(rg.schema[right_name].dataType)
-    return lg.join(rg, key, "full").select(
-        key,
-        F.coalesce("chunk", F.lit(0)).alias("chunk"),
-        F.coalesce(left_name, empty_left).alias(left_name),
-        F.coalesce(right_name, empty_right).alias(right_name),
-    )
+    both = lg.join(repeated, [key, "chunk"], "left").select(key, "chunk", left_name, F.coalesce(right_name, empty_right).alias(right_name))
+    alone = rg.join(counts, key, "left_anti").select(key, F.lit(0).alias("chunk"), empty_left.alias(left_name), right_name)
+    return both.unionByName(alone)

@@ -341,11 +341,9 @@ def top_reviewer_favourite(ratings: DataFrame, movie_genres: DataFrame, movies:
     movies only.
     """
     entry = catalogue_entry(movies)
-    linked = (
-        rating_pairs(ratings)
-        .join(genre_links(movie_genres), "movie_id")
-        .join(entry.select("movie_id", "popularity", F.lit(True).alias("catalogued")), "movie_id", "left")
-    )
+    details = genre_links(movie_genres).join(entry.select("movie_id", "popularity", F.lit(True).alias("catalogued")), "movie_id", "left")
+    # Written first: ratings then pass one join, in which a hot movie's rows can be split.
+    linked = rating_pairs(ratings).join(materialize(details, "genre_details"), "movie_id")
     per_user = first_per_group(
         linked,
         ["genre", "user_id"],

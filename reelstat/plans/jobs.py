@@ -431,7 +431,7 @@ def high_rater_share_stream(
     out = _out(spark, "high_rater_share_stream", out_dir)
     ratings = stream_sources.rating_stream(spark, stream_sources.exact_glob(table_path(data_dir, "ratings", fmt)))
     _finish([stream_aggs.start_user_means(ratings, out)])
-    return stream_aggs.high_rater_share_result(spark, out)
+    return stream_aggs.published(spark, out, stream_aggs.high_rater_share_result(spark, out), [])
 
 
 def genre_rating_summary_stream(
@@ -440,8 +440,8 @@ def genre_rating_summary_stream(
     out = _out(spark, "genre_rating_summary_stream", out_dir)
     ratings = stream_sources.rating_stream(spark, stream_sources.exact_glob(table_path(data_dir, "ratings", fmt)))
     (genres,) = _t(spark, data_dir, fmt, "movie_genres")
-    _finish([stream_aggs.start_movie_means(ratings, out)])
-    return stream_aggs.genre_rating_summary_result(spark, out, genres)
+    _finish([stream_aggs.start_movie_means(ratings, genres, out)])
+    return stream_aggs.published(spark, out, stream_aggs.genre_rating_summary_result(spark, out, genres), ["genre"])
 
 
 def top_reviewer_per_genre_stream(
@@ -451,7 +451,7 @@ def top_reviewer_per_genre_stream(
     ratings = stream_sources.rating_stream(spark, stream_sources.exact_glob(table_path(data_dir, "ratings", fmt)))
     genres, movies = _t(spark, data_dir, fmt, "movie_genres", "movies")
     _finish([stream_aggs.start_genre_user_counts(ratings, genres, movies, out)])
-    return stream_aggs.top_reviewer_per_genre_result(spark, out)
+    return stream_aggs.published(spark, out, stream_aggs.top_reviewer_per_genre_result(spark, out), ["genre"])
 
 
 def daily_rating_counts_stream(
@@ -460,7 +460,7 @@ def daily_rating_counts_stream(
     out = _out(spark, "daily_rating_counts_stream", out_dir)
     ratings = stream_sources.rating_stream(spark, stream_sources.exact_glob(table_path(data_dir, "ratings", fmt)))
     _finish([stream_aggs.start_daily_user_counts(ratings, out)])
-    return stream_aggs.daily_rating_counts_result(spark, out)
+    return stream_aggs.published(spark, out, stream_aggs.daily_rating_counts_result(spark, out), ["day"])
 
 
 def movie_rating_stats_stream(
@@ -469,7 +469,7 @@ def movie_rating_stats_stream(
     out = _out(spark, "movie_rating_stats_stream", out_dir)
     ratings = stream_sources.rating_stream(spark, stream_sources.exact_glob(table_path(data_dir, "ratings", fmt)))
     _finish([stream_aggs.start_movie_user_stats(ratings, out)])
-    return stream_aggs.movie_rating_stats_result(spark, out)
+    return stream_aggs.published(spark, out, stream_aggs.movie_rating_stats_result(spark, out), ["movie_id"])
 
 
 def rating_lines_stream_ingest(

@@ -9,6 +9,10 @@ Each result is split into a streaming part and a finishing part:
 * the finishing part is an ordinary batch query over the current rows of that
   state (``reelstat.streaming.changelog``), giving exactly the batch result.
 
+Every micro-batch runs the finishing part for the days, movies or genres it
+touched and writes their result rows, so readers of the results see new ratings
+as they arrive (``published``).
+
 Exact distinct counts need the (group, user) grain in state; that grain is
 what the streaming part keeps.  The per-day result can instead run under a
 watermark, which bounds its state at the price of ignoring rows that arrive
@@ -25,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstat.functions import utc_day
 from reelstat.operators.joins import catalogue_ids, genre_links
 from reelstat.operators.ranking import first_per_group
-from reelstat.streaming.changelog import current_rows, start_changelog
+from reelstat.streaming.changelog import current_rows, published_rows, start_changelog
 
 L, D = T.LongType(), T.DoubleType()
 
@@ -34,6 +38,16 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
+def _touched(state: DataFrame, changed: DataFrame, group: str) -> DataFrame:
+    """The rows of ``state`` whose ``group`` has a changed row."""
+    return state.join(changed.select(group).distinct(), group, "left_semi")
+
+
+def published(spark: SparkSession, out_dir: str, like: DataFrame, keys: list[str]) -> DataFrame:
+    """The result rows written so far, newest for each of ``keys``; ``like`` is any result with the same columns."""
+    return published_rows(spark, out_dir, like.schema, keys)
+
+
 # --- share of users with a mean rating above 3 --------------------------------
 
 USER_STATE = _schema(("user_id", L), ("k", L), ("s", D))
@@ -42,7 +56,7 @@ USER_STATE = _schema(("user_id", L), ("k", L), ("s", D))
 def start_user_means(ratings_stream: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
     """Keep, per user, the count and sum of non-null ratings."""
     updates = ratings_stream.groupBy("user_id").agg(F.count("rating").alias("k"), F.sum("rating").alias("s"))
-    return start_changelog(updates, out_dir, **trigger)
+    return start_changelog(updates, out_dir, lambda changed: high_rater_share_result(changed.sparkSession, out_dir), **trigger)
 
 
 def high_rater_share_result(spark: SparkSession, out_dir: str, threshold: float = 3.0) -> DataFrame:
@@ -64,14 +78,19 @@ def high_rater_share_result(spark: SparkSession, out_dir: str, threshold: float
 MOVIE_MEAN_STATE = _schema(("movie_id", L), ("k", L), ("s", D))
 
 
-def start_movie_means(ratings_stream: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
-    """Keep, per movie, the count and sum of non-null ratings."""
+def start_movie_means(ratings_stream: DataFrame, movie_genres: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
+    """Keep, per movie, the count and sum of non-null ratings, and publish the genres of changed movies."""
     updates = (
         ratings_stream.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
         .groupBy("movie_id")
         .agg(F.count(F.lit(1)).alias("k"), F.sum("rating").alias("s"))
     )
-    return start_changelog(updates, out_dir, **trigger)
+
+    def publish(changed: DataFrame) -> DataFrame:
+        genres = _touched(genre_links(movie_genres), changed, "movie_id")
+        return genre_rating_summary_result(changed.sparkSession, out_dir, _touched(movie_genres, genres, "genre"))
+
+    return start_changelog(updates, out_dir, publish, **trigger)
 
 
 def genre_rating_summary_result(spark: SparkSession, out_dir: str, movie_genres: DataFrame) -> DataFrame:
@@ -102,12 +121,14 @@ def start_genre_user_counts(
         .groupBy("genre", "user_id")
         .agg(F.count(F.lit(1)).alias("num_ratings"))
     )
-    return start_changelog(updates, out_dir, **trigger)
+    return start_changelog(updates, out_dir, lambda changed: top_reviewer_per_genre_result(changed.sparkSession, out_dir, changed), **trigger)
 
 
-def top_reviewer_per_genre_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each genre's top reviewer from the current (genre, user) counts."""
+def top_reviewer_per_genre_result(spark: SparkSession, out_dir: str, changed: DataFrame | None = None) -> DataFrame:
+    """Each genre's top reviewer from the current (genre, user) counts; with
+    ``changed`` rows, only for their genres."""
     counts = current_rows(spark, out_dir, GENRE_USER_STATE, ["genre", "user_id"])
+    counts = _touched(counts, changed, "genre") if changed else counts
     return first_per_group(
         counts, ["genre"], [("num_ratings", "desc", "last"), ("user_id", "asc", "last")], ["user_id", "num_ratings"]
     )
@@ -140,12 +161,14 @@ def start_daily_user_counts(
     updates = grouped.agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("k"), F.sum("rating").alias("s"))
     if lateness is not None:
         updates = updates.select(F.unix_seconds(F.col("window.start")).alias("day_start"), "user_id", "n", "k", "s")
-    return start_changelog(updates, out_dir, **trigger)
+    return start_changelog(updates, out_dir, lambda changed: daily_rating_counts_result(changed.sparkSession, out_dir, changed), **trigger)
 
 
-def daily_rating_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per-day counts from the current (day, user) state."""
+def daily_rating_counts_result(spark: SparkSession, out_dir: str, changed: DataFrame | None = None) -> DataFrame:
+    """Per-day counts from the current (day, user) state; with ``changed``
+    rows, only for their days."""
     d = current_rows(spark, out_dir, DAY_USER_STATE, ["day_start", "user_id"])
+    d = _touched(d, changed, "day_start") if changed else d
     return (
         d.groupBy(utc_day("day_start").alias("day"))
         .agg(
@@ -179,12 +202,14 @@ def start_movie_user_stats(ratings_stream: DataFrame, out_dir: str, **trigger) -
             F.max("rated_at").alias("last"),
         )
     )
-    return start_changelog(updates, out_dir, **trigger)
+    return start_changelog(updates, out_dir, lambda changed: movie_rating_stats_result(changed.sparkSession, out_dir, changed), **trigger)
 
 
-def movie_rating_stats_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per-movie statistics from the current (movie, user) state."""
+def movie_rating_stats_result(spark: SparkSession, out_dir: str, changed: DataFrame | None = None) -> DataFrame:
+    """Per-movie statistics from the current (movie, user) state; with
+    ``changed`` rows, only for their movies."""
     m = current_rows(spark, out_dir, MOVIE_USER_STATE, ["movie_id", "user_id"])
+    m = _touched(m, changed, "movie_id") if changed else m
     return m.groupBy("movie_id").agg(
         F.sum("n").cast("bigint").alias("num_rows"),
         F.sum("k").cast("bigint").alias("num_ratings"),

@@ -11,16 +11,14 @@ failure reloads the same state version and the same input, so it emits the
 same rows; each attempt writes its own sub-folder, and a key's value from any
 attempt of its latest batch is the same.
 
-``compact`` writes the current rows as a snapshot up to the latest batch and
-then a commit record for it; readers start from the newest committed
-snapshot and read only the batches after it (folder pruning on the batch id),
-so reading stays proportional to the result plus recent changes.
+With ``publish``, each micro-batch also writes the result rows it changed under
+``<out>/results``; ``published_rows`` reads the newest of each.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +33,14 @@ def _changes(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/changes"
 
 
-def _snapshots(out_dir: str) -> str:
-    return f"{out_dir.rstrip('/')}/snapshots"
-
-
-def _commits(out_dir: str) -> str:
-    return f"{out_dir.rstrip('/')}/snapshot_commits"
+def _results(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/results"
 
 
 def start_changelog(
     updates: DataFrame,
     out_dir: str,
+    publish: Callable[[DataFrame], DataFrame] | None = None,
     query_name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -53,13 +48,19 @@ def start_changelog(
     """Start writing the update-mode output of the streaming aggregate
     ``updates`` to ``out_dir``; the checkpoint lives in ``out_dir`` too.
 
+    ``publish`` makes the result rows to write from the changed rows of a
+    micro-batch, which are part of ``current_rows`` by then.
+
     ``available_now`` processes what has arrived and stops; otherwise the
     query runs until stopped, triggering every ``processing_time``.
     """
-    changes = _changes(out_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{changes}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        place = f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(f"{_changes(out_dir)}/{place}")
+        if publish:
+            changed = batch.sparkSession.read.schema(batch.schema).parquet(f"{_changes(out_dir)}/{place}")
+            publish(changed).write.mode("errorifexists").parquet(f"{_results(out_dir)}/{place}")
 
     w = (
         updates.writeStream.outputMode("update")
@@ -84,65 +85,20 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | N
         return None  # nothing written there yet
 
 
-def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, str] | None:
-    commits = _read(spark, _commits(out_dir), T.StructType([T.StructField("upto", T.LongType()), T.StructField("attempt", T.StringType())]))
-    if commits is None:
-        return None
-    row = commits.orderBy(F.col("upto").desc(), F.col("attempt")).first()
-    return None if row is None else (int(row["upto"]), row["attempt"])
-
-
-def _rows(spark: SparkSession, out_dir: str, schema: T.StructType, keys: Sequence[str], upto: int | None) -> DataFrame:
-    """Latest row per key from the newest committed snapshot plus the
-    batches after it (up to ``upto`` when given)."""
-    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    names = [f.name for f in schema.fields]
-    parts = []
-    after = -1
-    snap = _latest_snapshot(spark, out_dir)
-    if snap is not None:
-        after, attempt = snap
-        base = spark.read.schema(schema).parquet(f"{_snapshots(out_dir)}/upto={after}/attempt={attempt}")
-        parts.append(base.withColumn("batch_id", F.lit(after).cast("long")))
-    log = _read(spark, _changes(out_dir), with_batch)
-    if log is not None:
-        newer = F.col("batch_id") > F.lit(after)
-        if upto is not None:
-            newer = newer & (F.col("batch_id") <= F.lit(upto))
-        parts.append(log.where(newer).select(*names, "batch_id"))
-    if not parts:
+def _latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the latest batch under ``path``."""
+    log = _read(spark, path, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+    if log is None:
         return spark.createDataFrame([], schema)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    payload = [n for n in names if n not in keys]
-    return last_per_group(rows, list(keys), ["batch_id"], payload).select(*names)
+    payload = [n for n in schema.names if n not in keys]
+    return last_per_group(log, list(keys), ["batch_id"], payload).select(*schema.names)
 
 
 def current_rows(spark: SparkSession, out_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """Per key, the latest emitted row (``schema`` describes the emitted rows)."""
-    return _rows(spark, out_dir, schema, keys, None)
+    return _latest(spark, _changes(out_dir), schema, keys)
 
 
-def compact(spark: SparkSession, out_dir: str, schema: T.StructType, keys: Sequence[str]) -> int | None:
-    """Write the current rows as a snapshot up to the latest batch, then
-    commit it; returns that batch id (None when nothing was emitted).  Safe
-    to run while the stream runs: later batches stay in the change log, and
-    a snapshot without its commit record is never read."""
-    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    log = _read(spark, _changes(out_dir), with_batch)
-    if log is None:
-        return None
-    upto = log.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
-    snap = _latest_snapshot(spark, out_dir)
-    if snap is not None and snap[0] >= upto:
-        return snap[0]
-    attempt = uuid.uuid4().hex
-    _rows(spark, out_dir, schema, keys, int(upto)).write.mode("errorifexists").parquet(
-        f"{_snapshots(out_dir)}/upto={upto}/attempt={attempt}"
-    )
-    commit = spark.range(1).select(F.lit(int(upto)).cast("long").alias("upto"), F.lit(attempt).alias("attempt"))
-    commit.coalesce(1).write.mode("errorifexists").parquet(f"{_commits(out_dir)}/commit={uuid.uuid4().hex}")
-    return int(upto)
+def published_rows(spark: SparkSession, out_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Per key, the latest result row that a micro-batch has written."""
+    return _latest(spark, _results(out_dir), schema, keys)

@@ -128,6 +128,7 @@ def test_salted_repartition_join_spreads_hot_keys(spark, small_dir):
     salted.collect()
     text = plan_text(salted)
     assert "SortMergeJoin" in text
+    assert pairs(repartition_join(r, g, "movie_id", salt_hot_keys=True, bucket_rows=20)) == pairs(salted)
 
 
 def test_hot_movie_is_split_over_tasks(spark):
@@ -146,6 +147,7 @@ def test_hot_movie_is_split_over_tasks(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",  # a single map task could not be split
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     }
@@ -154,15 +156,21 @@ def test_hot_movie_is_split_over_tasks(spark):
         spark.conf.set(name, value)
     try:
         full = movies.union(hot)
+        one_each = ratings.withColumn("user_id", F.col("rated_at"))  # ratings of one pair count once there
         results = {
             "top reviewer": (headline.top_reviewer_per_genre(ratings, links, full), 1),
+            "favourite": (headline.top_reviewer_favourite(one_each, links, full), 1),
             "enriched": (genres.ratings_enriched(ratings, links, full), ratings.where("movie_id BETWEEN 1 AND 39").count()),
             "uncatalogued": (rating_plans.uncatalogued_ratings(ratings, movies), ratings.where("movie_id NOT BETWEEN 2 AND 39").count()),
             "chunks": (genres.ratings_genres_pair_expand_chunked(ratings, links, chunk_rows=1000), ratings.where("movie_id BETWEEN 1 AND 39").count()),
         }
         for name, (df, count) in results.items():
             assert len(df.collect()) == count, name
-            assert "skew=true" in plan_text(df), name
+            if name != "chunks":
+                assert "skew=true" in plan_text(df), name
+        # Dealt by chunk, the hot movie's lists lie in several partitions without any splitting.
+        chunks = genres.ratings_genres_cogroup_chunked(ratings, links, chunk_rows=1000).where("movie_id = 1")
+        assert chunks.select(F.spark_partition_id()).distinct().count() > 1
     finally:
         for name, value in before.items():
             if value is None:

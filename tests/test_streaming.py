@@ -7,6 +7,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
+from reelstat import schemas
 from reelstat.plans import headline
 from reelstat.plans import ratings as rating_plans
 from reelstat.sources.lines import parse_rating_lines
@@ -39,32 +40,47 @@ def ratings_slices(spark, small_dir):
 
 CASES = [
     ("user_means", lambda s, g, m, out, **t: agg.start_user_means(s, out, **t), lambda sp, out, g, m: agg.high_rater_share_result(sp, out),
-     lambda r, g, m: headline.high_rater_share(r)),
-    ("movie_means", lambda s, g, m, out, **t: agg.start_movie_means(s, out, **t), lambda sp, out, g, m: agg.genre_rating_summary_result(sp, out, g),
-     lambda r, g, m: headline.genre_rating_summary(r, g)),
+     lambda r, g, m: headline.high_rater_share(r), []),
+    ("movie_means", lambda s, g, m, out, **t: agg.start_movie_means(s, g, out, **t), lambda sp, out, g, m: agg.genre_rating_summary_result(sp, out, g),
+     lambda r, g, m: headline.genre_rating_summary(r, g), ["genre"]),
     ("genre_users", lambda s, g, m, out, **t: agg.start_genre_user_counts(s, g, m, out, **t), lambda sp, out, g, m: agg.top_reviewer_per_genre_result(sp, out),
-     lambda r, g, m: headline.top_reviewer_per_genre(r, g, m)),
+     lambda r, g, m: headline.top_reviewer_per_genre(r, g, m), ["genre"]),
     ("daily", lambda s, g, m, out, **t: agg.start_daily_user_counts(s, out, **t), lambda sp, out, g, m: agg.daily_rating_counts_result(sp, out),
-     lambda r, g, m: rating_plans.daily_rating_counts(r)),
+     lambda r, g, m: rating_plans.daily_rating_counts(r), ["day"]),
     ("movie_stats", lambda s, g, m, out, **t: agg.start_movie_user_stats(s, out, **t), lambda sp, out, g, m: agg.movie_rating_stats_result(sp, out),
-     lambda r, g, m: rating_plans.movie_rating_stats(r)),
+     lambda r, g, m: rating_plans.movie_rating_stats(r), ["movie_id"]),
 ]
 
 
-@pytest.mark.parametrize("name,start,result,batch", CASES, ids=[c[0] for c in CASES])
-def test_stream_resumes_to_batch_answer(spark, small_dir, ratings_slices, scratch, name, start, result, batch):
+@pytest.mark.parametrize("name,start,result,batch,keys", CASES, ids=[c[0] for c in CASES])
+def test_stream_resumes_to_batch_answer(spark, small_dir, ratings_slices, scratch, name, start, result, batch, keys):
     g = read_table(spark, small_dir, "movie_genres")
     m = read_table(spark, small_dir, "movies")
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     land_in_order(ratings_slices, landing, 0, 2)
     stream = sources.rating_stream(spark, landing, max_files_per_trigger=1)
     start(stream, g, m, out).awaitTermination()
+    # What the micro-batches wrote so far is the answer for the ratings so far.
+    so_far = batch(ratings_slices.where("__slice < 2").drop("__slice"), g, m)
+    assert rows(agg.published(spark, out, so_far, keys)) == rows(so_far)
     # Stopped here; more files arrive; a new run resumes from the checkpoint.
     land_in_order(ratings_slices, landing, 2, 4)
     stream = sources.rating_stream(spark, landing, max_files_per_trigger=1)
     start(stream, g, m, out).awaitTermination()
     want = batch(read_table(spark, small_dir, "ratings"), g, m)
     assert rows(result(spark, out, g, m)) == rows(want)
+    assert rows(agg.published(spark, out, want, keys)) == rows(want)
+
+
+def test_only_touched_days_are_written(spark, scratch):
+    day = 86400
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    # Made-up ratings: two days, then one more rating of the first.
+    for arrived in ([(1, 1, 4.0, day), (1, 1, 4.0, 5 * day)], [(2, 1, 3.0, day + 9)]):
+        spark.createDataFrame(arrived, schemas.RATINGS).coalesce(1).write.mode("append").parquet(landing)
+        agg.start_daily_user_counts(sources.rating_stream(spark, landing), out).awaitTermination()
+    written = spark.read.parquet(f"{out}/results").groupBy("batch_id").count().collect()
+    assert sorted(map(tuple, written)) == [(0, 2), (1, 1)]
 
 
 def test_ingest_stream_resumes_without_loss_or_repeats(spark, small_dir, scratch):
@@ -97,8 +113,6 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, small_dir, scratch
 
 
 def test_daily_watermark_keeps_rows_within_lateness(spark, scratch):
-    from reelstat import schemas
-
     day = 86400
     # Made-up ratings: a first file on day 100, then one 30 and one 95 days late.
     first = [(1, 1, 4.0, 100 * day + 5)]
@@ -110,21 +124,3 @@ def test_daily_watermark_keeps_rows_within_lateness(spark, scratch):
         agg.start_daily_user_counts(stream, out, lateness="60 days").awaitTermination()
     days = {r["day"].toordinal() - 719163: r["num_rows"] for r in agg.daily_rating_counts_result(spark, out).collect()}
     assert days == {100: 1, 70: 1}
-
-
-def test_compacted_changelog_reads_the_same(spark, small_dir, ratings_slices, scratch):
-    from reelstat.streaming.changelog import compact, current_rows
-
-    landing, out = f"{scratch}/landing", f"{scratch}/out"
-    land_in_order(ratings_slices, landing, 0, 2)
-    agg.start_user_means(sources.rating_stream(spark, landing, max_files_per_trigger=1), out).awaitTermination()
-    before = rows(current_rows(spark, out, agg.USER_STATE, ["user_id"]))
-    assert compact(spark, out, agg.USER_STATE, ["user_id"]) is not None
-    assert rows(current_rows(spark, out, agg.USER_STATE, ["user_id"])) == before
-    # More batches after the snapshot, then a second compaction.
-    land_in_order(ratings_slices, landing, 2, 4)
-    agg.start_user_means(sources.rating_stream(spark, landing, max_files_per_trigger=1), out).awaitTermination()
-    want = rows(headline.high_rater_share(read_table(spark, small_dir, "ratings")))
-    assert rows(agg.high_rater_share_result(spark, out)) == want
-    compact(spark, out, agg.USER_STATE, ["user_id"])
-    assert rows(agg.high_rater_share_result(spark, out)) == want
