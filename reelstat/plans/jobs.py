@@ -477,7 +477,7 @@ def rating_lines_stream_ingest(
 ) -> DataFrame:
     out = _out(spark, "rating_lines_stream_ingest", out_dir)
     lines = stream_sources.line_stream(spark, stream_sources.exact_glob(table_path(data_dir, "rating_lines", fmt)))
-    _finish(stream_ingest.start_rating_ingest(lines, out))
+    _finish([stream_ingest.start_rating_ingest(lines, out)])
     return stream_ingest.ingested_ratings(spark, out)
 
 

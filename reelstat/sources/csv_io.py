@@ -13,7 +13,7 @@ empty text stay distinct and surrounding spaces are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,34 @@ _QUOTED = {
 _EMPTY_MARK = "\u0000"
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The quoted CSV records under ``path``, one text (``value``) each, line breaks in fields included.
+
+    A line break ends a record where an even number of quotes stands before it
+    in the file.  Every task counts the quotes of its own part of a file, and
+    the counts are then added up over the parts, so a large file is read by many
+    tasks.  Only the lines of records that hold line breaks are gathered.
+    """
+    lines = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(path)
+    odd = F.length(F.regexp_replace("value", '[^"]', "")) % 2
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part")]
+    lines = lines.select("value", *place, F.monotonically_increasing_id().alias("row"), odd.alias("odd"))
+    before = lambda *keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file", "part").agg(F.sum("odd").alias("n")).select("file", "part", F.sum("n").over(before("file", order="part")).alias("earlier"))
+    turns = F.coalesce(F.sum("odd").over(before("file", "part", order="row")), F.lit(0))
+    lines = lines.withColumn("turns", turns).join(parts, ["file", "part"]).withColumn("turns", F.col("turns") + F.coalesce("earlier", F.lit(0)))
+    whole = (F.col("turns") % 2 == 0) & (F.col("odd") == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("part", "row", "value")))["value"]
+    joined = lines.where(~whole).groupBy("file", F.floor(F.col("turns") / 2)).agg(F.array_join(pieces, "\n").alias("value"))
+    return lines.where(whole).select("value").unionAll(joined.select("value"))
+
+
+def _parse(reader: DataFrameReader, records: DataFrame) -> DataFrame:
+    """Parse one CSV record for each text; Python's reader takes paths only, the one below it takes datasets too."""
+    texts = getattr(records._jdf, "as")(records.sparkSession._jvm.org.apache.spark.sql.Encoders.STRING())
+    return reader._df(reader._jreader.csv(texts))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -45,14 +73,14 @@ def read_csv(
 ) -> DataFrame:
     """Read headerless CSV with a fixed schema.
 
-    ``multiline`` lets quoted fields hold line breaks; each file is then read
-    by one task, so a writer should produce many moderate files rather than one
-    huge file.
+    ``multiline`` lets quoted fields hold line breaks; the file is then cut into
+    records first (``csv_records``).
     """
     reader = spark.read.schema(schema).option("mode", mode)
     if not quoted:
         return reader.options(header="false", quote="", escape="", nullValue="").csv(path)
-    df = reader.options(**_QUOTED).option("emptyValue", _EMPTY_MARK).option("multiLine", str(multiline).lower()).csv(path)
+    reader = reader.options(**_QUOTED).option("emptyValue", _EMPTY_MARK)
+    df = _parse(reader, csv_records(spark, path)) if multiline else reader.csv(path)
     return df.select(
         *[
             F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
@@ -71,12 +99,8 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
     Inference is one extra pass over the sample; use ``read_csv`` with a schema
     for production tables.
     """
-    return (
-        spark.read.options(header="false", inferSchema="true", quote='"', escape='"', multiLine="true", lineSep="\n")
-        .option("recursiveFileLookup", "true")
-        .option("samplingRatio", sampling_ratio)
-        .csv(path)
-    )
+    reader = spark.read.options(header="false", inferSchema="true", quote='"', escape='"', lineSep="\n", samplingRatio=sampling_ratio)
+    return _parse(reader, csv_records(spark, path))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

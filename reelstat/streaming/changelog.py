@@ -76,18 +76,19 @@ def start_changelog(
     return w.start()
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or none if nothing is written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None  # nothing written there yet
+        return None
 
 
 def _latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """Per key, the row of the latest batch under ``path``."""
-    log = _read(spark, path, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+    log = read_if_written(spark, path, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
     if log is None:
         return spark.createDataFrame([], schema)
     payload = [n for n in schema.names if n not in keys]

@@ -1,66 +1,80 @@
 """Continuous ingest of delivered rating files.
 
 Delivered files land as line tables (``file_name, line_no, line``) in a
-landing folder.  Two streaming queries read it: one appends the valid, typed
-rows to the ratings table, the other appends invalid lines to the quarantine.
-Both write through Spark's file sink, whose commit log makes each micro-batch
-visible exactly once, and whose checkpoint records the files already taken,
-so a stopped job resumes where it left off and never reads a file twice.
-Lines of a file name already taken in are dropped even when the file arrives
-again under another path.
+landing folder.  Each micro-batch leaves out the files whose name was taken in
+before, even if they arrive again under another path or with more lines.  It
+appends the valid, typed rows to the ratings table and the others to the
+quarantine, and last the names of its files.  Only batches with their names
+written are read, so a batch that is repeated after a failure counts once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstat import schemas
 from reelstat.schemas import RATING_COLUMNS
 from reelstat.sources.lines import parse_rating_lines
+from reelstat.streaming.changelog import read_if_written
+
+_BATCH = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+FILES = T.StructType([T.StructField("file_name", T.StringType()), *_BATCH])
 
 
 def start_rating_ingest(
-    lines_stream: DataFrame,
-    out_dir: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    skip_redelivered: bool = True,
-) -> list[StreamingQuery]:
-    """Start the two ingest queries writing under ``out_dir``: ``ratings``
-    (typed rows) and ``quarantine`` (file_name, line_no, line).
-
-    With ``skip_redelivered`` a line whose (file_name, line_no) was already
-    taken in is dropped, so a file delivered again under a new path is not
-    read twice; the streaming de-duplication keeps one key per ingested line
-    in the state store.  Without it, files are told apart by path only.
+    lines_stream: DataFrame, out_dir: str, available_now: bool = True, processing_time: str | None = None
+) -> StreamingQuery:
+    """Start the ingest into ``ratings`` (typed rows), ``quarantine`` (file_name,
+    line_no, line) and ``files`` (names taken in) under ``out_dir``.
+
+    All lines of a file must arrive in one micro-batch, as they do when each
+    delivered file lands as one file.
     """
     out = out_dir.rstrip("/")
-    if skip_redelivered:
-        lines_stream = lines_stream.dropDuplicates(["file_name", "line_no"])
-    parsed = parse_rating_lines(lines_stream)
-    outputs = {
-        "ratings": parsed.where(F.col("valid")).select(*RATING_COLUMNS),
-        "quarantine": parsed.where(~F.col("valid")).select("file_name", "line_no", "line"),
-    }
-    queries = []
-    for name, df in outputs.items():
-        w = df.writeStream.format("parquet").outputMode("append").option("path", f"{out}/{name}")
-        w = w.option("checkpointLocation", f"{out}/checkpoint/{name}")
-        if available_now:
-            w = w.trigger(availableNow=True)
-        elif processing_time:
-            w = w.trigger(processingTime=processing_time)
-        queries.append(w.start())
-    return queries
+
+    def write_batch(lines: DataFrame, batch_id: int) -> None:
+        taken = read_if_written(lines.sparkSession, f"{out}/files", FILES)
+        if taken:
+            lines = lines.join(taken.where(F.col("batch_id") < batch_id).select("file_name").distinct(), "file_name", "left_anti")
+        parsed = parse_rating_lines(lines)
+        outputs = {
+            "ratings": parsed.where("valid").select(*RATING_COLUMNS),
+            "quarantine": parsed.where("not valid").select("file_name", "line_no", "line"),
+            "files": lines.select("file_name").distinct(),
+        }
+        attempt = uuid.uuid4().hex
+        for name, rows in outputs.items():
+            rows.write.mode("errorifexists").parquet(f"{out}/{name}/batch_id={batch_id}/attempt={attempt}")
+
+    writer = lines_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def _taken_in(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """The rows of one complete attempt at each micro-batch."""
+    out = out_dir.rstrip("/")
+    rows = read_if_written(spark, f"{out}/{name}", T.StructType([*schema.fields, *_BATCH]))
+    files = read_if_written(spark, f"{out}/files", FILES)
+    if not rows or not files:
+        return spark.createDataFrame([], schema)
+    attempts = files.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(attempts, ["batch_id", "attempt"]).select(*schema.names)
 
 
 def ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The typed rows committed so far (read through the sink's commit log)."""
-    return spark.read.schema(schemas.RATINGS).parquet(f"{out_dir.rstrip('/')}/ratings")
+    """The typed rows taken in so far."""
+    return _taken_in(spark, out_dir, "ratings", schemas.RATINGS)
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The invalid lines committed so far, with file name and line number."""
-    return spark.read.schema(schemas.LINES).parquet(f"{out_dir.rstrip('/')}/quarantine")
+    """The invalid lines taken in so far, with file name and line number."""
+    return _taken_in(spark, out_dir, "quarantine", schemas.LINES)

@@ -6,6 +6,7 @@ import collections
 import csv
 import io
 import os
+import random
 import re
 
 import pytest
@@ -261,6 +262,24 @@ def test_line_breaks_in_the_first_title_lose_no_rows(spark, scratch, line_break)
     assert csv_io.read_csv_inferred(spark, f"{scratch}/titles").count() == 6
 
 
+def test_one_large_file_is_read_by_several_tasks(spark, scratch):
+    # Titles made up for the test, many of them with line breaks, quotes and commas.
+    pick = random.Random(3)
+    titles = ["".join(pick.choice('ab",\n ') for _ in range(pick.randrange(1, 60))) for _ in range(4000)]
+    df = spark.createDataFrame([*enumerate(titles)], "movie_id long, title string").coalesce(1)
+    csv_io.write_csv(df, f"{scratch}/titles")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        assert spark.read.text(f"{scratch}/titles").rdd.getNumPartitions() > 5
+        back = csv_io.read_csv(spark, f"{scratch}/titles", df.schema)
+        assert sorted(map(tuple, back.collect())) == [*enumerate(titles)]
+        inferred = csv_io.read_csv_inferred(spark, f"{scratch}/titles")
+        assert inferred.dtypes == [("_c0", "int"), ("_c1", "string")] and inferred.count() == 4000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_quoted_numbers_are_valid(spark):
     lines = ['"15","T",s,2001-01-01,"90","1","2","3.5"', '16,T,s,,"","",,""', '"",T,s,,,,,', '"1x",T,s,,,,,', '17,T,s,,,"1.5",,']
     table = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_name string, line_no long, line string")

@@ -85,23 +85,17 @@ def test_only_touched_days_are_written(spark, scratch):
 
 def test_ingest_stream_resumes_without_loss_or_repeats(spark, small_dir, scratch):
     lines = read_table(spark, small_dir, "rating_lines")
+    # Two deliveries a file: the lines up to 500, and the later ones under another name.
+    lines = lines.withColumn("file_name", F.concat("file_name", F.when(F.col("line_no") <= 500, "").otherwise("_2")))
     landing, out = f"{scratch}/landing", f"{scratch}/out"
-    # Each delivered file lands as its own line table; the first delivery is split in two halves.
     first = lines.where(F.col("line_no") <= 500)
     rest = lines.where(F.col("line_no") > 500)
-    first.coalesce(1).write.mode("append").parquet(landing)
-    for q in stream_ingest.start_rating_ingest(sources.line_stream(spark, landing), out):
-        q.awaitTermination()
-    rest.coalesce(1).write.mode("append").parquet(landing)
-    for q in stream_ingest.start_rating_ingest(sources.line_stream(spark, landing), out):
-        q.awaitTermination()
-    # A run with nothing new adds nothing; a file delivered again under a new
-    # path is not taken in again.
-    for q in stream_ingest.start_rating_ingest(sources.line_stream(spark, landing), out):
-        q.awaitTermination()
-    first.coalesce(1).write.mode("append").parquet(landing)
-    for q in stream_ingest.start_rating_ingest(sources.line_stream(spark, landing), out):
-        q.awaitTermination()
+    # Delivered again under new paths: the first files with more lines, which are not taken in.
+    longer = first.unionByName(first.withColumn("line_no", F.col("line_no") + 1000))
+    for arrived in (first, rest, None, longer):
+        if arrived:
+            arrived.coalesce(1).write.mode("append").parquet(landing)
+        stream_ingest.start_rating_ingest(sources.line_stream(spark, landing), out).awaitTermination()
     got = collections.Counter(map(tuple, stream_ingest.ingested_ratings(spark, out).collect()))
     parsed = parse_rating_lines(lines)
     want = collections.Counter(map(tuple, parsed.where("valid").select("user_id", "movie_id", "rating", "rated_at").collect()))
