@@ -1,8 +1,8 @@
 """Document quality rules, including lines that repeat across a host's documents.
 
 Boilerplate (menus, licence headers, cookie notices) shows as the same line in
-many documents of one host.  Lines are hashed, the distinct texts of each
-(host, line) counted, and lines above the limit cut out of the texts; a document
+many documents of one host.  Lines are hashed, the documents of each (host,
+line) counted, and lines above the limit cut out of the texts; a document
 left with too few words is rejected together with those that fail the
 in-document rules.
 """
@@ -89,11 +89,11 @@ def _judged(
     body = docs.select(*keys, F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("body"))
     found = body.mapInArrow(_line_keys, "id_key string, host string, text_id long, doc_id long, lines array<long>")
     lines = materialize(found, "document_lines").withColumn("line", F.explode("lines")).drop("lines")
-    per_text = lines.groupBy("host", "line", "text_id").agg(F.min("doc_id").alias("doc_id"))
+    per_text = lines.groupBy("host", "line", "text_id").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
     common = materialize(
         per_text.groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("texts"), F.min(F.struct("doc_id", "text_id")).alias("first"))
-        .where(F.col("texts") > max_documents)
+        .agg(F.sum("n").alias("documents"), F.min(F.struct("doc_id", "text_id")).alias("first"))
+        .where(F.col("documents") > max_documents)
         .select("host", "line", F.col("first.text_id").alias("first_text")),
         "common_lines",
     )
@@ -126,8 +126,7 @@ def judge_documents(docs: DataFrame, **limits) -> DataFrame:
     * ``base_failed``: fewer than ``min_words`` words, or more than
       ``max_repeat_percent`` of the words in repeated 5-word windows.
     * ``text``: the text without the lines that more than ``max_documents``
-      different texts of the host hold; copies of one text count once.  Of the
-      texts holding such a line, the one with the smallest document id keeps it,
+      documents of the host hold, copies of a text included.  Of the texts holding such a line, the one with the smallest document id keeps it,
       in all its copies, so no content is lost whole and copies stay equal.
     * ``kept``: false if ``base_failed`` or if ``text`` has fewer than
       ``min_words`` words (``n_left``).

@@ -35,19 +35,21 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.when(F.size(found) > 0, paired).otherwise(empty)
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = 2) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = 2, max_repositories: int = 50) -> DataFrame:
     """Secret spans of every row of ``docs`` (``doc_id``, ``text``, owner and repository columns).
 
     Returns ``doc_id``, ``text_id`` (a hash of the text) and ``spans``, an
     array ordered by start and kind of ``start``, ``order`` (of the kind),
-    ``end``, ``kind`` and ``live``.  Positions count code points; ends are
+    ``end``, ``kind``, ``live``, and how many ``owners`` and ``repositories``
+    publish the value.  Positions count code points; ends are
     exclusive.  Kinds: ``assign`` (a named password, token or key with a value
     of six characters or more), ``access`` (access key ids), ``hex`` (24 or
     more hexadecimal digits) and ``opaque`` (32 or more characters of mixed
     case and digits, reported only where live and outside the other spans).
 
-    ``live`` is false when more than ``max_owners`` distinct owners publish the
-    value.  A missing text is empty and has no spans; missing owners count as
+    ``live`` is false when more than ``max_owners`` distinct owners or
+    ``max_repositories`` distinct repositories publish the value: a widely copied
+    example, even if one owner holds all copies.  A missing text is empty and has no spans; missing owners count as
     one owner; repeated rows get equal results.
     """
     text = F.coalesce("text", F.lit(""))
@@ -83,12 +85,13 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         .groupBy("value_hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
     )
     ownership = materialize(ownership, "secret_owners")
-    span = F.struct("start", "order", "end", "kind", (F.col("owners") <= max_owners).alias("live"))
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    span = F.struct("start", "order", "end", "kind", live.alias("live"), "owners", "repositories")
     spans = candidates.join(ownership, "value_hash").groupBy("row_id").agg(F.sort_array(F.collect_list(span)).alias("all"))
     base = F.filter("all", lambda s: s["order"] < BASE_KINDS)
     apart = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     kept = F.filter("all", lambda s: (s["order"] < BASE_KINDS) | (s["live"] & apart(s)))
-    none = F.array().cast("array<struct<start:bigint,order:int,end:bigint,kind:string,live:boolean>>")
+    none = F.array().cast("array<struct<start:bigint,order:int,end:bigint,kind:string,live:boolean,owners:bigint,repositories:bigint>>")
     return scanned.join(spans, "row_id", "left").select("doc_id", "text_id", F.coalesce(kept, none).alias("spans"))
 
 

@@ -262,6 +262,25 @@ def test_lines_above_the_limit_are_cut_out(spark):
     assert {r.doc_id: r.text for r in line_quality.judge_documents(docs, max_documents=4).collect()} == expected
 
 
+def test_lines_above_the_limit_match_a_count_over_documents(spark):
+    # Random lines made up for the test, some texts in many copies.
+    pick = random.Random(10)
+    lines = [f"Line  {i} of the made up text here" for i in range(30)]
+    texts = ["\n".join(pick.sample(lines[: pick.randrange(4, 31)], 3)) for _ in range(60)]
+    rows = [(i, pick.choice(texts[: 1 + i % 60]), f"host{i % 3}") for i in range(240)]
+    key = lambda line: " ".join(line.lower().split())
+    holders = defaultdict(list)
+    for i, text, host in rows:
+        for line in {*map(key, text.split("\n"))}:
+            holders[host, line].append((i, text))
+    above = {k: min(found)[1] for k, found in holders.items() if len(found) > 12}
+    want = {i: "\n".join(x for x in text.split("\n") if above.get((host, key(x)), text) == text) for i, text, host in rows}
+    found = line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=12, min_words=9)
+    got = {r.doc_id: r for r in found.collect()}
+    assert {i: r.text for i, r in got.items()} == want and want != {i: t for i, t, _ in rows}
+    assert all(r.kept == (not r.base_failed and len(want[i].split()) >= 9) for i, r in got.items())
+
+
 def test_repeats_of_a_line_do_not_count_as_left_words(spark):
     # Each text holds the same notice in two letter cases, which no repeated window covers whole.
     notice = "all rights reserved by the makers of this fine site"
@@ -285,6 +304,27 @@ def test_secrets_have_exact_positions(docs, rows):
     assert found >= 3
 
 
+def test_ownership_separates_examples_from_live_values(spark):
+    # Values made up for the test; none opens anything.
+    pick = random.Random(12)
+    values = [f"AKIA{hashlib.sha1(str(i).encode()).hexdigest().upper()}" for i in range(12)]
+    texts = [(i, " and ".join(pick.sample(values[: pick.randrange(3, 13)], 2)), f"owner{pick.randrange(1 + i % 7)}") for i in range(60)]
+    owners, places = defaultdict(set), defaultdict(set)
+    for i, text, owner in texts:
+        for value in text.split(" and "):
+            owners[value].add(owner)
+            places[value].add(i)
+    found = secrets.find_secrets(spark.createDataFrame(texts, "doc_id long, text string, source string"), max_owners=2, max_repositories=4).collect()
+    text_of, live = {i: t for i, t, _ in texts}, Counter()
+    for r in found:
+        for s in r.spans:
+            value = text_of[r.doc_id][s.start : s.end]
+            assert (s.owners, s.repositories) == (len(owners[value]), len(places[value]))
+            assert s.live == (s.owners <= 2 and s.repositories <= 4)
+            live[s.live] += 1
+    assert len(live) == 2
+
+
 def test_only_live_secrets_are_redacted(spark):
     # Values made up for the test: one is published by four owners, one by a single owner.
     example, own = "a1b2" * 8, "c3d4" * 8
