@@ -45,3 +45,20 @@ def running_before(
         *[(F.coalesce(f"__in_{n}", zero) + F.coalesce(f"__before_{n}", zero)).alias(n) for n in sums],
         *[F.greatest(f"__in_{n}", f"__before_{n}").alias(n) for n in latest],
     )
+
+
+def count_below(df: DataFrame, keys: Sequence[str], value: str, width: float, name: str) -> DataFrame:
+    """``df`` with the number of rows of the same ``keys`` whose ``value`` is smaller.
+
+    ``keys`` and ``value`` are never null.  Rows of equal ``value`` are counted first.  The running count then goes
+    over blocks of ``width`` of the value, so neither a large group nor a
+    value that many rows share lies in one task.  ``df`` is read twice.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n")).withColumn("__block", F.floor(F.col(value) / width))
+    before = lambda *partition, order: Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counts.groupBy(*keys, "__block").agg(F.sum("__n").alias("__of"))
+    blocks = blocks.select(*keys, "__block", F.sum("__of").over(before(*keys, order="__block")).alias("__before"))
+    inside = counts.select("*", F.sum("__n").over(before(*keys, "__block", order=value)).alias("__in"))
+    below = F.coalesce("__in", F.lit(0)) + F.coalesce("__before", F.lit(0))
+    placed = inside.join(blocks, [*keys, "__block"]).select(*keys, value, below.alias(name))
+    return df.join(placed, [*keys, value])

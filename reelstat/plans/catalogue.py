@@ -22,6 +22,7 @@ from reelstat.plans.sql_fragments import (
     word_count_sql,
 )
 from reelstat.schemas import MOVIE_COLUMNS
+from reelstat.session import materialize
 
 _MOVIE_COLS_SQL = "movie_id, title, summary, release_date, runtime, cost, revenue, popularity"
 
@@ -195,3 +196,30 @@ SELECT movie_id, coalesce(list_sort(list(genre) FILTER (WHERE genre IS NOT NULL)
        CAST(count(DISTINCT genre) AS INTEGER) AS num_genres
 FROM movie_genres GROUP BY movie_id
 """
+
+# White space of any script, at either end of a text.
+_OUTER_SPACE_RE = r"^[\p{Z}\x09-\x0D\x85]+|[\p{Z}\x09-\x0D\x85]+$"
+
+
+def movie_genres_cleaned(movie_genres: DataFrame) -> DataFrame:
+    """The genre bridge with one spelling for each genre and one row for each link.
+
+    Spellings that differ in letter case or outer white space are one genre,
+    written as most rows write it (ties to the smallest).  ``num_rows`` counts
+    the rows merged into a link.
+    """
+    spelling = F.regexp_replace("genre", _OUTER_SPACE_RE, "").alias("spelling")
+    links = movie_genres.select("movie_id", spelling).where(F.col("spelling") != "").groupBy("movie_id", "spelling").agg(F.count(F.lit(1)).alias("n"))
+    used = links.groupBy("spelling").agg(F.sum("n").alias("n")).withColumn("folded", F.lower("spelling"))
+    usual = first_per_group(used, ["folded"], [("n", "desc", "last"), ("spelling", "asc", "last")], ["spelling"])
+    # Written first, so that the join knows how few genres there are.
+    names = materialize(usual.withColumnRenamed("spelling", "genre"), "genre_names")
+    named = links.join(names, F.lower("spelling") == F.col("folded"))
+    return named.groupBy("movie_id", "genre").agg(F.sum("n").alias("num_rows"))
+
+
+MOVIE_GENRES_CLEANED_SQL = rf"""
+WITH t AS (SELECT movie_id, regexp_replace(genre, '{_OUTER_SPACE_RE}', '', 'g') AS s FROM movie_genres WHERE genre IS NOT NULL),
+n AS (SELECT s, lower(s) AS k FROM t WHERE s <> '' GROUP BY s QUALIFY row_number() OVER (PARTITION BY lower(s) ORDER BY count(*) DESC, s) = 1)
+SELECT movie_id, n.s, count(*) FROM t JOIN n ON lower(t.s) = n.k GROUP BY movie_id, n.s
+"""

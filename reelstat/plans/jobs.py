@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstat import schemas
 from reelstat.plans import catalogue as catalogue_plans
 from reelstat.plans import genres as genre_plans
-from reelstat.plans import deliveries, headline, ingest, profiles, raters
+from reelstat.plans import activity, deliveries, headline, ingest, money, profiles, raters
 from reelstat.plans import models as model_plans
 from reelstat.plans import ratings as rating_plans
 from reelstat.functions import register_functions
@@ -240,6 +240,34 @@ def release_month_profile(spark: SparkSession, data_dir: str, fmt: str = "parque
     return profiles.release_month_profile(*_t(spark, data_dir, fmt, "movies"))
 
 
+def active_raters_by_day(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return activity.active_raters_by_day(*_t(spark, data_dir, fmt, "ratings"))
+
+
+def rating_bursts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return activity.rating_bursts(*_t(spark, data_dir, fmt, "ratings"))
+
+
+def user_year_in_review(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return activity.user_year_in_review(*_t(spark, data_dir, fmt, "ratings", "movie_genres", "movies"))
+
+
+def genre_movie_ranking(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return activity.genre_movie_ranking(*_t(spark, data_dir, fmt, "ratings", "movie_genres", "movies"))
+
+
+def movie_genres_cleaned(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return catalogue_plans.movie_genres_cleaned(*_t(spark, data_dir, fmt, "movie_genres"))
+
+
+def genre_profitability(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return money.genre_profitability(*_t(spark, data_dir, fmt, "movies", "movie_genres"))
+
+
+def expected_revenue(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return money.expected_revenue(*_t(spark, data_dir, fmt, "movies"))
+
+
 def user_genre_rating_counts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     ratings, genres = _t(spark, data_dir, fmt, "ratings", "movie_genres")
     return genre_plans.user_genre_rating_counts(ratings, genres)

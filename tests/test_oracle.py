@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from reelstat.plans import catalogue, genres, headline, ingest, jobs, profiles, raters, ratings
+from reelstat.plans import activity, catalogue, genres, headline, ingest, jobs, money, profiles, raters, ratings
 from tests.conftest import duck_over, normalise
 
 CASES = [
@@ -72,6 +72,12 @@ CASES = [
     ("rater_retention", raters.RATER_RETENTION_SQL),
     ("genre_words", profiles.GENRE_WORDS_SQL),
     ("release_month_profile", profiles.RELEASE_MONTH_PROFILE_SQL),
+    ("active_raters_by_day", activity.ACTIVE_RATERS_BY_DAY_SQL),
+    ("rating_bursts", activity.RATING_BURSTS_SQL),
+    ("user_year_in_review", activity.USER_YEAR_IN_REVIEW_SQL),
+    ("genre_movie_ranking", activity.GENRE_MOVIE_RANKING_SQL),
+    ("movie_genres_cleaned", catalogue.MOVIE_GENRES_CLEANED_SQL),
+    ("genre_profitability", money.GENRE_PROFITABILITY_SQL),
     ("high_rater_share_stream", headline.HIGH_RATER_SHARE_SQL),
     ("genre_rating_summary_stream", headline.GENRE_RATING_SUMMARY_SQL),
     ("top_reviewer_per_genre_stream", headline.TOP_REVIEWER_PER_GENRE_SQL),
