@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat import schemas
-from reelstat.operators.models import fit_factors, similar_items
+from reelstat.operators.models import _highest, fit_factors, products, similar_items
 from reelstat.plans import genres, jobs, models
+from reelstat.session import materialize
 from reelstat.sources import read_table
 from tests.conftest import duck_over
 
@@ -168,3 +169,27 @@ def test_similar_items_recall_over_many_cells(spark, monkeypatch):
     best = ids[np.argsort(-cosine, axis=1)[:, :10]]
     assert all(len(got[int(i)]) == 10 for i in ids)
     assert np.mean([len(got[int(i)] & set(row.tolist())) / 10 for i, row in zip(ids, best)]) >= 0.9
+
+
+def test_highest_scores_take_the_first_of_equals():
+    rng = np.random.default_rng(5)
+    scores = rng.integers(0, 6, size=(200, 40)).astype(float)
+    want = np.sort(np.argsort(-scores, axis=1, kind="stable")[:, :7], axis=1)
+    assert (_highest(scores, 7) == want).all()
+
+
+def test_similar_items_search_cells_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("reelstat.operators.models.CELL_ITEMS", 50)
+    scored = []
+    monkeypatch.setattr("reelstat.operators.models.materialize", lambda df, label: scored.append((label, materialize(df, label))) or scored[-1][1])
+    vectors = np.random.default_rng(4).normal(size=(3000, 4))
+    factors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, features array<float>")
+    assert similar_items(factors, k=5).groupBy("movie_id").count().where("count = 5").count() == 3000
+    assert dict(scored)["cell_members"].select("cell").distinct().count() >= 40
+
+
+def test_products_in_tiles():
+    rng = np.random.default_rng(6)
+    for rows, columns, width in ((1, 1, 3), (300, 2500, 10), (5, 1024, 200)):
+        a, b = rng.normal(size=(rows, width)), rng.normal(size=(columns, width))
+        assert np.allclose(products(a, b), a @ b.T, rtol=0, atol=1e-12)
