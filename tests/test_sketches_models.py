@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat import schemas
+from reelstat.operators import models as operators
 from reelstat.operators.models import _highest, fit_factors, products, similar_items
 from reelstat.plans import genres, jobs, models
 from reelstat.session import materialize
@@ -193,3 +194,18 @@ def test_products_in_tiles():
     for rows, columns, width in ((1, 1, 3), (300, 2500, 10), (5, 1024, 200)):
         a, b = rng.normal(size=(rows, width)), rng.normal(size=(columns, width))
         assert np.allclose(products(a, b), a @ b.T, rtol=0, atol=1e-12)
+
+
+def test_bias_rounds_look_offsets_up_without_moving_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(operators, "_SLICE", 2)
+    # Made-up pairs of five movies, whose offsets lie in three arrays.
+    pairs = spark.createDataFrame([(u, m, 1 + u, 4.0 * (1 + u)) for u in range(3) for m in range(5)], "user int, movie int, c long, s double")
+    offsets = operators._in_arrays(spark.range(5).select(F.col("id").cast("int").alias("place"), (F.col("id") / 10).alias("b")))
+    want = [(u, 5 * (1 + u), pytest.approx((1 + u) * 19.0)) for u in range(3)]
+    for at_once in (16, 2):
+        monkeypatch.setattr(operators, "_SLICES_AT_ONCE", at_once)
+        assert sorted(map(tuple, operators._shifted_sums(pairs, "user", offsets, "movie").collect())) == want
+    monkeypatch.setattr(operators, "_SLICES_AT_ONCE", 16)
+    monkeypatch.setattr(operators, "materialize", lambda df, label: df)
+    plan = operators._shifted_sums(pairs, "user", offsets, "movie")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
