@@ -2,19 +2,18 @@
 
 Each result is split into a streaming part and a finishing part:
 
-* the streaming part is a native ``groupBy().agg()`` over the rating stream
-  on the finest key the result needs (user; movie; movie and user; genre and
-  user; day and user), holding mergeable partials (counts, sums, extremes) in
-  the state store;
-* the finishing part is an ordinary batch query over the current rows of that
-  state (``reelstat.streaming.changelog``), giving exactly the batch result.
+* the streaming part reduces every micro-batch to the finest key the result
+  needs (user; movie; movie and user; genre and user; day and user), holding
+  mergeable partials (counts, sums, extremes);
+* the finishing part is an ordinary batch query over the merged rows
+  (``reelstat.streaming.changelog``), giving exactly the batch result.
 
 Every micro-batch runs the finishing part for the days, movies or genres it
 touched and writes their result rows, so readers of the results see new ratings
 as they arrive (``published``).
 
-Exact distinct counts need the (group, user) grain in state; that grain is
-what the streaming part keeps.  The per-day result can instead run under a
+Exact distinct counts need the (group, user) grain; that grain is what the
+streaming part writes.  The per-day result can instead run under a
 watermark, which bounds its state at the price of ignoring rows that arrive
 later than the allowed lateness.
 """
@@ -38,6 +37,14 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
+# How the partials of several micro-batches are merged.
+MERGE = {"n": F.sum, "k": F.sum, "s": F.sum, "num_ratings": F.sum, "lo": F.min, "hi": F.max, "first": F.min, "last": F.max}
+
+
+def _state(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    return current_rows(spark, out_dir, schema, keys, {name: MERGE[name] for name in schema.names if name not in keys})
+
+
 def _touched(state: DataFrame, changed: DataFrame, group: str) -> DataFrame:
     """The rows of ``state`` whose ``group`` has a changed row."""
     return state.join(changed.select(group).distinct(), group, "left_semi")
@@ -55,13 +62,13 @@ USER_STATE = _schema(("user_id", L), ("k", L), ("s", D))
 
 def start_user_means(ratings_stream: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
     """Keep, per user, the count and sum of non-null ratings."""
-    updates = ratings_stream.groupBy("user_id").agg(F.count("rating").alias("k"), F.sum("rating").alias("s"))
-    return start_changelog(updates, out_dir, lambda changed: high_rater_share_result(changed.sparkSession, out_dir), **trigger)
+    per_user = lambda rows: rows.groupBy("user_id").agg(F.count("rating").alias("k"), F.sum("rating").alias("s"))
+    return start_changelog(ratings_stream, out_dir, lambda changed: high_rater_share_result(changed.sparkSession, out_dir), per_user, **trigger)
 
 
 def high_rater_share_result(spark: SparkSession, out_dir: str, threshold: float = 3.0) -> DataFrame:
     """The high-rater share from the current per-user state."""
-    u = current_rows(spark, out_dir, USER_STATE, ["user_id"])
+    u = _state(spark, out_dir, USER_STATE, ["user_id"])
     mean = F.try_divide(F.col("s"), F.col("k").cast("double"))
     counts = u.agg(F.count_if(mean > F.lit(threshold)).alias("users_above"), F.count(F.lit(1)).alias("users_total"))
     fraction = F.try_divide(F.col("users_above").cast("double"), F.col("users_total").cast("double"))
@@ -80,22 +87,19 @@ MOVIE_MEAN_STATE = _schema(("movie_id", L), ("k", L), ("s", D))
 
 def start_movie_means(ratings_stream: DataFrame, movie_genres: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
     """Keep, per movie, the count and sum of non-null ratings, and publish the genres of changed movies."""
-    updates = (
-        ratings_stream.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
-        .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("k"), F.sum("rating").alias("s"))
-    )
+    rated = ratings_stream.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+    per_movie = lambda rows: rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("k"), F.sum("rating").alias("s"))
 
     def publish(changed: DataFrame) -> DataFrame:
         genres = _touched(genre_links(movie_genres), changed, "movie_id")
         return genre_rating_summary_result(changed.sparkSession, out_dir, _touched(movie_genres, genres, "genre"))
 
-    return start_changelog(updates, out_dir, publish, **trigger)
+    return start_changelog(rated, out_dir, publish, per_movie, **trigger)
 
 
 def genre_rating_summary_result(spark: SparkSession, out_dir: str, movie_genres: DataFrame) -> DataFrame:
     """The genre summary from the current per-movie state and the bridge."""
-    m = current_rows(spark, out_dir, MOVIE_MEAN_STATE, ["movie_id"])
+    m = _state(spark, out_dir, MOVIE_MEAN_STATE, ["movie_id"])
     return (
         m.select("movie_id", (F.col("s") / F.col("k")).alias("movie_mean"))
         .join(genre_links(movie_genres), "movie_id")
@@ -115,19 +119,19 @@ def start_genre_user_counts(
     """Keep, per (genre, user), the count of ratings of catalogued movies.
     The catalogue and the genre bridge are static tables joined to each
     micro-batch."""
-    updates = (
-        ratings_stream.where(F.col("movie_id").isNotNull())
-        .join(genre_links(movie_genres).join(catalogue_ids(movies), "movie_id", "left_semi"), "movie_id")
-        .groupBy("genre", "user_id")
-        .agg(F.count(F.lit(1)).alias("num_ratings"))
+    linked = ratings_stream.where(F.col("movie_id").isNotNull()).join(
+        genre_links(movie_genres).join(catalogue_ids(movies), "movie_id", "left_semi"), "movie_id"
+    )
+    per_user = lambda rows: rows.groupBy("genre", "user_id").agg(F.count(F.lit(1)).alias("num_ratings"))
+    return start_changelog(
+        linked, out_dir, lambda changed: top_reviewer_per_genre_result(changed.sparkSession, out_dir, changed), per_user, **trigger
     )
-    return start_changelog(updates, out_dir, lambda changed: top_reviewer_per_genre_result(changed.sparkSession, out_dir, changed), **trigger)
 
 
 def top_reviewer_per_genre_result(spark: SparkSession, out_dir: str, changed: DataFrame | None = None) -> DataFrame:
     """Each genre's top reviewer from the current (genre, user) counts; with
     ``changed`` rows, only for their genres."""
-    counts = current_rows(spark, out_dir, GENRE_USER_STATE, ["genre", "user_id"])
+    counts = _state(spark, out_dir, GENRE_USER_STATE, ["genre", "user_id"])
     counts = _touched(counts, changed, "genre") if changed else counts
     return first_per_group(
         counts, ["genre"], [("num_ratings", "desc", "last"), ("user_id", "asc", "last")], ["user_id", "num_ratings"]
@@ -167,7 +171,7 @@ def start_daily_user_counts(
 def daily_rating_counts_result(spark: SparkSession, out_dir: str, changed: DataFrame | None = None) -> DataFrame:
     """Per-day counts from the current (day, user) state; with ``changed``
     rows, only for their days."""
-    d = current_rows(spark, out_dir, DAY_USER_STATE, ["day_start", "user_id"])
+    d = _state(spark, out_dir, DAY_USER_STATE, ["day_start", "user_id"])
     d = _touched(d, changed, "day_start") if changed else d
     return (
         d.groupBy(utc_day("day_start").alias("day"))
@@ -189,10 +193,9 @@ MOVIE_USER_STATE = _schema(
 
 def start_movie_user_stats(ratings_stream: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
     """Keep, per (movie, user), rows, ratings, sum, extremes and time span."""
-    updates = (
-        ratings_stream.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id", "user_id")
-        .agg(
+
+    def per_pair(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("movie_id", "user_id").agg(
             F.count(F.lit(1)).alias("n"),
             F.count("rating").alias("k"),
             F.sum("rating").alias("s"),
@@ -201,14 +204,15 @@ def start_movie_user_stats(ratings_stream: DataFrame, out_dir: str, **trigger) -
             F.min("rated_at").alias("first"),
             F.max("rated_at").alias("last"),
         )
-    )
-    return start_changelog(updates, out_dir, lambda changed: movie_rating_stats_result(changed.sparkSession, out_dir, changed), **trigger)
+
+    rated = ratings_stream.where(F.col("movie_id").isNotNull())
+    return start_changelog(rated, out_dir, lambda changed: movie_rating_stats_result(changed.sparkSession, out_dir, changed), per_pair, **trigger)
 
 
 def movie_rating_stats_result(spark: SparkSession, out_dir: str, changed: DataFrame | None = None) -> DataFrame:
     """Per-movie statistics from the current (movie, user) state; with
     ``changed`` rows, only for their movies."""
-    m = current_rows(spark, out_dir, MOVIE_USER_STATE, ["movie_id", "user_id"])
+    m = _state(spark, out_dir, MOVIE_USER_STATE, ["movie_id", "user_id"])
     m = _touched(m, changed, "movie_id") if changed else m
     return m.groupBy("movie_id").agg(
         F.sum("n").cast("bigint").alias("num_rows"),

@@ -83,6 +83,19 @@ def test_only_touched_days_are_written(spark, scratch):
     assert sorted(map(tuple, written)) == [(0, 2), (1, 1)]
 
 
+def test_many_keys_need_no_running_state(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    # Made-up ratings: the same pair in both files, and one micro-batch written twice as after a failure.
+    for arrived in ([(1, 1, 4.0, 9), (2, 1, 2.0, 5)], [(1, 1, 3.0, 7)]):
+        spark.createDataFrame(arrived, schemas.RATINGS).coalesce(1).write.mode("append").parquet(landing)
+        query = agg.start_movie_user_stats(sources.rating_stream(spark, landing), out)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    for name in ("changes", "complete"):
+        spark.read.parquet(f"{out}/{name}/batch_id=0").drop("attempt").write.parquet(f"{out}/{name}/batch_id=0/attempt=again")
+    assert [tuple(r) for r in agg.movie_rating_stats_result(spark, out).collect()] == [(1, 3, 3, 2, 3.0, 2.0, 4.0, 5, 9)]
+
+
 def test_ingest_stream_resumes_without_loss_or_repeats(spark, small_dir, scratch):
     lines = read_table(spark, small_dir, "rating_lines")
     # Two deliveries a file: the lines up to 500, and the later ones under another name.
