@@ -149,23 +149,21 @@ def start_daily_user_counts(
     """Keep, per (UTC day, user), rows, non-null ratings and their sum.
 
     With ``lateness=None`` (the default) every row counts however late it
-    arrives, and state is kept for every (day, user) seen: the result equals
-    the batch answer.  With a lateness such as ``"60 days"``, days are
+    arrives: the result equals the batch answer.  With a lateness such as ``"60 days"``, days are
     one-day event-time windows under a watermark: rows up to that far behind
     the latest rating time still update their day, state of older days is
     dropped, and rows arriving later than that are not counted.
     """
     rows = ratings_stream.where(F.col("rated_at").isNotNull())
+    counts = F.count(F.lit(1)).alias("n"), F.count("rating").alias("k"), F.sum("rating").alias("s")
+    publish = lambda changed: daily_rating_counts_result(changed.sparkSession, out_dir, changed)
     if lateness is None:
-        day_start = F.floor(F.col("rated_at") / F.lit(86400)) * F.lit(86400)
-        grouped = rows.groupBy(day_start.cast("bigint").alias("day_start"), "user_id")
-    else:
-        rows = rows.withColumn("event_time", F.timestamp_seconds("rated_at")).withWatermark("event_time", lateness)
-        grouped = rows.groupBy(F.window("event_time", "1 day"), "user_id")
-    updates = grouped.agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("k"), F.sum("rating").alias("s"))
-    if lateness is not None:
-        updates = updates.select(F.unix_seconds(F.col("window.start")).alias("day_start"), "user_id", "n", "k", "s")
-    return start_changelog(updates, out_dir, lambda changed: daily_rating_counts_result(changed.sparkSession, out_dir, changed), **trigger)
+        day_start = (F.floor(F.col("rated_at") / F.lit(86400)) * F.lit(86400)).cast("bigint").alias("day_start")
+        return start_changelog(rows, out_dir, publish, lambda batch: batch.groupBy(day_start, "user_id").agg(*counts), **trigger)
+    rows = rows.withColumn("event_time", F.timestamp_seconds("rated_at")).withWatermark("event_time", lateness)
+    updates = rows.groupBy(F.window("event_time", "1 day"), "user_id").agg(*counts)
+    updates = updates.select(F.unix_seconds(F.col("window.start")).alias("day_start"), "user_id", "n", "k", "s")
+    return start_changelog(updates, out_dir, publish, **trigger)
 
 
 def daily_rating_counts_result(spark: SparkSession, out_dir: str, changed: DataFrame | None = None) -> DataFrame:
