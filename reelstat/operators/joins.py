@@ -144,6 +144,16 @@ def genre_links(movie_genres: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def with_links(ratings: DataFrame, links: DataFrame) -> DataFrame:
+    """Each of ``ratings`` once for every row of ``links`` of its movie.
+
+    Both sides are dealt by movie and each task hashes its share of the links,
+    which grow with the catalogue.  The many more ratings stream past them
+    unsorted, so a task holds none, and a hot movie's ratings can be split.
+    """
+    return ratings.where(F.col("movie_id").isNotNull()).join(links.hint("shuffle_hash"), "movie_id")
+
+
 def catalogue_ids(movies: DataFrame) -> DataFrame:
     """Distinct movie ids present in the catalogue."""
     return movies.where(F.col("movie_id").isNotNull()).select("movie_id").distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions import period_label, profit_pct, release_year, word_count
 from reelstat.operators.filters import released_between, valid_financials, with_genre
-from reelstat.operators.joins import catalogue_entry, catalogue_ids, genre_links
+from reelstat.operators.joins import catalogue_entry, catalogue_ids, genre_links, with_links
 from reelstat.operators.ranking import first_per_group, rows_at_group_max, sort_key
 from reelstat.plans.sql_fragments import (
     CATALOGUE_ENTRY_SQL,
@@ -188,7 +188,7 @@ def counted_ratings(ratings: DataFrame, movie_genres: DataFrame, movies: DataFra
     # tables), so the ratings pass through a single join.  They are written,
     # because a hot movie's ratings are only split when joined to a plain table.
     links = materialize(genre_links(movie_genres).join(catalogue_ids(movies), "movie_id", "left_semi"), "links")
-    return ratings.where(F.col("movie_id").isNotNull()).join(links, "movie_id")
+    return with_links(ratings, links)
 
 
 def rating_pairs(ratings: DataFrame) -> DataFrame:
@@ -206,8 +206,12 @@ def rating_pairs(ratings: DataFrame) -> DataFrame:
 
 
 def genre_user_counts(rated: DataFrame) -> DataFrame:
-    """Counted rows per (genre, user), reduced map-side before the shuffle."""
-    return rated.groupBy("genre", "user_id").agg(F.count(F.lit(1)).alias("num_ratings"))
+    """Counted rows per (genre, user).
+
+    Dealt by user first: a task then holds a few genres for each of its users,
+    not nearly one entry for each row as it would when counting rows by movie.
+    """
+    return rated.select("genre", "user_id").repartition("user_id").groupBy("genre", "user_id").agg(F.count(F.lit(1)).alias("num_ratings"))
 
 
 def _top_reviewers(rated: DataFrame) -> DataFrame:

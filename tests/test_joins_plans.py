@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,3 +178,26 @@ def test_hot_movie_is_split_over_tasks(spark):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.top_reviewer_per_genre,
+    ],
+)
+def test_ratings_meet_links_unsorted(spark, small_dir, job):
+    """No task sorts or holds the ratings that it joins to genres."""
+    text = plan_text(job(spark, small_dir))
+    assert "ShuffledHashJoin" in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.top_reviewer_per_genre,
+    ],
+)
+def test_genres_are_counted_by_user(spark, small_dir, job):
+    """Rows are dealt by user before counting, so a task's counts are few."""
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+L?, \d+\)", plan_text(job(spark, small_dir)))
