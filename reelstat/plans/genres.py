@@ -23,6 +23,7 @@ from reelstat.operators.joins import (
     repartition_join,
     union_tagged,
     unmatched,
+    with_links,
 )
 from reelstat.operators.ranking import first_per_group
 from reelstat.plans.sql_fragments import CATALOGUE_ENTRY_SQL, LINKS_SQL, RELEASE_YEAR_SQL, period_sql
@@ -34,17 +35,10 @@ _PAIR_COLS = ["user_id", "movie_id", "rating", "rated_at", "genre"]
 def user_genre_rating_counts(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Ratings each user gave within each genre.
 
-    Reduced to (user, movie) counts before the fan-out to genres."""
-    per_pair = (
-        ratings.where(F.col("movie_id").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return (
-        per_pair.join(genre_links(movie_genres), "movie_id")
-        .groupBy("user_id", "genre")
-        .agg(F.sum("n").cast("bigint").alias("num_ratings"))
-    )
+    Few users rate a movie twice, so nothing is counted before the fan-out to
+    genres.  Dealt by user, a task holds a few genres for each of its users."""
+    linked = with_links(ratings.select("user_id", "movie_id"), genre_links(movie_genres))
+    return linked.select("user_id", "genre").repartition("user_id").groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("num_ratings"))
 
 
 USER_GENRE_RATING_COUNTS_SQL = f"""

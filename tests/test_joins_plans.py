@@ -184,6 +184,7 @@ def test_hot_movie_is_split_over_tasks(spark):
     "job",
     [
         jobs.top_reviewer_per_genre,
+        jobs.user_genre_rating_counts,
     ],
 )
 def test_ratings_meet_links_unsorted(spark, small_dir, job):
@@ -196,6 +197,7 @@ def test_ratings_meet_links_unsorted(spark, small_dir, job):
     "job",
     [
         jobs.top_reviewer_per_genre,
+        jobs.user_genre_rating_counts,
     ],
 )
 def test_genres_are_counted_by_user(spark, small_dir, job):
