@@ -52,13 +52,9 @@ def ratings_enriched(ratings: DataFrame, movie_genres: DataFrame, movies: DataFr
     with the movie's title and popularity.
 
     The two catalogue-sized tables are joined and written first: ratings then
-    pass through one join, in which a hot movie's ratings can be split."""
+    pass through one join, unsorted, in which a hot movie's ratings can be split."""
     details = materialize(genre_links(movie_genres).join(catalogue_entry(movies), "movie_id"), "movie_details")
-    return (
-        ratings.where(F.col("movie_id").isNotNull())
-        .join(details, "movie_id")
-        .select("user_id", "movie_id", "rating", "rated_at", "genre", "title", "popularity")
-    )
+    return with_links(ratings, details).select("user_id", "movie_id", "rating", "rated_at", "genre", "title", "popularity")
 
 
 RATINGS_ENRICHED_SQL = f"""

@@ -185,6 +185,7 @@ def test_hot_movie_is_split_over_tasks(spark):
     [
         jobs.top_reviewer_per_genre,
         jobs.user_genre_rating_counts,
+        jobs.ratings_enriched,
     ],
 )
 def test_ratings_meet_links_unsorted(spark, small_dir, job):
