@@ -152,17 +152,15 @@ GROUP BY 1, 2
 
 def user_favourite_genre(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Each user's most-rated genre (ties to the smallest genre by code point),
-    with the count and the user's mean rating in it."""
-    per_pair = (
-        ratings.where(F.col("movie_id").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("k"), F.sum("rating").alias("s"))
-    )
+    with the count and the user's mean rating in it.
+
+    Dealt by user before counting, so a task holds a few genres for each of its users."""
+    linked = with_links(ratings.select("user_id", "movie_id", "rating"), genre_links(movie_genres))
     per_genre = (
-        per_pair.join(genre_links(movie_genres), "movie_id")
+        linked.select("user_id", "genre", "rating")
+        .repartition("user_id")
         .groupBy("user_id", "genre")
-        .agg(F.sum("n").cast("bigint").alias("num_ratings"), F.sum("k").alias("k"), F.sum("s").alias("s"))
-        .withColumn("avg_rating", F.try_divide(F.col("s"), F.col("k").cast("double")))
+        .agg(F.count(F.lit(1)).alias("num_ratings"), F.avg("rating").alias("avg_rating"))
     )
     return first_per_group(
         per_genre,

@@ -186,6 +186,7 @@ def test_hot_movie_is_split_over_tasks(spark):
         jobs.top_reviewer_per_genre,
         jobs.user_genre_rating_counts,
         jobs.ratings_enriched,
+        jobs.user_favourite_genre,
     ],
 )
 def test_ratings_meet_links_unsorted(spark, small_dir, job):
@@ -199,6 +200,7 @@ def test_ratings_meet_links_unsorted(spark, small_dir, job):
     [
         jobs.top_reviewer_per_genre,
         jobs.user_genre_rating_counts,
+        jobs.user_favourite_genre,
     ],
 )
 def test_genres_are_counted_by_user(spark, small_dir, job):
