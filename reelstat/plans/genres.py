@@ -184,9 +184,7 @@ def approx_distinct_raters_per_genre(ratings: DataFrame, movie_genres: DataFrame
     standard deviation ``rsd``).  Sketches are merged map-side, so no task
     ever holds a genre's user set."""
     return (
-        ratings.where(F.col("movie_id").isNotNull())
-        .select("movie_id", "user_id")
-        .join(genre_links(movie_genres), "movie_id")
+        with_links(ratings.select("movie_id", "user_id"), genre_links(movie_genres))
         .groupBy("genre")
         .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
     )

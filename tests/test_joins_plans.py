@@ -187,6 +187,7 @@ def test_hot_movie_is_split_over_tasks(spark):
         jobs.user_genre_rating_counts,
         jobs.ratings_enriched,
         jobs.user_favourite_genre,
+        jobs.approx_distinct_raters_per_genre,
     ],
 )
 def test_ratings_meet_links_unsorted(spark, small_dir, job):
