@@ -154,6 +154,14 @@ def with_links(ratings: DataFrame, links: DataFrame) -> DataFrame:
     return ratings.where(F.col("movie_id").isNotNull()).join(links.hint("shuffle_hash"), "movie_id")
 
 
+def dealt_by(df: DataFrame, *keys: str, rows: int, part_rows: int = 500_000) -> DataFrame:
+    """``df`` dealt by ``keys`` to one partition for each ``part_rows`` of its source's ``rows``.
+
+    For steps that sort or hold their whole partition: what a task needs then
+    stays the same however large the tables are."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // part_rows)), *keys)
+
+
 def catalogue_ids(movies: DataFrame) -> DataFrame:
     """Distinct movie ids present in the catalogue."""
     return movies.where(F.col("movie_id").isNotNull()).select("movie_id").distinct()

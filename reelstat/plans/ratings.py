@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions import utc_day, utc_year
-from reelstat.operators.joins import catalogue_entry, catalogue_ids, unmatched
+from reelstat.operators.joins import catalogue_entry, catalogue_ids, dealt_by, unmatched
 from reelstat.operators.ranking import first_per_group
 from reelstat.plans.sql_fragments import CATALOGUE_ENTRY_SQL, UTC_DAY_SQL
+from reelstat.session import materialize
 
 
 def generous_raters(ratings: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -276,6 +277,7 @@ def user_activity_sessions(ratings: DataFrame, gap_seconds: int = 1800, bucket_s
         .select("user_id", "rated_at", "rating")
         .withColumn("bucket", F.floor(F.col("rated_at") / width))
     )
+    r = dealt_by(r, "user_id", "bucket", rows=ratings.count())
     w = Window.partitionBy("user_id", "bucket").orderBy("rated_at")
     prev = F.lag("rated_at").over(w)
     starts = r.withColumn("new", F.when(prev.isNull() | (F.col("rated_at") - prev > gap), 1).otherwise(0))
@@ -293,7 +295,8 @@ def user_activity_sessions(ratings: DataFrame, gap_seconds: int = 1800, bucket_s
     )
     lo = F.col("bucket") * width
     edge = ((F.col("first") - lo) <= gap) | ((lo + width - F.col("last")) <= gap)
-    local = local.withColumn("edge", edge)
+    # Written once, as both branches below read it.
+    local = materialize(local.withColumn("edge", edge), "bucket_sessions")
     inner = local.where(~F.col("edge")).drop("edge", "bucket", "sid")
     # At most two edge sessions per user and bucket reach this window.
     wu = Window.partitionBy("user_id").orderBy("first", "last")

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelstat.operators.joins import broadcast_join, cogroup_chunks, explode_pairs, repartition_join
+from reelstat.operators.joins import broadcast_join, cogroup_chunks, dealt_by, explode_pairs, repartition_join
 from reelstat.plans import genres, headline, jobs
 from reelstat.plans import ratings as rating_plans
 from reelstat.sources import read_table
@@ -207,3 +207,13 @@ def test_ratings_meet_links_unsorted(spark, small_dir, job):
 def test_genres_are_counted_by_user(spark, small_dir, job):
     """Rows are dealt by user before counting, so a task's counts are few."""
     assert re.search(r"Exchange hashpartitioning\(user_id#\d+L?, \d+\)", plan_text(job(spark, small_dir)))
+
+
+def test_more_rows_make_more_partitions(spark):
+    dealt = dealt_by(spark.range(1000), "id", rows=1000, part_rows=10)
+    assert dealt.rdd.getNumPartitions() == 100
+
+
+def test_sessions_are_found_once(spark, small_dir):
+    """Both branches of the result read the written sessions, not the ratings again."""
+    assert "ratings.parquet" not in plan_text(jobs.user_activity_sessions(spark, small_dir))
