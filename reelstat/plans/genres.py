@@ -18,6 +18,7 @@ from reelstat.operators.joins import (
     catalogue_entry,
     catalogue_ids,
     cogroup_chunks,
+    dealt_by,
     explode_pairs,
     genre_links,
     repartition_join,
@@ -341,19 +342,12 @@ def user_genre_drift(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
     to follow how tastes shift.  A rating counts once for each distinct genre
     of its movie; rows without a movie id or time are ignored.
 
-    Counted per (user, movie, year) before the genre join; the share is a
-    window over the already aggregated genres of one user-year.
+    Dealt by user before counting, so a task holds a few genres and years for
+    each of its users; the share is a window over these counts of one user-year.
     """
-    per = (
-        ratings.where(F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull())
-        .groupBy("user_id", "movie_id", utc_year("rated_at").alias("rating_year"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    counts = (
-        per.join(genre_links(movie_genres), "movie_id")
-        .groupBy("user_id", "rating_year", "genre")
-        .agg(F.sum("n").cast("bigint").alias("num_ratings"))
-    )
+    dated = ratings.where(F.col("rated_at").isNotNull()).select("user_id", "movie_id", utc_year("rated_at").alias("rating_year"))
+    linked = with_links(dated, genre_links(movie_genres)).select("user_id", "rating_year", "genre")
+    counts = dealt_by(linked, "user_id", rows=ratings.count()).groupBy("user_id", "rating_year", "genre").agg(F.count(F.lit(1)).alias("num_ratings"))
     total = F.sum("num_ratings").over(Window.partitionBy("user_id", "rating_year"))
     return counts.select("user_id", "rating_year", "genre", "num_ratings", (F.col("num_ratings") / total).alias("share"))
 

@@ -188,6 +188,7 @@ def test_hot_movie_is_split_over_tasks(spark):
         jobs.ratings_enriched,
         jobs.user_favourite_genre,
         jobs.approx_distinct_raters_per_genre,
+        jobs.user_genre_drift,
     ],
 )
 def test_ratings_meet_links_unsorted(spark, small_dir, job):
@@ -202,6 +203,7 @@ def test_ratings_meet_links_unsorted(spark, small_dir, job):
         jobs.top_reviewer_per_genre,
         jobs.user_genre_rating_counts,
         jobs.user_favourite_genre,
+        jobs.user_genre_drift,
     ],
 )
 def test_genres_are_counted_by_user(spark, small_dir, job):
