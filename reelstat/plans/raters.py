@@ -6,23 +6,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions import utc_day
-from reelstat.operators.running import running_before
+from reelstat.operators.joins import hot_keys
 from reelstat.schemas import RATING_COLUMNS
 
-# A block of a hot movie's or user's history: at most one row per second of a week.
-WEEK_SECONDS = 7 * 86_400
+# Movies and users with this share of all ratings are cut into days; the others are at most so large.
+HOT_SHARE = 0.001
+DAY_SECONDS = 86_400
 
 
-def _history(ratings: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Per ``key`` and second, the number and mean of the ratings before that second."""
-    seconds = (
-        ratings.where(F.col(key).isNotNull() & F.col("rated_at").isNotNull())
-        .groupBy(key, "rated_at")
-        .agg(F.count("rating").alias("n"), F.coalesce(F.sum("rating"), F.lit(0.0)).alias("s"))
+def _with_history(rows: DataFrame, ratings: DataFrame, key: str, prefix: str) -> DataFrame:
+    """``rows`` with the number and mean of the ``ratings`` of the same ``key`` before their second.
+
+    The rows are dealt once, by key.  Only for the few hot keys, totals of earlier
+    days are added to those within the day.  Rows without history are spread out.
+    """
+    hot = hot_keys(ratings, [key], HOT_SHARE)
+    day = F.floor(F.col("rated_at") / DAY_SECONDS)
+    days = ratings.where(F.col("rated_at").isNotNull()).join(hot, key).groupBy(key, day.alias("__part"))
+    days = days.agg(F.count("rating").alias("n"), F.sum("rating").alias("s"))
+    earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(key, "__part", F.sum("n").over(earlier).alias("__days_n"), F.sum("s").over(earlier).alias("__days_s"))
+
+    known = F.col(key).isNotNull() & F.col("rated_at").isNotNull()
+    spread = F.pmod(F.xxhash64("user_id", "movie_id", "rating", "rated_at"), F.lit(4096))
+    part = F.when(~known, spread).when(F.col("__n").isNotNull(), day).otherwise(F.lit(0))
+    before = Window.partitionBy(key, "__part").orderBy("rated_at").rangeBetween(Window.unboundedPreceding, -1)
+    # Rows without a time may share a part with others, but never count.
+    value = F.when(known, F.col("rating"))
+    placed = rows.join(hot, key, "left").withColumn("__part", part).drop("__n")
+    inside = placed.select("*", F.count(value).over(before).alias("__in_n"), F.sum(value).over(before).alias("__in_s"))
+    n = F.col("__in_n") + F.coalesce("__days_n", F.lit(0))
+    s = F.coalesce("__in_s", F.lit(0.0)) + F.coalesce("__days_s", F.lit(0.0))
+    return inside.join(days, [key, "__part"], "left").select(
+        *rows.columns, F.when(known, n).alias(f"{prefix}_prior_ratings"), F.when(known, F.try_divide(s, n)).alias(f"{prefix}_prior_mean")
     )
-    totals = running_before(seconds, [key], "rated_at", WEEK_SECONDS, sums={"prior_n": "n", "prior_s": "s"})
-    mean = F.try_divide(F.col("prior_s"), F.col("prior_n"))
-    return totals.select(key, "rated_at", F.col("prior_n").alias(f"{prefix}_prior_ratings"), mean.alias(f"{prefix}_prior_mean"))
 
 
 def ratings_with_history(ratings: DataFrame) -> DataFrame:
@@ -33,12 +50,8 @@ def ratings_with_history(ratings: DataFrame) -> DataFrame:
     at the time.  Ratings of the same second are not in each other's history.
     A row without a time has no history, one without a movie no movie history.
     """
-    return (
-        ratings.select(*RATING_COLUMNS)
-        .join(_history(ratings, "user_id", "user"), ["user_id", "rated_at"], "left")
-        .join(_history(ratings, "movie_id", "movie"), ["movie_id", "rated_at"], "left")
-        .select(*RATING_COLUMNS, *[f"{who}_prior_{what}" for who in ("user", "movie") for what in ("ratings", "mean")])
-    )
+    ratings = ratings.select(*RATING_COLUMNS)
+    return _with_history(_with_history(ratings, ratings, "user_id", "user"), ratings, "movie_id", "movie")
 
 
 def _prior_sql(key: str) -> str:
