@@ -191,20 +191,6 @@ def counted_ratings(ratings: DataFrame, movie_genres: DataFrame, movies: DataFra
     return with_links(ratings, links)
 
 
-def rating_pairs(ratings: DataFrame) -> DataFrame:
-    """One row per (user, movie) with a movie id: its rows ``n`` and its
-    highest rating ``hi`` (null when all are null).
-
-    A hash aggregate on the pair spreads hot movies and hot users over many
-    tasks and shrinks the input of the genre fan-out that follows.
-    """
-    return (
-        ratings.where(F.col("movie_id").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("rating").alias("hi"))
-    )
-
-
 def genre_user_counts(rated: DataFrame) -> DataFrame:
     """Counted rows per (genre, user).
 
@@ -339,38 +325,30 @@ def top_reviewer_favourite(ratings: DataFrame, movie_genres: DataFrame, movies:
     rating and popularity (all descending, nulls last), then smallest user id
     and movie id.  Counts include ratings of uncatalogued movies.
 
-    Two partial aggregates on rating pairs: each (genre, user)'s count and
-    best catalogued pair in one pass, then each genre's best (genre, user);
-    the order is the same at both levels.  Titles are attached to the chosen
-    movies only.
+    Plain counts per (genre, user) come first, dealt by user, so a task holds a few
+    genres for each of its users.  Only ratings of the users with a genre's highest
+    count are then compared.  Titles are attached to the chosen movies only.
     """
     entry = catalogue_entry(movies)
     details = genre_links(movie_genres).join(entry.select("movie_id", "popularity", F.lit(True).alias("catalogued")), "movie_id", "left")
     # Written first: ratings then pass one join, in which a hot movie's rows can be split.
-    linked = rating_pairs(ratings).join(materialize(details, "genre_details"), "movie_id")
-    per_user = first_per_group(
-        linked,
-        ["genre", "user_id"],
-        [("hi", "desc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
-        ["movie_id", "hi", "popularity", "catalogued"],
-        where=F.col("catalogued"),
-        extra={"num_ratings": F.sum("n").cast("bigint")},
-    ).where(F.col("catalogued"))
+    details = materialize(details, "genre_details")
+    linked = with_links(ratings.select("user_id", "movie_id"), details).select("genre", "user_id", "catalogued").repartition("user_id")
+    counts = linked.groupBy("genre", "user_id").agg(F.count(F.lit(1)).alias("num_ratings"), F.count("catalogued").alias("candidates"))
+    counts = materialize(counts.where(F.col("candidates") > 0).drop("candidates"), "genre_user_counts")
+    # One row per genre, written: its real size then decides how it is joined.
+    highest = materialize(counts.groupBy("genre").agg(F.max("num_ratings").alias("num_ratings")), "highest_counts")
+    leaders = materialize(counts.join(highest, ["genre", "num_ratings"]), "leaders")
+    mine = ratings.join(leaders.select("user_id").distinct(), "user_id", "left_semi")
     best = first_per_group(
-        per_user,
+        with_links(mine, details.where("catalogued")).join(leaders, ["genre", "user_id"]),
         ["genre"],
-        [
-            ("num_ratings", "desc", "last"),
-            ("hi", "desc", "last"),
-            ("popularity", "desc", "last"),
-            ("user_id", "asc", "last"),
-            ("movie_id", "asc", "last"),
-        ],
-        ["user_id", "num_ratings", "movie_id", "hi"],
+        [("rating", "desc", "last"), ("popularity", "desc", "last"), ("user_id", "asc", "last"), ("movie_id", "asc", "last")],
+        ["user_id", "num_ratings", "movie_id", "rating"],
     )
     return (
         best.join(entry.select("movie_id", "title"), "movie_id", "left")
-        .select("genre", "user_id", "num_ratings", "movie_id", "title", F.col("hi").alias("rating"))
+        .select("genre", "user_id", "num_ratings", "movie_id", "title", "rating")
         .orderBy("genre")
     )
 
