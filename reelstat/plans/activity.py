@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions import utc_day, utc_year
-from reelstat.operators.joins import catalogue_entry, genre_links
+from reelstat.operators.joins import catalogue_entry, dealt_by, genre_links
 from reelstat.operators.ranking import first_per_group
 from reelstat.operators.running import count_below
 from reelstat.plans.ratings import current_rating_per_user_movie
@@ -95,32 +95,37 @@ WHERE users >= 5 * usual
 def user_year_in_review(ratings: DataFrame, movie_genres: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's year: movies rated, main genre, favourite movie, and the share of users who rated fewer.
 
-    A movie counts once in each year, with its latest rating of the year.  Genres and titles are
-    gathered for each movie first, so the ratings meet them in one join.
+    A movie counts once in each year, with its latest rating of the year.  Genres are
+    gathered for each movie first, so the ratings meet them in one join; titles
+    join the chosen movies only.  Rows are dealt to parts of bounded size before each
+    step that sorts them.
     """
     known = ratings.where(F.col("rated_at").isNotNull() & F.col("movie_id").isNotNull())
+    rows = ratings.count()
     rated = first_per_group(
-        known.withColumn("rating_year", utc_year("rated_at")),
+        dealt_by(known, "user_id", "movie_id", rows=rows).withColumn("rating_year", utc_year("rated_at")),
         ["user_id", "rating_year", "movie_id"],
         [("rated_at", "desc", "last"), ("rating", "desc", "last")],
         ["rating"],
     )
     genres = genre_links(movie_genres).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
-    about = catalogue_entry(movies).join(genres, "movie_id", "full")
-    rated = materialize(rated.join(about, "movie_id", "left"), "rated_by_year")
+    about = materialize(catalogue_entry(movies, ["popularity"]).join(genres, "movie_id", "full"), "movie_details")
+    rated = materialize(rated.join(about.hint("shuffle_hash"), "movie_id", "left"), "rated_by_year")
 
     year = ["user_id", "rating_year"]
     best = first_per_group(
-        rated,
+        dealt_by(rated.drop("genres"), "user_id", rows=rows),
         year,
         [("rating", "desc", "last"), ("popularity", "desc", "last"), ("movie_id", "asc", "last")],
-        ["movie_id", "title"],
+        ["movie_id"],
         where=F.col("rating").isNotNull(),
         extra={"num_movies": F.count(F.lit(1)), "avg_rating": F.avg("rating")},
     )
-    by_genre = rated.select(*year, F.explode("genres").alias("genre")).groupBy(*year, "genre").agg(F.count(F.lit(1)).alias("n"))
+    by_genre = dealt_by(rated.select(*year, "genres"), "user_id", rows=rows).select(*year, F.explode("genres").alias("genre"))
+    by_genre = by_genre.groupBy(*year, "genre").agg(F.count(F.lit(1)).alias("n"))
     top = first_per_group(by_genre, year, [("n", "desc", "last"), ("genre", "asc", "last")], ["genre", "n"])
-    users = materialize(best.join(top, year, "left"), "user_years")
+    users = best.join(top, year, "left").join(catalogue_entry(movies, ["title"]), "movie_id", "left")
+    users = materialize(users, "user_years")
     everyone = F.broadcast(users.groupBy("rating_year").agg(F.count(F.lit(1)).alias("users")))  # one row a year
     return (
         count_below(users, ["rating_year"], "num_movies", 1000, "less_active")
