@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstat.operators.joins import catalogue_ids, genre_links
+from reelstat.operators.joins import catalogue_ids, genre_links, with_links
 from reelstat.operators.running import running_before
 from reelstat.plans.catalogue import catalogue_one_row_per_movie
 from reelstat.plans.ingest import QUARANTINE_COLUMNS, catalogue_upsert, invalid_movie_lines, typed_movie_records
@@ -127,8 +127,8 @@ def delivery_genre_impact(
     """Take a delivery into the tables and report how each genre's ratings and top reviewer change.
 
     The new ``catalogue`` and ``ratings`` are written below ``target``, as are the
-    invalid lines.  Sums are kept apart for rows from before and from the
-    delivery and merged per movie and per user, so one pass gives both states.
+    invalid lines.  Rows from before are marked, so one pass per movie and one
+    per user each give both states.
     """
     catalogue = catalogue_upsert(spark, movies, movie_lines, f"{target}/catalogue", f"{target}/invalid_movie_lines")
     taken = take_in_ratings(spark, ratings, rating_lines, f"{target}/ratings", f"{target}/invalid_rating_lines")
@@ -138,28 +138,20 @@ def delivery_genre_impact(
         rows = taken.join(before, "file_name", "left").withColumn("old", old)
     else:
         rows = taken.withColumn("old", F.col("file_name").isNull())
-    pairs = (
-        rows.where("movie_id is not null")
-        .groupBy("movie_id", "user_id")
-        .agg(
-            *[F.count_if("old").alias("rows_before"), F.count(F.lit(1)).alias("rows_after")],
-            *[F.count(F.when(F.col("old"), F.col("rating"))).alias("n_before"), F.count("rating").alias("n_after")],
-            *[F.sum(F.when(F.col("old"), F.col("rating"))).alias("sum_before"), F.sum("rating").alias("sum_after")],
-        )
-    )
-    pairs = materialize(pairs, "rating_pairs")
-
     links = genre_links(movie_genres)
     states = ("before", "after")
-    means = pairs.groupBy("movie_id").agg(*[F.try_divide(F.sum(f"sum_{s}"), F.sum(f"n_{s}")).alias(f"mean_{s}") for s in states])
+    rating = {"before": F.when(F.col("old"), F.col("rating")), "after": F.col("rating")}
+    means = rows.where("movie_id is not null").groupBy("movie_id").agg(*[F.avg(rating[s]).alias(f"mean_{s}") for s in states])
     summary = means.join(links, "movie_id").groupBy("genre").agg(
         *[F.nullif(F.count(f"mean_{s}"), F.lit(0)).alias(f"num_movies_{s}") for s in states],
         *[F.avg(f"mean_{s}").alias(f"avg_rating_{s}") for s in states],
     )
 
     listed = links.join(catalogue_ids(catalogue), "movie_id").join(catalogue_ids(movies).withColumn("listed", F.lit(True)), "movie_id", "left")
-    counted = pairs.join(materialize(listed, "listed_links"), "movie_id").groupBy("genre", "user_id")
-    counted = counted.agg(F.sum(F.when(F.col("listed"), F.col("rows_before"))).alias("before"), F.sum("rows_after").alias("after"))
+    counted = with_links(rows.select("movie_id", "user_id", "old"), materialize(listed, "listed_links"))
+    # Dealt by user before counting: a task then holds a few genres for each of its users.
+    counted = counted.select("genre", "user_id", (F.col("old") & F.col("listed")).alias("old")).repartition("user_id").groupBy("genre", "user_id")
+    counted = counted.agg(F.count_if("old").alias("before"), F.count(F.lit(1)).alias("after"))
     top = lambda s: F.min(F.when(F.col(s) > 0, F.struct((-F.col(s)).alias("n"), "user_id"))).alias(s)
     tops = counted.groupBy("genre").agg(*map(top, states))
     tops = tops.select(
